@@ -12,3 +12,12 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landing table as stored."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def table_glob(source_dir: str, name: str) -> str:
+    """A path pattern matching exactly the file of one landing table.
+
+    Spark's streaming file source watches a folder or a glob, not a single
+    file, so a table stored as one file is streamed through this pattern.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
