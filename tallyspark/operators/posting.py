@@ -18,7 +18,7 @@ from tallyspark.functions import strip_upper, ustrip
 from tallyspark.functions.money import divide_money, multiply_money, reciprocal_half_up
 from tallyspark.operators import _duck
 from tallyspark.schemas import CREDIT, DEBIT, MONEY, RATE
-from tallyspark.session import small_side
+from tallyspark.session import checkpoint_dir, small_side
 
 USD = "USD"
 _QUOTE = "decimal(38,18)"
@@ -128,15 +128,23 @@ def number_entries(events: DataFrame, order: tuple[str, str] = ("event_ts", "eve
     over many tasks) and sorted within each partition; a row's position
     in its partition plus the number of rows in all earlier partitions is
     its number. Only one count per partition reaches the small offsets table.
+
+    The positioned rows are checkpointed (to the shared checkpoint folder)
+    before being counted and numbered: the range boundaries come from a
+    sample whose result may depend on the order rows arrive in, so both uses
+    must read one materialized copy. This also cuts the lineage, so a lost
+    executor does not recompute positions differently.
     """
-    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = events.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos", F.monotonically_increasing_id()))
     # monotonically_increasing_id = partition index << 33 | row index in partition
     tagged = ranged.withColumns({
         "_part": F.shiftright("_pos", 33),
         "_row": F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)),
-    })
+    }).checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

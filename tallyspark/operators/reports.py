@@ -87,6 +87,13 @@ def ratio_pct(numerator: Column | str, denominator: Column | str, places: int) -
         units.cast("double") / F.lit(float(scale)))
 
 
+def _ordered(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a report whose rows are bounded by dimension sizes (years,
+    months, entities, accounts, cost centres) in a single partition; this
+    skips the sampling job a range-partitioned global sort would run."""
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def _fiscal_year(date_col: str = "entry_date") -> Column:
     return F.concat(F.lit("FY"), F.year(date_col).cast("string"))
 
@@ -109,7 +116,7 @@ def pnl_by_fiscal_year(star: Star, calendar: DataFrame | None = None) -> DataFra
                     "expenses",
                     to_total(F.col("revenue") - F.col("cost_of_sales") - F.col("expenses"))
                     .alias("net_result"))
-            .orderBy("fiscal_year"))
+            .transform(lambda r: _ordered(r, "fiscal_year")))
 
 
 def pnl_by_entity_year(star: Star) -> DataFrame:
@@ -124,7 +131,7 @@ def pnl_by_entity_year(star: Star) -> DataFrame:
                     "expenses",
                     to_total(F.col("revenue") - F.col("cost_of_sales") - F.col("expenses"))
                     .alias("net_result"))
-            .orderBy("entity_id", "fiscal_year"))
+            .transform(lambda r: _ordered(r, "entity_id", "fiscal_year")))
 
 
 def entity_performance(star: Star) -> DataFrame:
@@ -140,7 +147,7 @@ def entity_performance(star: Star) -> DataFrame:
         "expenses",
         ratio_pct(F.col("revenue") - F.col("cost") - F.col("expenses"), "revenue", 2)
         .alias("operating_margin_pct"),
-    ).orderBy(F.desc("revenue"), "entity_id")
+    ).transform(lambda r: _ordered(r, F.desc("revenue"), "entity_id"))
 
 
 def entity_summary(star: Star) -> DataFrame:
@@ -150,7 +157,7 @@ def entity_summary(star: Star) -> DataFrame:
     return (lines.groupBy("entity_name", "country", "functional_currency")
             .agg(F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue"),
                  expenses().alias("expenses"))
-            .orderBy(F.desc("revenue"), "entity_name", "country"))
+            .transform(lambda r: _ordered(r, F.desc("revenue"), "entity_name", "country")))
 
 
 def cost_center_expenses(star: Star) -> DataFrame:
@@ -158,7 +165,7 @@ def cost_center_expenses(star: Star) -> DataFrame:
     lines but no expense shows 0; a centre without lines is absent."""
     lines = classified_lines(star, with_cost_centers=True)
     return (lines.groupBy("cost_center_name").agg(expenses().alias("expenses"))
-            .orderBy(F.desc("expenses"), "cost_center_name"))
+            .transform(lambda r: _ordered(r, F.desc("expenses"), "cost_center_name")))
 
 
 def cost_center_expenses_by_month(star: Star) -> DataFrame:
@@ -171,7 +178,7 @@ def cost_center_expenses_by_month(star: Star) -> DataFrame:
             .select("cost_center_id", "year", "month",
                     F.format_string("%04d-%02d", "year", "month").alias("year_month"),
                     "expenses")
-            .orderBy("year", "month", "cost_center_id"))
+            .transform(lambda r: _ordered(r, "year", "month", "cost_center_id")))
 
 
 def monthly_trend(star: Star) -> DataFrame:
@@ -184,7 +191,7 @@ def monthly_trend(star: Star) -> DataFrame:
             .select("year", "month",
                     F.format_string("%04d-%02d", "year", "month").alias("year_month"),
                     "revenue", "expenses")
-            .orderBy("year", "month"))
+            .transform(lambda r: _ordered(r, "year", "month")))
 
 
 def kpi_totals(pnl: DataFrame) -> DataFrame:
@@ -223,7 +230,7 @@ def trial_balance_by_entity(star: Star) -> DataFrame:
         "credit_usd",
         to_total((F.col("debit_usd") - F.col("credit_usd")) * F.col("normal_balance_multiplier"))
         .alias("balance"),
-    ).orderBy("entity_id", "account_code")
+    ).transform(lambda r: _ordered(r, "entity_id", "account_code"))
 
 
 def report_reconciliation(star: Star) -> DataFrame:
@@ -256,7 +263,7 @@ def report_reconciliation(star: Star) -> DataFrame:
         to_total(F.col("pnl_revenue") - F.col("monthly_revenue")).alias("revenue_gap"),
         to_total(F.col("pnl_expenses") - F.col("monthly_expenses")).alias("expense_gap"),
         to_total(F.col("pnl_expenses") - F.col("cc_expenses")).alias("cc_gap"),
-    ).orderBy("fiscal_year")
+    ).transform(lambda r: _ordered(r, "fiscal_year"))
 
 
 # Reference results in DuckDB SQL over the landing tables.
