@@ -16,12 +16,16 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "mode": "FAILFAST",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# On read, the parser hands an unquoted empty field over as ``nullValue`` and
+# a quoted one ("") as ``emptyValue``; a marker that cannot occur in the data
+# keeps the two apart (Spark maps a field equal to nullValue to null).
+_NULL_MARK = "\u0000null\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": _NULL_MARK, "emptyValue": "",
+                    "mode": "FAILFAST"}
 
 
 def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a master table exported as CSV against a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

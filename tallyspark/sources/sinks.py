@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyspark.sources.masters import CSV_OPTIONS
+from tallyspark.sources.masters import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 # Zone-less timestamps keep every microsecond in text form.
 _TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -21,11 +21,8 @@ _TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _csv_options() -> dict[str, str]:
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "mode"}
-    opts["timestampNTZFormat"] = _TS_TEXT
-    opts["timestampFormat"] = _TS_TEXT
-    return opts
+def _csv_options(base: dict[str, str]) -> dict[str, str]:
+    return {**base, "timestampNTZFormat": _TS_TEXT, "timestampFormat": _TS_TEXT}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -36,14 +33,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     and the empty string ``""``, so reading back with ``read_csv`` returns the
     same rows.
     """
-    df.write.mode("overwrite").options(**_csv_options()).csv(path)
+    df.write.mode("overwrite").options(**_csv_options(CSV_WRITE_OPTIONS)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` against a declared schema."""
-    opts = _csv_options()
-    opts["mode"] = "FAILFAST"
-    return spark.read.options(**opts).schema(schema).csv(path)
+    return spark.read.options(**_csv_options(CSV_READ_OPTIONS)).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
