@@ -100,14 +100,6 @@ def _finding(table: str, column: str, check: str, failures: Column) -> list[Colu
             F.lit(check).alias("check_name"), failures.cast("long").alias("failures")]
 
 
-def _null_findings(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """Null counts of several columns of one table from a single pass."""
-    wide = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in columns])
-    rows = [wide.select(*_finding(table, c, "not_null", F.coalesce(F.col(c), F.lit(0))))
-            for c in columns]
-    return reduce(DataFrame.unionByName, rows)
-
-
 def _unique_finding(df: DataFrame, table: str, column: str) -> DataFrame:
     dupes = check_unique(df, column).agg(F.count(F.lit(1)).alias("n"))
     return dupes.select(*_finding(table, column, "unique", F.col("n")))
@@ -129,21 +121,28 @@ def quality_suite(star: Star, balance_tolerance: str = "0.01") -> DataFrame:
     """The seventeen Gold data tests: not-null and unique checks on the keys
     of the fact and the dimensions, and the whole-ledger balance of the fact
     within ``balance_tolerance``. One row per test with its failure count and
-    ``passed``; computed as one job."""
+    ``passed``; computed as one job. The fact is read twice: once for its
+    null counts and balance together, once for the uniqueness of its key."""
     tables = {"fact_ledger": star.fact, "dim_accounts": star.accounts,
               "dim_entities": star.entities, "dim_cost_centers": star.cost_centers,
               "dim_calendar": star.calendar}
     parts = []
+    tol = F.lit(balance_tolerance).cast("decimal(38,2)")
     for table, not_null, unique in GOLD_TESTS:
         df = tables[table]
-        parts.append(_null_findings(df, table, not_null))
+        extra = {}
+        if table == "fact_ledger":
+            extra = {"_debits": _sum0(F.col("debit_amount_usd")),
+                     "_credits": _sum0(F.col("credit_amount_usd"))}
+        wide = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in not_null],
+                      *[v.alias(k) for k, v in extra.items()])
+        parts.extend(wide.select(*_finding(table, c, "not_null", F.coalesce(F.col(c), F.lit(0))))
+                     for c in not_null)
+        if extra:
+            parts.append(wide.select(*_finding(
+                table, "*", "balanced",
+                F.when(F.abs(F.col("_debits") - F.col("_credits")) > tol, 1).otherwise(0))))
         parts.extend(_unique_finding(df, table, c) for c in unique)
-    tol = F.lit(balance_tolerance).cast("decimal(38,2)")
-    balance = star.fact.agg(_sum0(F.col("debit_amount_usd")).alias("d"),
-                            _sum0(F.col("credit_amount_usd")).alias("c"))
-    parts.append(balance.select(*_finding(
-        "fact_ledger", "*", "balanced",
-        F.when(F.abs(F.col("d") - F.col("c")) > tol, 1).otherwise(0))))
     findings = reduce(DataFrame.unionByName, parts)
     return findings.withColumn("passed", F.col("failures") == 0)
 
@@ -457,3 +456,49 @@ OUT_OF_CALENDAR_LINES_SQL = f"""
 SELECT entry_id, line_number, entry_date, entity_id, amount_usd FROM ({_SILVER})
 WHERE entry_date < DATE '2021-01-01' OR entry_date > DATE '2026-12-31'
 """
+
+_GOLD_FACT = f"""
+SELECT md5(entry_id || '-' || cast(line_number AS varchar)) AS ledger_line_key,
+       cast(strftime(entry_date, '%Y%m%d') AS integer) AS date_key,
+       md5(account_code) AS account_key, md5(entity_id) AS entity_key, amount_usd,
+       CASE WHEN entry_type = 'DEBIT' THEN amount_usd ELSE 0 END AS d,
+       CASE WHEN entry_type = 'CREDIT' THEN amount_usd ELSE 0 END AS c
+FROM ({_SILVER})
+"""
+
+
+def _not_null_sql(table: str, source: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM ({source})")
+
+
+def _unique_sql(table: str, source: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'unique' AS check_name, "
+            f"(SELECT count(*) FROM (SELECT {column} FROM ({source}) WHERE {column} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) > 1)) AS failures")
+
+
+_CALENDAR_KEYS = """
+SELECT cast(strftime(d, '%Y%m%d') AS integer) AS date_key
+FROM (SELECT unnest(generate_series(min(cast(entry_date AS date)), max(cast(entry_date AS date)),
+                                    INTERVAL 1 DAY)) AS d FROM journal_lines)
+"""
+_DIM_ACCOUNTS = f"SELECT md5(account_code) AS account_key, account_code FROM ({_duck.ACCOUNTS})"
+_DIM_ENTITIES = f"SELECT md5(entity_id) AS entity_key FROM ({_duck.ENTITIES})"
+_DIM_CCS = f"SELECT md5(cost_center_id) AS cost_center_key FROM ({_duck.COST_CENTERS})"
+
+QUALITY_SUITE_SQL = "SELECT *, failures = 0 AS passed FROM (" + " UNION ALL ".join(
+    [_not_null_sql("fact_ledger", _GOLD_FACT, c) for c in (
+        "ledger_line_key", "date_key", "account_key", "entity_key", "amount_usd")]
+    + [_unique_sql("fact_ledger", _GOLD_FACT, "ledger_line_key")]
+    + [_not_null_sql("dim_accounts", _DIM_ACCOUNTS, c) for c in ("account_key", "account_code")]
+    + [_unique_sql("dim_accounts", _DIM_ACCOUNTS, c) for c in ("account_key", "account_code")]
+    + [_not_null_sql("dim_entities", _DIM_ENTITIES, "entity_key"),
+       _unique_sql("dim_entities", _DIM_ENTITIES, "entity_key"),
+       _not_null_sql("dim_cost_centers", _DIM_CCS, "cost_center_key"),
+       _unique_sql("dim_cost_centers", _DIM_CCS, "cost_center_key"),
+       _not_null_sql("dim_calendar", _CALENDAR_KEYS, "date_key"),
+       _unique_sql("dim_calendar", _CALENDAR_KEYS, "date_key"),
+       f"SELECT 'fact_ledger', '*', 'balanced', "
+       f"CASE WHEN abs(coalesce(sum(d), 0) - coalesce(sum(c), 0)) > 0.01 THEN 1 ELSE 0 END "
+       f"FROM ({_GOLD_FACT})"]) + ")"

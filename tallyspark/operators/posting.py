@@ -432,3 +432,29 @@ SELECT q.currency, count(*) AS quote_count,
 FROM fx_quotes q LEFT JOIN fx_bounds b USING (currency)
 GROUP BY q.currency
 """
+
+_KNOWN_ACCOUNTS = f"SELECT account_code FROM ({_duck.ACCOUNTS})"
+
+POSTING_PRECHECK_SQL = f"""
+WITH ev AS (SELECT b.event_id, b.event_type, cast(b.event_ts AS date) AS day,
+                   e.functional_currency AS currency
+            FROM business_events b
+            LEFT JOIN ({_duck.ENTITIES}) e ON e.entity_id = {_duck.strip('b.entity_id')}),
+     tpl AS ({_TEMPLATE_LINES_SQL}),
+     complete AS (SELECT event_type FROM tpl GROUP BY 1 HAVING count(*) = 2),
+     bad_account AS (SELECT DISTINCT event_type FROM tpl
+                     WHERE account_code NOT IN (SELECT account_code FROM ({_KNOWN_ACCOUNTS})
+                                                WHERE account_code IS NOT NULL)),
+     rates AS ({NORMALIZE_FX_RATES_SQL})
+SELECT DISTINCT event_id, 'unknown_entity' AS reason FROM ev WHERE currency IS NULL
+UNION
+SELECT DISTINCT event_id, 'missing_rate' FROM ev
+WHERE currency IS NOT NULL AND currency <> 'USD'
+  AND NOT EXISTS (SELECT 1 FROM rates r WHERE r.currency = ev.currency AND r.rate_date = ev.day)
+UNION
+SELECT DISTINCT event_id, 'unknown_template' FROM ev
+WHERE event_type NOT IN (SELECT event_type FROM complete)
+UNION
+SELECT DISTINCT event_id, 'unknown_account' FROM ev
+WHERE event_type IN (SELECT event_type FROM bad_account)
+"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import audit, cleanse, star
+from tallyspark.operators import _duck, audit, cleanse, star
 
 GOLD_TABLES = ("fact_ledger", "dim_accounts", "dim_entities", "dim_cost_centers",
                "dim_calendar")
@@ -104,3 +104,26 @@ def publish_star(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
     publish_tables(spark, build_star(silver, accounts, entities, cost_centers, calendar),
                    database)
     return published_objects(spark, database)
+
+
+# Reference results in DuckDB SQL over the landing tables.
+
+_LEDGER_LINES = f"SELECT count(*) FROM ({_duck.SILVER_LEDGER})"
+_CALENDAR_DAYS = ("SELECT max(cast(entry_date AS date)) - min(cast(entry_date AS date)) + 1 "
+                  "FROM journal_lines")
+
+GOLD_TABLE_COUNTS_SQL = f"""
+SELECT 'dim_accounts' AS table_name, count(*) AS row_count FROM gl_accounts
+UNION ALL SELECT 'dim_calendar', ({_CALENDAR_DAYS})
+UNION ALL SELECT 'dim_cost_centers', count(*) FROM cost_centers
+UNION ALL SELECT 'dim_entities', count(*) FROM legal_entities
+UNION ALL SELECT 'fact_ledger', ({_LEDGER_LINES})
+"""
+
+PUBLISHED_OBJECTS_SQL = f"""
+SELECT 'stg_ledger' AS object_name, 'view' AS kind, ({_LEDGER_LINES}) AS row_count
+UNION ALL SELECT 'stg_accounts', 'view', count(*) FROM gl_accounts
+UNION ALL SELECT 'stg_entities', 'view', count(*) FROM legal_entities
+UNION ALL SELECT 'stg_cost_centers', 'view', count(*) FROM cost_centers
+UNION ALL SELECT table_name, 'table', row_count FROM ({GOLD_TABLE_COUNTS_SQL})
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import audit, cleanse
+from tallyspark.operators import _duck, audit, cleanse
 from tallyspark.schemas import SILVER_COLUMNS
 from tallyspark.sources.bronze import read_bronze
 from tallyspark.sources.catalog import register_table
@@ -59,3 +59,16 @@ def masters_to_silver(spark: SparkSession, accounts: DataFrame, entities: DataFr
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# Reference results in DuckDB SQL over the landing tables.
+
+REGISTERED_PARTITION_COUNTS_SQL = f"""
+SELECT year, month, count(*) AS line_count FROM ({_duck.SILVER_LEDGER}) GROUP BY 1, 2
+"""
+
+MASTERS_TO_SILVER_SQL = """
+SELECT 'silver_accounts' AS table_name, count(*) AS row_count FROM gl_accounts
+UNION ALL SELECT 'silver_entities', count(*) FROM legal_entities
+UNION ALL SELECT 'silver_cost_centers', count(*) FROM cost_centers
+"""

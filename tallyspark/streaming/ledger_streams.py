@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions import credit_amount, debit_amount, strip_upper, to_total, ustrip
-from tallyspark.operators import reports
+from tallyspark.operators import _duck, reports
 from tallyspark.plans.incremental import in_months, merge_into_silver
 from tallyspark.schemas import BRONZE_LEDGER, INCOME_STATEMENT
 from tallyspark.session import small_side
@@ -104,3 +104,19 @@ def pnl_by_month(accounts: DataFrame) -> Monitor:
                         F.format_string("%04d-%02d", "year", "month").alias("year_month"),
                         "revenue", "expenses"))
     return monitor
+
+
+# Reference result in DuckDB SQL over the landing tables: the final state of
+# the balance monitor equals this aggregate of the full Silver ledger.
+BALANCE_BY_ENTITY_DAY_SQL = f"""
+SELECT entity_id, entry_date,
+       coalesce(sum(CASE WHEN entry_type = 'DEBIT' THEN amount_usd END), 0)::decimal(38,2)
+           AS debit_usd,
+       coalesce(sum(CASE WHEN entry_type = 'CREDIT' THEN amount_usd END), 0)::decimal(38,2)
+           AS credit_usd,
+       (coalesce(sum(CASE WHEN entry_type = 'DEBIT' THEN amount_usd END), 0)
+        - coalesce(sum(CASE WHEN entry_type = 'CREDIT' THEN amount_usd END), 0))::decimal(38,2)
+           AS difference,
+       count(*) AS line_count
+FROM ({_duck.SILVER_LEDGER}) GROUP BY 1, 2
+"""

@@ -11,6 +11,8 @@ from compare import assert_same, duck_over
 from conftest import data_root
 from tallyspark import tasks
 from tallyspark.operators import audit, cleanse, posting, reports, star
+from tallyspark.plans import gold_build, silver_load
+from tallyspark.streaming import ledger_streams
 
 REFERENCE = {
     "ledger_balance": audit.LEDGER_BALANCE_SQL,
@@ -71,6 +73,17 @@ REFERENCE = {
     "read_silver_table": cleanse.SILVER_LEDGER_SQL,
     "read_bronze_table": "SELECT * FROM journal_lines",
     "write_csv": "SELECT * FROM journal_lines",
+    "quality_suite": audit.QUALITY_SUITE_SQL,
+    "posting_precheck": posting.POSTING_PRECHECK_SQL,
+    "masters_to_silver": silver_load.MASTERS_TO_SILVER_SQL,
+    "register_table": silver_load.REGISTERED_PARTITION_COUNTS_SQL,
+    "publish_star": gold_build.PUBLISHED_OBJECTS_SQL,
+    "table_inventory": gold_build.GOLD_TABLE_COUNTS_SQL,
+    "ledger_balance_stream_monitor": ledger_streams.BALANCE_BY_ENTITY_DAY_SQL,
+    "stream_pnl_by_month": reports.MONTHLY_TREND_SQL,
+    "silver_stream_ingest": cleanse.SILVER_LEDGER_SQL,
+    "silver_upsert_by_load": cleanse.SILVER_LEDGER_SQL,
+    "gold_star_build": star.GOLD_FACT_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
