@@ -38,7 +38,8 @@ def test_dedup_any_keeps_one_whole_input_row_per_key(spark, scale):
     keys = raw.select("entry_id", "line_number").distinct().count()
     assert kept.count() == keys
     assert kept.select("entry_id", "line_number").distinct().count() == keys
-    assert kept.exceptAll(raw).count() == 0
+    raw_rows = {tuple(r) for r in raw.collect()}
+    assert all(tuple(r) in raw_rows for r in kept.collect())
 
 
 @pytest.mark.parametrize("scale", SCALES)
