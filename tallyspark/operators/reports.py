@@ -51,6 +51,33 @@ def classified_lines(star: Star, with_entities: bool = False,
     return lines
 
 
+def summarize_fact(fact: DataFrame) -> DataFrame:
+    """The fact rolled up to (account, entity, cost centre, month), with the
+    debit and credit sums and the number of lines of each group.
+
+    Every report groups by coarser keys than these, so a refresh that runs
+    several reports reads and shuffles the line-grain fact once and derives
+    the reports from this summary, whose size is bounded by the masters and
+    the months covered, not by the number of lines. ``entry_date`` becomes
+    the first day of the month.
+    """
+    month = F.trunc("entry_date", "month").alias("entry_date")
+    keys = [c for c in ("account_key", "entity_key", "cost_center_key", "account_code",
+                        "entity_id", "cost_center_id") if c in fact.columns]
+    return (fact.groupBy(*keys, month)
+            .agg(F.sum("debit_amount_usd").alias("debit_amount_usd"),
+                 F.sum("credit_amount_usd").alias("credit_amount_usd"),
+                 F.count(F.lit(1)).alias("line_count")))
+
+
+def _line_count(lines: DataFrame) -> Column:
+    """Number of ledger lines: a plain count on the fact, the sum of the
+    group sizes on a summary."""
+    if "line_count" in lines.columns:
+        return F.coalesce(F.sum("line_count"), F.lit(0)).cast("long")
+    return F.count(F.lit(1))
+
+
 def _sum_where(cls: str, positive: str, negative: str) -> Column:
     return F.sum(F.when(F.col(_CLASS) == cls, F.col(positive) - F.col(negative))
                  .otherwise(F.lit(0)))
@@ -140,7 +167,7 @@ def entity_performance(star: Star) -> DataFrame:
     to two places and null at zero revenue; largest revenue first."""
     lines = classified_lines(star, with_entities=True)
     agg = (lines.groupBy("entity_id", "entity_name", "functional_currency")
-           .agg(F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue"),
+           .agg(_line_count(lines).alias("line_count"), revenue().alias("revenue"),
                 expenses().alias("expenses"), cost_of_sales().alias("cost")))
     return agg.select(
         "entity_id", "entity_name", "functional_currency", "line_count", "revenue",
@@ -155,7 +182,7 @@ def entity_summary(star: Star) -> DataFrame:
     merge): line count, revenue and expenses; largest revenue first."""
     lines = classified_lines(star, with_entities=True)
     return (lines.groupBy("entity_name", "country", "functional_currency")
-            .agg(F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue"),
+            .agg(_line_count(lines).alias("line_count"), revenue().alias("revenue"),
                  expenses().alias("expenses"))
             .transform(lambda r: _ordered(r, F.desc("revenue"), "entity_name", "country")))
 

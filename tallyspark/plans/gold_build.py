@@ -58,28 +58,39 @@ def gold_star_build(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
     """Build, test and publish the Gold star schema; returns the published
     fact read back.
 
-    The seventeen data tests run on the built tables and their findings are
-    saved as the table ``quality_findings`` of ``database``. As with a
-    build-then-test warehouse run, failures are reported, not blocking;
-    with ``gate=True`` a failure raises
-    :class:`~tallyspark.operators.audit.QualityGateError` before any Gold
-    table is replaced. Pass the stored Silver table as ``silver`` so the
-    tests and the publication each re-read it instead of re-running the
-    cleansing.
+    The seventeen data tests are saved as the table ``quality_findings`` of
+    ``database``. As with a build-then-test warehouse run, failures are
+    reported, not blocking: the tables are published first and the tests
+    then read the published tables (plain scans, instead of rebuilding the
+    fact from Silver twice more). With ``gate=True`` the tests run on the
+    built tables before anything is replaced, and a failure raises
+    :class:`~tallyspark.operators.audit.QualityGateError`.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     expose_staged_views(silver, accounts, entities, cost_centers)
     gold = build_star(silver, accounts, entities, cost_centers, calendar)
-    findings = audit.quality_suite(gold)
     if gate:
-        audit.quality_gate(findings)
+        findings = audit.quality_gate(audit.quality_suite(gold)).cache()
+        findings.count()
+        publish_tables(spark, gold, database)
+    else:
+        publish_tables(spark, gold, database)
+        findings = audit.quality_suite(published_star(spark, database))
     findings.coalesce(1).write.mode("overwrite").format("parquet").saveAsTable(
         f"{database}.quality_findings")
-    publish_tables(spark, gold, database)
     return spark.table(f"{database}.fact_ledger")
 
 
+def published_star(spark: SparkSession, database: str) -> star.Star:
+    """The Gold tables of ``database`` as a star schema."""
+    return star.Star(fact=spark.table(f"{database}.fact_ledger"),
+                     accounts=spark.table(f"{database}.dim_accounts"),
+                     entities=spark.table(f"{database}.dim_entities"),
+                     cost_centers=spark.table(f"{database}.dim_cost_centers"),
+                     calendar=spark.table(f"{database}.dim_calendar"))
+
+
 def published_objects(spark: SparkSession, database: str) -> DataFrame:
     """Exact row counts of the staged views and Gold tables, as one job."""
     parts = [spark.table(v).groupBy().count().select(

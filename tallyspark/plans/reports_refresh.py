@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import reports
@@ -16,7 +18,13 @@ def financial_reports_refresh(spark: SparkSession, gold: Star, out_dir: str) ->
     entity, cost-centre, monthly, KPI and margin reports, exports every
     report's rows as JSON records under ``<out_dir>/feeds/<report>``, and
     returns the P&L extract read back (the headline report).
+
+    The fact is read once: it is rolled up to (account, entity, cost centre,
+    month) and every report is derived from that small summary, which is
+    cached for the run.
     """
+    summary = reports.summarize_fact(gold.fact).cache()
+    gold = replace(gold, fact=summary)
     pnl = reports.pnl_by_fiscal_year(gold)
     write_parquet(pnl.coalesce(1), f"{out_dir}/pnl_by_fiscal_year")
     stored_pnl = spark.read.parquet(f"{out_dir}/pnl_by_fiscal_year")
@@ -31,4 +39,5 @@ def financial_reports_refresh(spark: SparkSession, gold: Star, out_dir: str) ->
     }
     for name, df in feeds.items():
         export_json_records(df.coalesce(1), f"{out_dir}/feeds/{name}")
+    summary.unpersist()
     return stored_pnl.orderBy("fiscal_year")

@@ -83,3 +83,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+@pytest.mark.parametrize("report", ["pnl_by_fiscal_year", "pnl_by_entity_year",
+                                    "entity_performance", "entity_summary",
+                                    "cost_center_expenses", "cost_center_expenses_by_month",
+                                    "monthly_trend", "trial_balance_by_entity",
+                                    "report_reconciliation"])
+def test_reports_from_monthly_summary_equal_reports_from_lines(spark, report):
+    from dataclasses import replace
+
+    from tallyspark.operators import reports
+    source = os.path.join(data_root(), "odd")
+    gold = tasks.gold_star(spark, source)
+    summary = replace(gold, fact=reports.summarize_fact(gold.fact))
+    fn = getattr(reports, report)
+    assert rows_of(fn(summary)) == rows_of(fn(gold))
