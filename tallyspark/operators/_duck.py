@@ -1,6 +1,6 @@
 """DuckDB SQL fragments used to state, independently of Spark, what the
 queries return. They read the landing tables as views under their own names
-and serve as reference results in the tests."""
+and serve as expected results in the tests."""
 
 from __future__ import annotations
 

@@ -314,7 +314,7 @@ def out_of_calendar_lines(silver: DataFrame, start: str, end: str) -> DataFrame:
                     to_money("amount_usd").alias("amount_usd")))
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 _SILVER = _duck.SILVER_LEDGER
 

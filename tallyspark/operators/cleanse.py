@@ -161,7 +161,7 @@ def stage_masters(accounts: DataFrame, entities: DataFrame,
     )
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 CONFORM_ACCOUNTS_SQL = f"""
 SELECT {_duck.strip('account_code')} AS account_code,

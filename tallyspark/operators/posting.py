@@ -290,7 +290,7 @@ def posting_rounding_summary(converted: DataFrame) -> DataFrame:
                     .alias("difference"), "changed_count"))
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 def _recip_sql(clamped: str) -> str:
     # the unscaled value of an 18-place decimal, read from its text

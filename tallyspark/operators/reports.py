@@ -293,7 +293,7 @@ def report_reconciliation(star: Star) -> DataFrame:
     ).transform(lambda r: _ordered(r, "fiscal_year"))
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 PNL_BY_FISCAL_YEAR_SQL = f"""
 SELECT fiscal_year, revenue::decimal(38,2) AS revenue,

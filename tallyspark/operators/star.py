@@ -162,7 +162,7 @@ class Star:
     calendar: DataFrame
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 _FACT_SQL = f"""
 SELECT md5(entry_id || '-' || cast(line_number AS varchar)) AS ledger_line_key,

@@ -117,7 +117,7 @@ def publish_star(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
     return published_objects(spark, database)
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 _LEDGER_LINES = f"SELECT count(*) FROM ({_duck.SILVER_LEDGER})"
 _CALENDAR_DAYS = ("SELECT max(cast(entry_date AS date)) - min(cast(entry_date AS date)) + 1 "

@@ -61,7 +61,7 @@ def masters_to_silver(spark: SparkSession, accounts: DataFrame, entities: DataFr
     return result
 
 
-# Reference results in DuckDB SQL over the landing tables.
+# The same results stated in DuckDB SQL over the landing tables (test expectations).
 
 REGISTERED_PARTITION_COUNTS_SQL = f"""
 SELECT year, month, count(*) AS line_count FROM ({_duck.SILVER_LEDGER}) GROUP BY 1, 2

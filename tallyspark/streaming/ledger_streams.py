@@ -106,7 +106,7 @@ def pnl_by_month(accounts: DataFrame) -> Monitor:
     return monitor
 
 
-# Reference result in DuckDB SQL over the landing tables: the final state of
+# The same result stated in DuckDB SQL over the landing tables: the final state of
 # the balance monitor equals this aggregate of the full Silver ledger.
 BALANCE_BY_ENTITY_DAY_SQL = f"""
 SELECT entity_id, entry_date,

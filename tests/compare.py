@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets."""
+"""Compare a Spark result with a DuckDB query stating the same result, as multisets."""
 
 from __future__ import annotations
 
@@ -58,5 +58,5 @@ def assert_same(df: DataFrame, con, sql: str) -> None:
         only_spark = [r for r in spark_rows if r not in duck_rows][:5]
         only_duck = [r for r in duck_rows if r not in spark_rows][:5]
         raise AssertionError(
-            f"{len(spark_rows)} Spark rows vs {len(duck_rows)} reference rows\n"
-            f"only in Spark: {only_spark}\nonly in reference: {only_duck}")
+            f"{len(spark_rows)} Spark rows vs {len(duck_rows)} SQL rows\n"
+            f"only in Spark: {only_spark}\nonly in SQL result: {only_duck}")

@@ -1,4 +1,4 @@
-"""Every job against its DuckDB reference SQL, on the sf0.01 tables and on
+"""Every job against SQL stating the same result in DuckDB, on the sf0.01 tables and on
 the small table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tallyspark.operators import audit, cleanse, posting, reports, star
 from tallyspark.plans import gold_build, silver_load
 from tallyspark.streaming import ledger_streams
 
-REFERENCE = {
+EXPECTED = {
     "ledger_balance": audit.LEDGER_BALANCE_SQL,
     "totals_by_side": audit.TOTALS_BY_SIDE_SQL,
     "unbalanced_entries": audit.UNBALANCED_ENTRIES_SQL,
@@ -95,7 +95,7 @@ def connections():
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference(spark, connections, scale, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_matches_sql(spark, connections, scale, name):
     source = os.path.join(data_root(), scale)
-    assert_same(getattr(tasks, name)(spark, source), connections[scale], REFERENCE[name])
+    assert_same(getattr(tasks, name)(spark, source), connections[scale], EXPECTED[name])

@@ -17,6 +17,7 @@ from tallyspark.sources.bronze import SchemaDriftError, read_bronze
 
 
 def _bronze_row(**kw):
+    """A made-up Bronze ledger line for the test; keywords override fields."""
     base = dict(entry_id="GL-2024-00000001", line_number=1, entry_date="2024-01-07",
                 timestamp="2024-01-07 10:00:00", entity_id="LE-1", cost_center_id="CC-1",
                 account_code="4.1.01.01", account_name="Ventas", financial_statement="INCOME_STATEMENT",
