@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -128,6 +129,17 @@ def _shuffled_files(spark, df, folder, parts=6):
     return f"{folder}/f*"
 
 
+def _arrival_files(spark, events, folder, parts=5):
+    """Events split into files by arrival time, oldest first, as a landing
+    folder receives them."""
+    ranked = events.withColumn("_part", F.ntile(parts).over(
+        Window.orderBy("received_at", "event_id")))
+    for p in range(1, parts + 1):
+        ranked.where(F.col("_part") == p).drop("_part").write.parquet(f"{folder}/f{p}")
+        os.utime(f"{folder}/f{p}", (1_000_000 + p, 1_000_000 + p))
+    return f"{folder}/f*"
+
+
 def test_stream_ingest_restarts_and_matches_batch(spark, scratch, odd_bronze, full_silver):
     source = _shuffled_files(spark, odd_bronze, f"{scratch}/landing")
     silver_path, ckpt = f"{scratch}/silver", f"{scratch}/ckpt"
@@ -163,3 +175,38 @@ def test_stale_version_arriving_late_does_not_win(spark, scratch):
     q.awaitTermination()
     got = read_silver(spark, f"{scratch}/s").collect()
     assert len(got) == 1 and float(got[0].amount_usd) == 20.0
+
+
+def test_event_stream_posts_each_event_once_across_restarts(spark, scratch):
+    from tallyspark.plans.posting_run import post_events
+    from tallyspark.streaming.event_posting import event_stream, start_event_posting
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in (
+        "business_events", "legal_entities", "posting_templates", "fx_quotes", "fx_bounds",
+        "gl_accounts")}
+    source = _arrival_files(spark, t["business_events"], f"{scratch}/events", parts=5)
+    args = (t["legal_entities"], t["posting_templates"], t["fx_quotes"], t["fx_bounds"],
+            t["gl_accounts"], f"{scratch}/ledger", f"{scratch}/ckpt")
+    q = start_event_posting(spark, event_stream(spark, source, 2), *args, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    q = start_event_posting(spark, event_stream(spark, source, 1), *args)
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/ledger").drop("batch", "entry_id")
+    batch = post_events(t["business_events"], *[t[n] for n in (
+        "legal_entities", "posting_templates", "fx_quotes", "fx_bounds", "gl_accounts")]
+    ).drop("entry_id")
+    # events whose copies disagree in payload may post any one copy; all
+    # others must post exactly the lines of the batch job
+    conflicting = (t["business_events"].groupBy("event_id")
+                   .agg(F.count_distinct("event_ts", "entity_id", "event_type", "amount_usd",
+                                         "document_number").alias("payloads"))
+                   .where("payloads > 1").select("event_id"))
+    assert rows_of(streamed.join(conflicting, "event_id", "left_anti")
+                   .select(*batch.columns)) == rows_of(batch.join(conflicting, "event_id",
+                                                                  "left_anti"))
+    assert streamed.select("event_id").distinct().count() == \
+        t["business_events"].select("event_id").distinct().count()
+    ids = spark.read.parquet(f"{scratch}/ledger").groupBy("event_id").agg(
+        F.countDistinct("entry_id").alias("n"), F.count(F.lit(1)).alias("lines"))
+    assert ids.where("n <> 1 OR lines <> 2").count() == 0
