@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import line_key, ustrip
 from tallyspark.operators import audit, cleanse, posting, reports, star
+from tallyspark.plans import gold_build, incremental, posting_run, reports_refresh, silver_load
+from tallyspark.schemas import BRONZE_LEDGER, POSTED_COLUMNS, SILVER_COLUMNS
+from tallyspark.session import checkpoint_dir, work_path
+from tallyspark.sources import catalog, sinks
 from tallyspark.sources.bronze import read_bronze
-from tallyspark.sources.tables import read_table, table_path
+from tallyspark.sources.silver import read_silver
+from tallyspark.sources.tables import read_table, table_glob, table_path
+from tallyspark.streaming import event_posting, ledger_streams
 
 
 # -- inputs -------------------------------------------------------------------
@@ -344,13 +350,23 @@ def posting_rounding_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loads and publication ---------------------------------------------------------
 
+def _run_id(work: str) -> str:
+    return work.rsplit("-", 1)[-1]
+
+
+def _masters(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, source_dir, "gl_accounts"),
+            read_table(spark, source_dir, "legal_entities"),
+            read_table(spark, source_dir, "cost_centers"))
+
+
 def bronze_to_silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.silver_load import bronze_to_silver_load as load
-    from tallyspark.session import work_path
+    """Load Bronze into a fresh Silver table (registered by name, with its
+    audit extracts) and return the stored rows."""
     work = work_path(spark, "silver-load")
-    name = f"silver_ledger_{work.rsplit('-', 1)[-1]}"
-    return load(spark, table_path(source_dir, "journal_lines"), f"{work}/silver",
-                table_name=name, audit_path=f"{work}/audit")
+    return silver_load.bronze_to_silver_load(
+        spark, table_path(source_dir, "journal_lines"), f"{work}/silver",
+        table_name=f"silver_ledger_{_run_id(work)}", audit_path=f"{work}/audit")
 
 
 def read_bronze_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,178 +375,142 @@ def read_bronze_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_silver_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Silver ledger written by the load, read back from its folders."""
-    from tallyspark.plans.silver_load import bronze_to_silver_load as load
-    from tallyspark.session import work_path
-    from tallyspark.sources.silver import read_silver
     work = work_path(spark, "silver-read")
-    load(spark, table_path(source_dir, "journal_lines"), f"{work}/silver")
+    silver_load.bronze_to_silver_load(spark, table_path(source_dir, "journal_lines"),
+                                      f"{work}/silver")
     return read_silver(spark, f"{work}/silver")
 
 
 def register_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the written Silver location twice and count rows per
     partition by querying the table by name."""
-    from tallyspark.plans.silver_load import bronze_to_silver_load as load
-    from tallyspark.session import work_path
-    from tallyspark.sources.catalog import register_table as register
     work = work_path(spark, "silver-register")
-    load(spark, table_path(source_dir, "journal_lines"), f"{work}/silver")
-    name = f"silver_ledger_{work.rsplit('-', 1)[-1]}"
-    register(spark, name, f"{work}/silver")
-    table = register(spark, name, f"{work}/silver")
+    silver_load.bronze_to_silver_load(spark, table_path(source_dir, "journal_lines"),
+                                      f"{work}/silver")
+    name = f"silver_ledger_{_run_id(work)}"
+    catalog.register_table(spark, name, f"{work}/silver")
+    table = catalog.register_table(spark, name, f"{work}/silver")
     return table.groupBy("year", "month").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def masters_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.silver_load import masters_to_silver as load
-    from tallyspark.session import work_path
-    return load(spark, read_table(spark, source_dir, "gl_accounts"),
-                read_table(spark, source_dir, "legal_entities"),
-                read_table(spark, source_dir, "cost_centers"),
-                work_path(spark, "silver-masters"))
+    return silver_load.masters_to_silver(spark, *_masters(spark, source_dir),
+                                         work_path(spark, "silver-masters"))
 
 
 def _gold_database(spark: SparkSession, label: str) -> tuple[str, str]:
-    from tallyspark.session import work_path
     work = work_path(spark, label)
-    return f"gold_{work.rsplit('-', 1)[-1]}", work
+    database = f"gold_{_run_id(work)}"
+    return database, f"{work}/{database}"
+
+
+def _ledger_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.calendar_over(read_table(spark, source_dir, "journal_lines"))
 
 
 def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.gold_build import gold_star_build as build
-    database, work = _gold_database(spark, "gold-build")
-    fact = build(spark, silver(spark, source_dir),
-                 read_table(spark, source_dir, "gl_accounts"),
-                 read_table(spark, source_dir, "legal_entities"),
-                 read_table(spark, source_dir, "cost_centers"), database,
-                 location=f"{work}/{database}",
-                 calendar=star.calendar_over(read_table(spark, source_dir, "journal_lines")))
-    return fact
+    database, location = _gold_database(spark, "gold-build")
+    return gold_build.gold_star_build(
+        spark, silver(spark, source_dir), *_masters(spark, source_dir), database,
+        location=location, calendar=_ledger_calendar(spark, source_dir))
 
 
 def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.gold_build import publish_star as publish
-    database, work = _gold_database(spark, "gold-publish")
-    return publish(spark, silver(spark, source_dir),
-                   read_table(spark, source_dir, "gl_accounts"),
-                   read_table(spark, source_dir, "legal_entities"),
-                   read_table(spark, source_dir, "cost_centers"), database,
-                   location=f"{work}/{database}",
-                   calendar=star.calendar_over(read_table(spark, source_dir, "journal_lines")))
+    database, location = _gold_database(spark, "gold-publish")
+    return gold_build.publish_star(
+        spark, silver(spark, source_dir), *_masters(spark, source_dir), database,
+        location=location, calendar=_ledger_calendar(spark, source_dir))
 
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.gold_build import publish_star as publish
-    from tallyspark.sources.catalog import table_inventory as inventory
-    name, work = _gold_database(spark, "gold-inventory")
-    publish(spark, silver(spark, source_dir), read_table(spark, source_dir, "gl_accounts"),
-            read_table(spark, source_dir, "legal_entities"),
-            read_table(spark, source_dir, "cost_centers"), name, location=f"{work}/{name}",
-            calendar=star.calendar_over(read_table(spark, source_dir, "journal_lines")))
-    return inventory(spark, name)
+    database, location = _gold_database(spark, "gold-inventory")
+    gold_build.publish_star(spark, silver(spark, source_dir), *_masters(spark, source_dir),
+                            database, location=location,
+                            calendar=_ledger_calendar(spark, source_dir))
+    return catalog.table_inventory(spark, database)
 
 
 def financial_reports_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.reports_refresh import financial_reports_refresh as refresh
-    from tallyspark.session import work_path
-    return refresh(spark, gold_star(spark, source_dir), work_path(spark, "reports"))
+    return reports_refresh.financial_reports_refresh(spark, gold_star(spark, source_dir),
+                                                     work_path(spark, "reports"))
 
 
 def export_json_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The P&L written as JSON records and read back with its schema."""
-    from tallyspark.session import work_path
-    from tallyspark.sources.sinks import export_json_records as export, read_json_records
     pnl = pnl_by_fiscal_year(spark, source_dir)
     path = work_path(spark, "json-feed")
-    export(pnl, path)
-    return read_json_records(spark, path, pnl.schema)
+    sinks.export_json_records(pnl, path)
+    return sinks.read_json_records(spark, path, pnl.schema)
 
 
 def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw ledger exported as CSV and read back with its own schema."""
-    from tallyspark.schemas import BRONZE_LEDGER
-    from tallyspark.session import work_path
-    from tallyspark.sources.sinks import read_csv, write_csv as export
     path = work_path(spark, "ledger-csv")
-    export(bronze(spark, source_dir), path)
-    return read_csv(spark, path, BRONZE_LEDGER)
+    sinks.write_csv(bronze(spark, source_dir), path)
+    return sinks.read_csv(spark, path, BRONZE_LEDGER)
 
 
 def events_to_bronze_posting(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.plans.posting_run import events_to_bronze_posting as post
-    from tallyspark.schemas import POSTED_COLUMNS
-    from tallyspark.session import checkpoint_dir, work_path
     checkpoint_dir(spark)
     t = {n: read_table(spark, source_dir, n) for n in (
         "business_events", "legal_entities", "posting_templates", "fx_quotes", "fx_bounds",
         "gl_accounts", "cost_centers")}
-    written = post(spark, t["business_events"], t["legal_entities"], t["posting_templates"],
-                   t["fx_quotes"], t["fx_bounds"], t["gl_accounts"],
-                   work_path(spark, "bronze-posting"),
-                   masters={"gl_accounts": t["gl_accounts"],
-                            "legal_entities": t["legal_entities"],
-                            "cost_centers": t["cost_centers"]})
+    written = posting_run.events_to_bronze_posting(
+        spark, t["business_events"], t["legal_entities"], t["posting_templates"],
+        t["fx_quotes"], t["fx_bounds"], t["gl_accounts"], work_path(spark, "bronze-posting"),
+        masters={"gl_accounts": t["gl_accounts"], "legal_entities": t["legal_entities"],
+                 "cost_centers": t["cost_centers"]})
     return written.select(*POSTED_COLUMNS)
 
 
 def silver_upsert_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the ledger to Silver load by load (loads grouped 250 nightly
-    loads per merge), then return the stored table."""
-    from tallyspark.plans.incremental import silver_upsert_by_load as upsert
-    from tallyspark.session import work_path
+    """Apply the ledger to Silver load by load (250 nightly loads per
+    merge), then return the stored table."""
     work = work_path(spark, "silver-upsert")
-    return upsert(spark, bronze(spark, source_dir), f"{work}/silver", f"{work}/loads",
-                  loads_per_batch=250)
+    return incremental.silver_upsert_by_load(spark, bronze(spark, source_dir),
+                                             f"{work}/silver", f"{work}/loads",
+                                             loads_per_batch=250)
 
 
 # -- streams ------------------------------------------------------------------------
 
-def _silver_stream(spark: SparkSession, source_dir: str, label: str, monitors=None):
-    from tallyspark.sources.tables import table_glob
-    from tallyspark.session import work_path
-    from tallyspark.streaming.ledger_streams import bronze_stream, start_silver_ingest
+def _silver_stream(spark: SparkSession, source_dir: str, label: str,
+                   monitors: dict[str, ledger_streams.Monitor] | None = None) -> str:
     work = work_path(spark, label)
-    stream = bronze_stream(spark, table_glob(source_dir, "journal_lines"))
-    monitors = {f"{work}/{k}": v for k, v in (monitors or {}).items()}
-    query = start_silver_ingest(spark, stream, f"{work}/silver", f"{work}/_checkpoint",
-                                monitors=monitors)
+    stream = ledger_streams.bronze_stream(spark, table_glob(source_dir, "journal_lines"))
+    query = ledger_streams.start_silver_ingest(
+        spark, stream, f"{work}/silver", f"{work}/_checkpoint",
+        monitors={f"{work}/{k}": v for k, v in (monitors or {}).items()})
     query.awaitTermination()
     return work
 
 
 def silver_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.schemas import SILVER_COLUMNS
-    from tallyspark.sources.silver import read_silver
     work = _silver_stream(spark, source_dir, "silver-stream")
     return read_silver(spark, f"{work}/silver").select(*SILVER_COLUMNS)
 
 
 def ledger_balance_stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.streaming.ledger_streams import balance_by_entity_day
     work = _silver_stream(spark, source_dir, "balance-monitor",
-                          {"balance": balance_by_entity_day})
+                          {"balance": ledger_streams.balance_by_entity_day})
     return spark.read.parquet(f"{work}/balance").select(
         "entity_id", "entry_date", "debit_usd", "credit_usd", "difference", "line_count")
 
 
 def stream_pnl_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.streaming.ledger_streams import pnl_by_month
-    work = _silver_stream(spark, source_dir, "pnl-monitor",
-                          {"pnl": pnl_by_month(read_table(spark, source_dir, "gl_accounts"))})
+    monitor = ledger_streams.pnl_by_month(read_table(spark, source_dir, "gl_accounts"))
+    work = _silver_stream(spark, source_dir, "pnl-monitor", {"pnl": monitor})
     return spark.read.parquet(f"{work}/pnl").select(
         "year", "month", "year_month", "revenue", "expenses").orderBy("year", "month")
 
 
 def events_stream_posting(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tallyspark.sources.tables import table_glob
-    from tallyspark.session import checkpoint_dir, work_path
-    from tallyspark.streaming.event_posting import event_stream, start_event_posting
     checkpoint_dir(spark)
     work = work_path(spark, "event-stream")
     t = {n: read_table(spark, source_dir, n) for n in (
         "legal_entities", "posting_templates", "fx_quotes", "fx_bounds", "gl_accounts")}
-    query = start_event_posting(
-        spark, event_stream(spark, table_glob(source_dir, "business_events")),
+    query = event_posting.start_event_posting(
+        spark, event_posting.event_stream(spark, table_glob(source_dir, "business_events")),
         t["legal_entities"], t["posting_templates"], t["fx_quotes"], t["fx_bounds"],
         t["gl_accounts"], f"{work}/ledger", f"{work}/_checkpoint")
     query.awaitTermination()
