@@ -279,6 +279,21 @@ def load_partition_impact(lines: DataFrame) -> DataFrame:
          - (F.col("year") * 12 + F.col("month"))).cast("int"))
 
 
+def late_arrivals_by_month(silver: DataFrame, min_days: int = 30) -> DataFrame:
+    """Per month of ``entry_date``: all lines, the lines loaded at least
+    ``min_days`` days after their entry date, their USD amount and the
+    longest delay in days. Late lines make a month's partition change after
+    it was first written, so this shows which months reloads must rewrite."""
+    delay = F.datediff(F.to_date("loaded_at"), F.col("entry_date"))
+    late = delay >= min_days
+    return (silver.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.sum(late.cast("long")).alias("late_lines"),
+                 _sum0(F.when(late, F.col("amount_usd"))).alias("late_amount_usd"),
+                 F.max(delay).alias("max_delay_days"))
+            .orderBy("year", "month"))
+
+
 def orphan_key_audit(silver: DataFrame, accounts: DataFrame, entities: DataFrame,
                      cost_centers: DataFrame) -> DataFrame:
     """Codes on ledger lines that have no row in their master: one row per
@@ -502,3 +517,12 @@ QUALITY_SUITE_SQL = "SELECT *, failures = 0 AS passed FROM (" + " UNION ALL ".jo
        f"SELECT 'fact_ledger', '*', 'balanced', "
        f"CASE WHEN abs(coalesce(sum(d), 0) - coalesce(sum(c), 0)) > 0.01 THEN 1 ELSE 0 END "
        f"FROM ({_GOLD_FACT})"]) + ")"
+
+LATE_ARRIVALS_BY_MONTH_SQL = f"""
+SELECT year, month, count(*) AS line_count,
+       count(*) FILTER (WHERE cast(loaded_at AS date) - entry_date >= 30) AS late_lines,
+       coalesce(sum(amount_usd) FILTER (WHERE cast(loaded_at AS date) - entry_date >= 30), 0)
+           ::decimal(38,2) AS late_amount_usd,
+       max(cast(loaded_at AS date) - entry_date)::integer AS max_delay_days
+FROM ({_SILVER}) GROUP BY 1, 2
+"""

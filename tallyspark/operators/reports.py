@@ -16,13 +16,19 @@ exact decimals, reported as ``decimal(38,2)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import div_half_up, to_total
 from tallyspark.operators import _duck
 from tallyspark.operators.star import Star
-from tallyspark.schemas import COST_CLASS, EXPENSE_CLASS, INCOME_STATEMENT, REVENUE_CLASS
+from tallyspark.schemas import (
+    BALANCE_SHEET,
+    COST_CLASS,
+    EXPENSE_CLASS,
+    INCOME_STATEMENT,
+    REVENUE_CLASS,
+)
 from tallyspark.session import small_side
 
 _CLASS = "chart_class"
@@ -260,6 +266,32 @@ def trial_balance_by_entity(star: Star) -> DataFrame:
     ).transform(lambda r: _ordered(r, "entity_id", "account_code"))
 
 
+# Balance-sheet classes and the side that increases each.
+BALANCE_SHEET_SIDES = {"ACTIVO": "DEBIT", "PASIVO": "CREDIT", "PATRIMONIO": "CREDIT"}
+
+
+def balance_sheet_by_fiscal_year(star: Star) -> DataFrame:
+    """Balance-sheet movement and closing balance per fiscal year and class.
+
+    Over balance-sheet accounts (class from the chart), ``movement`` is the
+    year's debits minus credits for asset classes and credits minus debits
+    for liability and equity classes; ``closing_balance`` accumulates the
+    movements of all years up to and including the row's year. The running
+    sum is a window over the small per-year result, partitioned by class.
+    """
+    lines = classified_lines(star).where(F.col(_STATEMENT) == BALANCE_SHEET)
+    debit_side = F.col(_CLASS).isin([c for c, s in BALANCE_SHEET_SIDES.items() if s == "DEBIT"])
+    signed = F.when(debit_side, F.col("debit_amount_usd") - F.col("credit_amount_usd")) \
+        .otherwise(F.col("credit_amount_usd") - F.col("debit_amount_usd"))
+    per_year = (lines.groupBy(_fiscal_year().alias("fiscal_year"),
+                              F.col(_CLASS).alias("financial_class"))
+                .agg(to_total(F.sum(signed)).alias("movement")))
+    running = Window.partitionBy("financial_class").orderBy("fiscal_year") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_year.withColumn("closing_balance", to_total(F.sum("movement").over(running)))
+            .transform(lambda r: _ordered(r, "fiscal_year", "financial_class")))
+
+
 def report_reconciliation(star: Star) -> DataFrame:
     """Per fiscal year, the P&L's revenue and expenses against the sums of the
     monthly trend and of cost-centre expenses by month, with the gaps.
@@ -410,3 +442,15 @@ SELECT p.fiscal_year, p.revenue AS pnl_revenue, m.r::decimal(38,2) AS monthly_re
        (p.expenses - coalesce(c.e, 0))::decimal(38,2) AS cc_gap
 FROM p LEFT JOIN m USING (fiscal_year) LEFT JOIN c USING (fiscal_year)
 """
+
+BALANCE_SHEET_BY_FISCAL_YEAR_SQL = f"""
+SELECT fiscal_year, financial_class, movement,
+       sum(movement) OVER (PARTITION BY financial_class ORDER BY fiscal_year
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::decimal(38,2)
+           AS closing_balance
+FROM (SELECT 'FY' || year(entry_date) AS fiscal_year, chart_class AS financial_class,
+             sum(CASE WHEN chart_class = 'ACTIVO' THEN debit_usd - credit_usd
+                      ELSE credit_usd - debit_usd END)::decimal(38,2) AS movement
+      FROM ({_duck.CLASSIFIED_LEDGER}) WHERE chart_statement = 'BALANCE_SHEET'
+      GROUP BY 1, 2)
+"""

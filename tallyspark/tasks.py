@@ -187,6 +187,10 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_reconciliation(gold_star(spark, source_dir))
 
 
+def balance_sheet_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.balance_sheet_by_fiscal_year(gold_star(spark, source_dir))
+
+
 # -- audits ---------------------------------------------------------------------
 
 def ledger_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,6 +268,10 @@ def load_partition_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.load_partition_impact(bronze(spark, source_dir))
 
 
+def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.late_arrivals_by_month(silver(spark, source_dir), min_days=30)
+
+
 def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.orphan_key_audit(silver(spark, source_dir),
                                   read_table(spark, source_dir, "gl_accounts"),

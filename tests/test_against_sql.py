@@ -84,6 +84,8 @@ EXPECTED = {
     "silver_stream_ingest": cleanse.SILVER_LEDGER_SQL,
     "silver_upsert_by_load": cleanse.SILVER_LEDGER_SQL,
     "gold_star_build": star.GOLD_FACT_SQL,
+    "balance_sheet_by_fiscal_year": reports.BALANCE_SHEET_BY_FISCAL_YEAR_SQL,
+    "late_arrivals_by_month": audit.LATE_ARRIVALS_BY_MONTH_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
