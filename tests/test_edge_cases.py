@@ -261,3 +261,32 @@ def test_conversion_round_trip_is_exact(spark):
                                                                        rounding="ROUND_HALF_UP")
     booked = (local * Decimal("0.000250948548")).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
     assert (r.amount_local, r.booked_usd) == (local, booked)
+
+
+def test_posting_checks_stop_the_write(spark, scratch):
+    import os
+
+    from tallyspark.plans.posting_run import POSTED_COLUMNS, posting_findings
+    from tallyspark.sources.sinks import write_parquet
+    row = {c: "x" for c in POSTED_COLUMNS}
+    row.update(line_number=1, entry_type="DEBIT", amount_local=Decimal("1.00"),
+               exchange_rate_to_usd=Decimal("1"), amount_usd=Decimal("1.00"))
+    schema = ("entry_id string, line_number int, entry_date string, timestamp string, "
+              "entity_id string, cost_center_id string, account_code string, account_name string, "
+              "financial_statement string, financial_class string, entry_type string, "
+              "currency_code string, amount_local decimal(18,2), "
+              "exchange_rate_to_usd decimal(18,12), amount_usd decimal(18,2), "
+              "document_reference string, description string")
+    # a made-up posted entry with only its debit line and no entity
+    lines = spark.createDataFrame([tuple({**row, "entity_id": None}[c] for c in POSTED_COLUMNS)],
+                                  schema)
+    findings = {(r.check_name, r.column_name): r.failures
+                for r in posting_findings(lines).collect()}
+    assert findings[("balanced", "*")] == 1
+    assert findings[("entry_balanced", "entry_id")] == 1
+    assert findings[("not_null", "entity_id")] == 1
+    assert findings[("not_null", "account_code")] == 0
+    with pytest.raises(audit.QualityGateError, match="entity_id"):
+        audit.quality_gate(posting_findings(lines))
+        write_parquet(lines, f"{scratch}/never")
+    assert not os.path.exists(f"{scratch}/never")
