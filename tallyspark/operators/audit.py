@@ -95,16 +95,6 @@ def check_not_null(df: DataFrame, column: str,
     return df.where(F.col(column).isNull()).select(*report)
 
 
-def _finding(table: str, column: str, check: str, failures: Column) -> list[Column]:
-    return [F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit(check).alias("check_name"), failures.cast("long").alias("failures")]
-
-
-def _unique_finding(df: DataFrame, table: str, column: str) -> DataFrame:
-    dupes = check_unique(df, column).agg(F.count(F.lit(1)).alias("n"))
-    return dupes.select(*_finding(table, column, "unique", F.col("n")))
-
-
 # The Gold data tests: (table, columns that must not be null, columns that
 # must be unique).
 GOLD_TESTS = (
@@ -121,29 +111,48 @@ def quality_suite(star: Star, balance_tolerance: str = "0.01") -> DataFrame:
     """The seventeen Gold data tests: not-null and unique checks on the keys
     of the fact and the dimensions, and the whole-ledger balance of the fact
     within ``balance_tolerance``. One row per test with its failure count and
-    ``passed``; computed as one job. The fact is read twice: once for its
-    null counts and balance together, once for the uniqueness of its key."""
+    ``passed``.
+
+    Planned as few passes as possible: one aggregation per table gives its
+    null counts (and, for the fact, the debit and credit totals), and all
+    six uniqueness tests share one shuffle: the checked values of every
+    table are stacked as (table, column, value) and counted together.
+    """
     tables = {"fact_ledger": star.fact, "dim_accounts": star.accounts,
               "dim_entities": star.entities, "dim_cost_centers": star.cost_centers,
               "dim_calendar": star.calendar}
-    parts = []
     tol = F.lit(balance_tolerance).cast("decimal(38,2)")
-    for table, not_null, unique in GOLD_TESTS:
+    parts = []
+    for table, not_null, _unique in GOLD_TESTS:
         df = tables[table]
-        extra = {}
+        sums = []
+        checks = [F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"),
+                           F.coalesce(F.col(f"_n_{c}"), F.lit(0)).cast("long").alias("failures"))
+                  for c in not_null]
         if table == "fact_ledger":
-            extra = {"_debits": _sum0(F.col("debit_amount_usd")),
-                     "_credits": _sum0(F.col("credit_amount_usd"))}
-        wide = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in not_null],
-                      *[v.alias(k) for k, v in extra.items()])
-        parts.extend(wide.select(*_finding(table, c, "not_null", F.coalesce(F.col(c), F.lit(0))))
-                     for c in not_null)
-        if extra:
-            parts.append(wide.select(*_finding(
-                table, "*", "balanced",
-                F.when(F.abs(F.col("_debits") - F.col("_credits")) > tol, 1).otherwise(0))))
-        parts.extend(_unique_finding(df, table, c) for c in unique)
-    findings = reduce(DataFrame.unionByName, parts)
+            sums = [_sum0(F.col("debit_amount_usd")).alias("_debits"),
+                    _sum0(F.col("credit_amount_usd")).alias("_credits")]
+            checks.append(F.struct(
+                F.lit("*").alias("column_name"), F.lit("balanced").alias("check_name"),
+                F.when(F.abs(F.col("_debits") - F.col("_credits")) > tol, 1).otherwise(0)
+                .cast("long").alias("failures")))
+        wide = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(f"_n_{c}") for c in not_null],
+                      *sums)
+        parts.append(wide.select(F.lit(table).alias("table_name"), F.inline(F.array(*checks))))
+    stacked = reduce(DataFrame.unionByName, [
+        tables[table].select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                             F.col(c).cast("string").alias("value"))
+        for table, _nn, unique in GOLD_TESTS for c in unique])
+    repeated = (stacked.where(F.col("value").isNotNull())
+                .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1)
+                .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("repeated")))
+    expected = [(table, c) for table, _nn, unique in GOLD_TESTS for c in unique]
+    unique_rows = (stacked.sparkSession.createDataFrame(expected, "table_name string, column_name string")
+                   .join(repeated, ["table_name", "column_name"], "left")
+                   .select("table_name", "column_name", F.lit("unique").alias("check_name"),
+                           F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("failures")))
+    findings = reduce(DataFrame.unionByName, parts).unionByName(unique_rows)
     return findings.withColumn("passed", F.col("failures") == 0)
 
 

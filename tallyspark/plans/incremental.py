@@ -46,8 +46,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_into_silver(spark: SparkSession, lines: DataFrame,
-                      silver_path: str) -> list[tuple[int, int]]:
+def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
+                      stable_months: bool = False) -> list[tuple[int, int]]:
     """Upsert raw ledger rows into the stored Silver table on
     (entry_id, line_number): a stored row is replaced only by a version with
     a greater ``ingest_seq``.
@@ -58,6 +58,11 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame,
     the new rows, checkpointed (the write replaces files it reads), and
     written back with dynamic partition overwrite; every other month keeps
     its files. Returns the (year, month) partitions rewritten.
+
+    Finding the month of an older version scans the key columns of the whole
+    stored table. When the producer guarantees that a line's later versions
+    keep its entry month, ``stable_months=True`` skips that scan and only
+    the incoming months are read and rewritten.
     """
     checkpoint_dir(spark)
     incoming = cleanse.silver_ledger(lines)
@@ -66,13 +71,14 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame,
         write_partitioned(incoming, silver_path, PARTITIONS)
         return [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
     stored = read_silver(spark, silver_path).select(*SILVER_COLUMNS)
-    keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in LEDGER_KEY]).distinct()
-    same_key = (stored.entry_id.eqNullSafe(keys["_k_entry_id"])
-                & stored.line_number.eqNullSafe(keys["_k_line_number"]))
-    moved_from = stored.join(keys, same_key, "left_semi").select(*PARTITIONS)
+    months = incoming.select(*PARTITIONS)
+    if not stable_months:
+        keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in LEDGER_KEY]).distinct()
+        same_key = (stored.entry_id.eqNullSafe(keys["_k_entry_id"])
+                    & stored.line_number.eqNullSafe(keys["_k_line_number"]))
+        months = months.union(stored.join(keys, same_key, "left_semi").select(*PARTITIONS))
     # the touched months: one row per (year, month), a few hundred at most
-    touched = [tuple(r) for r in
-               incoming.select(*PARTITIONS).union(moved_from).distinct().collect()]
+    touched = [tuple(r) for r in months.distinct().collect()]
     kept = stored.where(_in_months(touched))
     merged = cleanse.dedup_keep_last(kept.unionByName(incoming)).select(*SILVER_COLUMNS)
     write_partitioned(merged.checkpoint(eager=True), silver_path, PARTITIONS)
@@ -92,7 +98,8 @@ def in_months(months: list[tuple[int, int]]) -> F.Column:
 
 def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: str,
                           state_path: str, loads_per_batch: int = 1,
-                          max_batches: int | None = None) -> DataFrame:
+                          max_batches: int | None = None,
+                          stable_months: bool = False) -> DataFrame:
     """Apply the Bronze ledger to Silver load by load, in increasing load
     date, and return the stored table.
 
@@ -101,7 +108,8 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
     nothing (the merge keeps the greatest ``ingest_seq`` per line).
     ``loads_per_batch`` consecutive loads are merged together, which gives
     the same table as merging them one by one. ``max_batches`` stops early
-    (as a scheduler stopping the run would).
+    (as a scheduler stopping the run would). ``stable_months`` is passed to
+    :func:`merge_into_silver`.
     """
     done = applied_through(spark, state_path)
     pending = bronze.select(_load_date().alias("load_date")).distinct()
@@ -113,6 +121,6 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
     for batch in batches[:max_batches] if max_batches is not None else batches:
         lo, hi = batch[0], batch[-1]
         rows = bronze.where((_load_date() >= F.lit(lo)) & (_load_date() <= F.lit(hi)))
-        merge_into_silver(spark, rows, silver_path)
+        merge_into_silver(spark, rows, silver_path, stable_months)
         _record(spark, state_path, hi, len(batch))
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)
