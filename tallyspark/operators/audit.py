@@ -107,11 +107,15 @@ GOLD_TESTS = (
 )
 
 
-def quality_suite(star: Star, balance_tolerance: str = "0.01") -> DataFrame:
+def quality_suite(star: Star, balance_tolerance: str = "0.01",
+                  tests: Sequence[tuple[str, Sequence[str], Sequence[str]]] = GOLD_TESTS
+                  ) -> DataFrame:
     """The seventeen Gold data tests: not-null and unique checks on the keys
     of the fact and the dimensions, and the whole-ledger balance of the fact
     within ``balance_tolerance``. One row per test with its failure count and
-    ``passed``.
+    ``passed``. ``tests`` lists (table, not-null columns, unique columns)
+    over the tables ``fact_ledger``, ``dim_accounts``, ``dim_entities``,
+    ``dim_cost_centers`` and ``dim_calendar``.
 
     Planned as few passes as possible: one aggregation per table gives its
     null counts (and, for the fact, the debit and credit totals), and all
@@ -123,7 +127,7 @@ def quality_suite(star: Star, balance_tolerance: str = "0.01") -> DataFrame:
               "dim_calendar": star.calendar}
     tol = F.lit(balance_tolerance).cast("decimal(38,2)")
     parts = []
-    for table, not_null, _unique in GOLD_TESTS:
+    for table, not_null, _unique in tests:
         df = tables[table]
         sums = []
         checks = [F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"),
@@ -136,23 +140,30 @@ def quality_suite(star: Star, balance_tolerance: str = "0.01") -> DataFrame:
                 F.lit("*").alias("column_name"), F.lit("balanced").alias("check_name"),
                 F.when(F.abs(F.col("_debits") - F.col("_credits")) > tol, 1).otherwise(0)
                 .cast("long").alias("failures")))
+        if not checks:
+            continue
         wide = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(f"_n_{c}") for c in not_null],
                       *sums)
         parts.append(wide.select(F.lit(table).alias("table_name"), F.inline(F.array(*checks))))
-    stacked = reduce(DataFrame.unionByName, [
-        tables[table].select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                             F.col(c).cast("string").alias("value"))
-        for table, _nn, unique in GOLD_TESTS for c in unique])
-    repeated = (stacked.where(F.col("value").isNotNull())
-                .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1)
-                .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("repeated")))
-    expected = [(table, c) for table, _nn, unique in GOLD_TESTS for c in unique]
-    unique_rows = (stacked.sparkSession.createDataFrame(expected, "table_name string, column_name string")
-                   .join(repeated, ["table_name", "column_name"], "left")
-                   .select("table_name", "column_name", F.lit("unique").alias("check_name"),
-                           F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("failures")))
-    findings = reduce(DataFrame.unionByName, parts).unionByName(unique_rows)
+    schema = "table_name string, column_name string, check_name string, failures long"
+    findings = reduce(DataFrame.unionByName, parts,
+                      star.fact.sparkSession.createDataFrame([], schema))
+    pairs = [(table, c) for table, _nn, unique in tests for c in unique]
+    if pairs:
+        stacked = reduce(DataFrame.unionByName, [
+            tables[table].select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                 F.col(c).cast("string").alias("value"))
+            for table, c in pairs])
+        repeated = (stacked.where(F.col("value").isNotNull())
+                    .groupBy("table_name", "column_name", "value")
+                    .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                    .groupBy("table_name", "column_name")
+                    .agg(F.count(F.lit(1)).alias("repeated")))
+        checked = stacked.sparkSession.createDataFrame(pairs, "table_name string, column_name string")
+        findings = findings.unionByName(
+            checked.join(repeated, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", F.lit("unique").alias("check_name"),
+                    F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("failures")))
     return findings.withColumn("passed", F.col("failures") == 0)
 
 
