@@ -290,3 +290,21 @@ def test_posting_checks_stop_the_write(spark, scratch):
         audit.quality_gate(posting_findings(lines))
         write_parquet(lines, f"{scratch}/never")
     assert not os.path.exists(f"{scratch}/never")
+
+
+def test_quality_gate_raises_on_failures_and_passes_clean_findings(spark, sf001):
+    from tallyspark import tasks
+    with pytest.raises(audit.QualityGateError, match="fact_ledger"):
+        tasks.quality_gate(spark, sf001)
+    rows = [_bronze_row(entry_id="E1", line_number=1, entry_type="DEBIT", amount_usd=5.0),
+            _bronze_row(entry_id="E1", line_number=2, entry_type="CREDIT", amount_usd=5.0)]
+    gold = _star_of(spark, rows)
+    findings = audit.quality_gate(audit.quality_suite(gold)).collect()
+    assert len(findings) == 17 and all(r.passed for r in findings)
+
+
+def test_command_line_lists_and_runs_jobs(sf0001, capsys):
+    from tallyspark.__main__ import job_names, main
+    assert "pnl_by_fiscal_year" in job_names() and "gold_star" not in job_names()
+    assert main(["gross_margin_by_year", sf0001, "--rows", "3"]) == 0
+    assert "gross_margin_pct" in capsys.readouterr().out
