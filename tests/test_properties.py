@@ -99,3 +99,20 @@ def test_reports_from_monthly_summary_equal_reports_from_lines(spark, report):
     summary = replace(gold, fact=reports.summarize_fact(gold.fact))
     fn = getattr(reports, report)
     assert rows_of(fn(summary)) == rows_of(fn(gold))
+
+
+@pytest.mark.parametrize("name,table", [("conform_accounts", "gl_accounts"),
+                                        ("conform_entities", "legal_entities"),
+                                        ("conform_cost_centers", "cost_centers"),
+                                        ("normalize_ledger_codes", "journal_lines")])
+def test_cleansing_twice_changes_nothing(spark, name, table):
+    from tallyspark.operators import cleanse
+    raw = spark.read.parquet(os.path.join(data_root(), "odd", f"{table}.parquet"))
+    once = getattr(cleanse, name)(raw)
+    assert rows_of(getattr(cleanse, name)(once)) == rows_of(once)
+
+
+def test_written_json_feed_equals_the_report(spark):
+    source = os.path.join(data_root(), "odd")
+    assert rows_of(tasks.export_json_records(spark, source)) == \
+        rows_of(tasks.pnl_by_fiscal_year(spark, source))
