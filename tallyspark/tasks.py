@@ -264,8 +264,14 @@ def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The data-test findings, or an error naming the failed tests."""
-    return audit.quality_gate(quality_suite(spark, source_dir))
+    """The data-test findings, or an error naming the failed tests.
+
+    The guarded write (the findings saved beside the Gold tables) happens
+    only after every test passed; a failure raises before it."""
+    findings = audit.quality_gate(quality_suite(spark, source_dir))
+    path = work_path(spark, "gated-findings")
+    sinks.write_parquet(findings.coalesce(1), path)
+    return spark.read.parquet(path)
 
 
 def dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
