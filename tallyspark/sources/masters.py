@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV dialect shared by the writer and the reader: header line, UTF-8, fields
-# quoted with '"' and inner quotes doubled, white space kept as it is, null as
-# an empty unquoted field and the empty string as "".
+# CSV dialect of the files ``sinks.write_csv`` writes: header line, UTF-8,
+# fields quoted with '"' and inner quotes doubled, white space kept as it is,
+# null as an empty unquoted field and the empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -17,7 +17,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+
 # On read, the parser hands an unquoted empty field over as ``nullValue`` and
 # a quoted one ("") as ``emptyValue``; a marker that cannot occur in the data
 # keeps the two apart (Spark maps a field equal to nullValue to null).
@@ -25,7 +25,6 @@ _NULL_MARK = "\u0000null\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": _NULL_MARK, "emptyValue": "",
                     "mode": "FAILFAST"}
 
-
 def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a master table exported as CSV against a declared schema."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -6,12 +6,15 @@ Every writer sets its options on the write itself, so it does not depend on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.sources.masters import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tallyspark.sources.masters import CSV_READ_OPTIONS
 
 # Zone-less timestamps keep every microsecond in text form.
 _TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -25,15 +28,50 @@ def _csv_options(base: dict[str, str]) -> dict[str, str]:
     return {**base, "timestampNTZFormat": _TS_TEXT, "timestampFormat": _TS_TEXT}
 
 
+_NEEDS_QUOTES = r'[,"\r\n]|(?U)^\s|(?U)\s$'
+
+
+def _csv_text(col: str, dtype: T.DataType) -> Column:
+    """One CSV field: null as an empty unquoted field, the empty string and
+    any text holding a comma, quote, line break or leading or trailing white
+    space quoted, with inner quotes doubled."""
+    c = F.col(f"`{col}`")
+    if isinstance(dtype, T.TimestampNTZType | T.TimestampType):
+        text = F.date_format(c, _TS_TEXT)
+    elif isinstance(dtype, T.ArrayType | T.MapType | T.StructType | T.BinaryType):
+        raise TypeError(f"column {col} of type {dtype.simpleString()} has no CSV form")
+    else:
+        text = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return (F.when(c.isNull(), F.lit(""))
+            .when((text == "") | text.rlike(_NEEDS_QUOTES), quoted)
+            .otherwise(text))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, replacing ``path``.
+    """Write ``df`` as UTF-8 CSV files with a header line, replacing ``path``.
 
-    Fields holding a comma, quote or line break are quoted with inner quotes
-    doubled; white space is never trimmed; null is an empty unquoted field
-    and the empty string ``""``, so reading back with ``read_csv`` returns the
-    same rows.
+    Fields holding a comma, quote, line break or leading or trailing white
+    space are quoted with inner quotes doubled; white space is never trimmed;
+    null is an empty unquoted field and the empty string ``""``. Lines are
+    built with Spark SQL expressions; each task's file starts with the header
+    line. :func:`read_csv` reads the files back to the same rows.
     """
-    df.write.mode("overwrite").options(**_csv_options(CSV_WRITE_OPTIONS)).csv(path)
+    header = ",".join(f'"{n}"' if re.search(r'[,"\r\n]|^\s|\s$', n) or not n else n
+                      for n in (n.replace('"', '""') for n in df.columns))
+    fields = [_csv_text(f.name, f.dataType) for f in df.schema.fields]
+    lines = df.select(F.concat_ws(",", *fields).alias("value"))
+
+    def with_header(batches):
+        first = True
+        for batch in batches:
+            if first:
+                yield pd.DataFrame({"value": [header]})
+                first = False
+            yield batch
+
+    (lines.mapInPandas(with_header, "value string")
+     .write.mode("overwrite").option("lineSep", "\n").text(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

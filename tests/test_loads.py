@@ -210,3 +210,13 @@ def test_event_stream_posts_each_event_once_across_restarts(spark, scratch):
     ids = spark.read.parquet(f"{scratch}/ledger").groupBy("event_id").agg(
         F.countDistinct("entry_id").alias("n"), F.count(F.lit(1)).alias("lines"))
     assert ids.where("n <> 1 OR lines <> 2").count() == 0
+
+
+def test_csv_quotes_padded_and_empty_text(spark, scratch):
+    # made-up values: padded with a space, a tab and a no-break space
+    df = spark.createDataFrame([(1, " a"), (2, "b\t"), (3, "c "), (4, ""), (5, None), (6, "d")],
+                               "i int, v string")
+    write_csv(df.coalesce(1), f"{scratch}/q")
+    [name] = [f for f in os.listdir(f"{scratch}/q") if f.startswith("part-")]
+    text = open(f"{scratch}/q/{name}", encoding="utf-8").read()
+    assert text == 'i,v\n1," a"\n2,"b\t"\n3,"c "\n4,""\n5,\n6,d\n'
