@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import (
@@ -130,19 +130,18 @@ STAGED_LEDGER_COLUMNS = [
 def stage_ledger(silver: DataFrame) -> DataFrame:
     """Project the sixteen staged columns: strings trimmed of spaces, money
     and rates re-fixed, ``timestamp`` renamed ``entry_timestamp``."""
-    trimmed = ("entry_id", "entity_id", "cost_center_id", "account_code",
-               "entry_type", "currency_code", "document_reference", "description")
+    def trimmed(c: str) -> Column:
+        return F.trim(c).alias(c)
+
     return silver.select(
-        *[F.trim(c).alias(c) if c in trimmed else F.col(c) for c in (
-            "entry_id", "line_number", "entry_date")],
+        trimmed("entry_id"), F.col("line_number"), F.col("entry_date"),
         F.col("timestamp").cast("timestamp_ntz").alias("entry_timestamp"),
-        *[F.trim(c).alias(c) for c in ("entity_id", "cost_center_id",
-                                       "account_code", "entry_type", "currency_code")],
+        trimmed("entity_id"), trimmed("cost_center_id"), trimmed("account_code"),
+        trimmed("entry_type"), trimmed("currency_code"),
         to_money("amount_local").alias("amount_local"),
         to_rate("exchange_rate_to_usd").alias("exchange_rate_to_usd"),
         to_money("amount_usd").alias("amount_usd"),
-        F.trim("document_reference").alias("document_reference"),
-        F.trim("description").alias("description"),
+        trimmed("document_reference"), trimmed("description"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
     )
