@@ -118,6 +118,11 @@ def convert_currency(events: DataFrame) -> DataFrame:
             .withColumn("usd_changed", F.col("booked_usd") != F.col("amount_usd")))
 
 
+# Events per range partition when numbering, so one task sorts a bounded
+# number of rows however many events there are.
+EVENTS_PER_PARTITION = 2_000_000
+
+
 def number_entries(events: DataFrame, order: tuple[str, str] = ("event_ts", "event_id"),
                    partitions: int | None = None) -> DataFrame:
     """Number events 1..n by ``order`` across the whole input (gap-free,
@@ -134,10 +139,17 @@ def number_entries(events: DataFrame, order: tuple[str, str] = ("event_ts", "eve
     sample whose result may depend on the order rows arrive in, so both uses
     must read one materialized copy. This also cuts the lineage, so a lost
     executor does not recompute positions differently.
+
+    Without ``partitions``, the events are counted first and split into at
+    least ``spark.sql.shuffle.partitions`` ranges of at most
+    ``EVENTS_PER_PARTITION`` events.
     """
     spark = events.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        needed = -(-events.count() // EVENTS_PER_PARTITION)
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed, 1)
+    n = partitions
     ranged = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos", F.monotonically_increasing_id()))
     # monotonically_increasing_id = partition index << 33 | row index in partition
@@ -151,6 +163,7 @@ def number_entries(events: DataFrame, order: tuple[str, str] = ("event_ts", "eve
         F.coalesce(F.sum("_size").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_offset"))
+    # the offsets hold one row per range partition, so their size is bounded
     numbered = tagged.join(F.broadcast(offsets), "_part")
     number = (F.col("_offset") + F.col("_row") + 1).cast("long")
     return (numbered.withColumn("entry_number", number)
