@@ -25,7 +25,8 @@ def bronze_to_silver_load(spark: SparkSession, bronze_path: str, silver_path: st
     4. Register it under ``table_name`` (idempotent) with its partitions.
     5. Write the audit extracts to ``audit_path``: the dedup report, the
        partition volume summary and the unbalanced entries. They are computed
-       from the stored table, so the rows audited are the rows written.
+       from the stored table, so the rows audited are the rows written
+       (``audit.dedup_report`` gives the same figures from the raw keys).
     """
     raw = read_bronze(spark, bronze_path)
     overwrite_table(cleanse.silver_ledger(raw), silver_path, by=("year", "month"))
@@ -33,8 +34,12 @@ def bronze_to_silver_load(spark: SparkSession, bronze_path: str, silver_path: st
         register_table(spark, table_name, silver_path)
     stored = read_silver(spark, silver_path)
     if audit_path:
-        write_parquet(audit.dedup_report(cleanse.normalize_ledger_codes(raw)),
-                      f"{audit_path}/dedup_report")
+        # Silver keeps one row per distinct key, so the rows kept are the
+        # stored rows: two counts instead of another shuffle of the keys.
+        read, kept = raw.count(), stored.count()
+        report = spark.createDataFrame([(read, kept, read - kept)],
+                                       "rows_read long, rows_kept long, duplicates_removed long")
+        write_parquet(report, f"{audit_path}/dedup_report")
         write_parquet(audit.partition_volume(stored), f"{audit_path}/partition_volume")
         write_parquet(audit.unbalanced_entries(stored), f"{audit_path}/unbalanced_entries")
     return stored.select(*SILVER_COLUMNS)

@@ -220,3 +220,13 @@ def test_csv_quotes_padded_and_empty_text(spark, scratch):
     [name] = [f for f in os.listdir(f"{scratch}/q") if f.startswith("part-")]
     text = open(f"{scratch}/q/{name}", encoding="utf-8").read()
     assert text == 'i,v\n1," a"\n2,"b\t"\n3,"c "\n4,""\n5,\n6,d\n'
+
+
+def test_load_dedup_report_equals_the_key_count(spark, scratch):
+    from tallyspark.operators import audit
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    bronze_to_silver_load(spark, f"{odd}/journal_lines.parquet", f"{scratch}/silver",
+                          audit_path=f"{scratch}/audit")
+    written = rows_of(spark.read.parquet(f"{scratch}/audit/dedup_report"))
+    raw = read_bronze(spark, f"{odd}/journal_lines.parquet")
+    assert written == rows_of(audit.dedup_report(cleanse.normalize_ledger_codes(raw)))
