@@ -175,7 +175,7 @@ def quality_gate(findings: DataFrame, max_listed: int = 50) -> DataFrame:
     """Raise :class:`QualityGateError` naming the failed checks when any
     finding has ``passed = false``; otherwise return the findings unchanged.
 
-    Only a bounded sample of the failures is brought to the driver.
+    Only a bounded sample of the failures is brought to Spark's driver.
     """
     failed = findings.where(~F.col("passed")).limit(max_listed).collect()
     if failed:
@@ -262,7 +262,7 @@ def account_attribute_drift(silver: DataFrame, accounts: DataFrame) -> DataFrame
 
 def currency_mismatch_lines(silver: DataFrame, entities: DataFrame) -> DataFrame:
     """Lines booked in a currency other than their entity's functional
-    currency (entities unknown to the master are not judged)."""
+    currency (entities unknown to the master are not checked)."""
     ents = entities.select(ustrip("entity_id").alias("entity_id"),
                            strip_upper("currency").alias("functional_currency"))
     return (silver.join(small_side(ents), "entity_id")

@@ -49,14 +49,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return path
 
 
-# Verdicts of earlier size checks, by the plan's semantic hash, so that a
+# Results of earlier size checks, by the plan's semantic hash, so that a
 # master read by several reports in one session is counted once.
 _SMALL_PLANS: dict[tuple[int, int], bool] = {}
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counted with a limit,
-    so a large side stops the count early). The verdict is remembered for
+    so a large side stops the count early). The result is remembered for
     the same plan within the session."""
     key = (df.semanticHash(), max_rows)
     if key not in _SMALL_PLANS:
