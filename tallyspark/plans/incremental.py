@@ -26,16 +26,16 @@ def _load_date() -> F.Column:
 def applied_through(spark: SparkSession, state_path: str) -> _dt.date | None:
     """The last load date whose merge completed, from the load log."""
     try:
-        row = spark.read.parquet(state_path).agg(F.max("load_date")).first()
+        row = spark.read.parquet(f"{state_path}/log").agg(F.max("load_date")).first()
     except AnalysisException:
         return None
     return row[0] if row else None
 
 
-def _record(spark: SparkSession, state_path: str, last: _dt.date, rows: int) -> None:
+def _record(spark: SparkSession, log_path: str, last: _dt.date, rows: int) -> None:
     spark.createDataFrame([(last, rows, _dt.datetime.now())],
                           "load_date date, rows long, applied_at timestamp_ntz") \
-        .coalesce(1).write.mode("append").parquet(state_path)
+        .coalesce(1).write.mode("append").parquet(log_path)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -46,8 +46,40 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+class Staging:
+    """A write-ahead area for merges: the merged months of one step are
+    written here completely, with a marker naming the step, before they
+    replace the stored months. A stop while months are being replaced is
+    repaired by applying the staged months again, which does not depend on
+    the (partly replaced) stored table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.data = f"{path}/months"
+        self.marker = f"{path}/marker"
+
+    def staged_step(self) -> str | None:
+        """The step whose merged months are fully staged, if any."""
+        try:
+            row = self.spark.read.parquet(self.marker).first()
+        except AnalysisException:
+            return None
+        return row[0] if row else None
+
+    def stage(self, merged: DataFrame, step: str) -> None:
+        merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.data)
+        self.spark.createDataFrame([(step,)], "step string").coalesce(1) \
+            .write.mode("overwrite").parquet(self.marker)
+
+    def apply(self, silver_path: str) -> list[tuple[int, int]]:
+        staged = read_silver(self.spark, self.data).select(*SILVER_COLUMNS)
+        write_partitioned(staged, silver_path, PARTITIONS)
+        return [tuple(r) for r in staged.select(*PARTITIONS).distinct().collect()]
+
+
 def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
-                      stable_months: bool = False) -> list[tuple[int, int]]:
+                      stable_months: bool = False, staging: Staging | None = None,
+                      step: str | None = None) -> list[tuple[int, int]]:
     """Upsert raw ledger rows into the stored Silver table on
     (entry_id, line_number): a stored row is replaced only by a version with
     a greater ``ingest_seq``.
@@ -55,9 +87,11 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
     Only the months touched are rewritten: the months of the new rows and
     the months where an older version of one of their keys is stored (a
     line may move to another month). Those months are re-deduplicated with
-    the new rows, checkpointed (the write replaces files it reads), and
+    the new rows, materialized (the write replaces files it reads) and
     written back with dynamic partition overwrite; every other month keeps
-    its files. Returns the (year, month) partitions rewritten.
+    its files. With ``staging``, the merged months are first written to the
+    staging area under ``step`` (see :class:`Staging`); otherwise they are
+    checkpointed. Returns the (year, month) partitions rewritten.
 
     Finding the month of an older version scans the key columns of the whole
     stored table. When the producer guarantees that a line's later versions
@@ -67,6 +101,8 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
     checkpoint_dir(spark)
     incoming = cleanse.silver_ledger(lines)
     if not _table_exists(spark, silver_path):
+        # nothing stored yet: a stop part-way leaves only rows of this step,
+        # which merging the step again completes
         incoming = incoming.checkpoint(eager=True)
         write_partitioned(incoming, silver_path, PARTITIONS)
         return [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
@@ -79,9 +115,15 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
         months = months.union(stored.join(keys, same_key, "left_semi").select(*PARTITIONS))
     # the touched months: one row per (year, month), a few hundred at most
     touched = [tuple(r) for r in months.distinct().collect()]
+    if not touched:
+        return []
     kept = stored.where(_in_months(touched))
     merged = cleanse.dedup_keep_last(kept.unionByName(incoming)).select(*SILVER_COLUMNS)
-    write_partitioned(merged.checkpoint(eager=True), silver_path, PARTITIONS)
+    if staging is None:
+        write_partitioned(merged.checkpoint(eager=True), silver_path, PARTITIONS)
+        return touched
+    staging.stage(merged, step or "")
+    staging.apply(silver_path)
     return touched
 
 
@@ -103,15 +145,25 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
     """Apply the Bronze ledger to Silver load by load, in increasing load
     date, and return the stored table.
 
-    The load log at ``state_path`` records the last load date merged; a
+    The load log under ``state_path`` records the last load date merged; a
     restarted run resumes after it, and re-merging an applied load changes
-    nothing (the merge keeps the greatest ``ingest_seq`` per line).
+    nothing (the merge keeps the greatest ``ingest_seq`` per line). Each
+    merge is staged under ``state_path`` before it replaces stored months,
+    so a run stopped in the middle of replacing months is completed from the
+    staged copy on restart and no month is left half-written.
     ``loads_per_batch`` consecutive loads are merged together, which gives
     the same table as merging them one by one. ``max_batches`` stops early
     (as a scheduler stopping the run would). ``stable_months`` is passed to
     :func:`merge_into_silver`.
     """
     done = applied_through(spark, state_path)
+    staging = Staging(spark, f"{state_path}/_staging")
+    staged = staging.staged_step()
+    if staged is not None and (done is None or _dt.date.fromisoformat(staged) > done):
+        # the previous run stopped while replacing months: finish that step
+        staging.apply(silver_path)
+        done = _dt.date.fromisoformat(staged)
+        _record(spark, f"{state_path}/log", done, 0)
     pending = bronze.select(_load_date().alias("load_date")).distinct()
     if done is not None:
         pending = pending.where(F.col("load_date") > F.lit(done))
@@ -121,6 +173,6 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
     for batch in batches[:max_batches] if max_batches is not None else batches:
         lo, hi = batch[0], batch[-1]
         rows = bronze.where((_load_date() >= F.lit(lo)) & (_load_date() <= F.lit(hi)))
-        merge_into_silver(spark, rows, silver_path, stable_months)
-        _record(spark, state_path, hi, len(batch))
+        merge_into_silver(spark, rows, silver_path, stable_months, staging, hi.isoformat())
+        _record(spark, f"{state_path}/log", hi, len(batch))
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)

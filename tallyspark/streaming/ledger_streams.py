@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions import credit_amount, debit_amount, strip_upper, to_total, ustrip
 from tallyspark.operators import _duck, reports
-from tallyspark.plans.incremental import in_months, merge_into_silver
+from tallyspark.plans.incremental import Staging, in_months, merge_into_silver
 from tallyspark.schemas import BRONZE_LEDGER, INCOME_STATEMENT
 from tallyspark.session import small_side
 from tallyspark.sources.silver import read_silver
@@ -52,16 +52,28 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 def start_silver_ingest(spark: SparkSession, stream: DataFrame, silver_path: str,
                         checkpoint: str, monitors: dict[str, Monitor] | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        staging_path: str | None = None) -> StreamingQuery:
     """Upsert the streamed Bronze ledger into Silver (partitioned by year and
     month) and keep each monitor table under ``monitors`` up to date.
 
     ``monitors`` maps an output path to a function of (session, Silver lines
     of the touched months) returning rows with ``year`` and ``month``
     columns; those months are replaced in the monitor's table.
+
+    Each micro-batch's merged months are staged (``staging_path``, by
+    default inside the checkpoint folder) before they replace the stored
+    months; a micro-batch replayed after a stop in the middle of that
+    replacement applies its staged months instead of merging again.
     """
+    staging = Staging(spark, staging_path or f"{checkpoint}/_merge_staging")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_into_silver(spark, batch, silver_path)
+        step = str(batch_id)
+        if staging.staged_step() == step:
+            touched = staging.apply(silver_path)
+        else:
+            touched = merge_into_silver(spark, batch, silver_path, staging=staging, step=step)
         if not touched or not monitors:
             return
         lines = read_silver(spark, silver_path).where(in_months(touched))

@@ -230,3 +230,27 @@ def test_load_dedup_report_equals_the_key_count(spark, scratch):
     written = rows_of(spark.read.parquet(f"{scratch}/audit/dedup_report"))
     raw = read_bronze(spark, f"{odd}/journal_lines.parquet")
     assert written == rows_of(audit.dedup_report(cleanse.normalize_ledger_codes(raw)))
+
+
+def test_upsert_recovers_from_a_stop_while_replacing_months(
+        spark, scratch, odd_bronze, full_silver, monkeypatch):
+    from tallyspark.plans import incremental
+    silver_path, state = f"{scratch}/silver", f"{scratch}/loads"
+    incremental.silver_upsert_by_load(spark, odd_bronze, silver_path, state,
+                                      loads_per_batch=400, max_batches=2)
+    real_apply = incremental.Staging.apply
+
+    def stop_after_one_month(self, target):
+        staged = read_silver(spark, self.data)
+        months = sorted(tuple(r) for r in staged.select("year", "month").distinct().collect())
+        write_partitioned(staged.where(incremental.in_months(months[:1])), target)
+        raise RuntimeError("stopped while replacing months")
+
+    monkeypatch.setattr(incremental.Staging, "apply", stop_after_one_month)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.silver_upsert_by_load(spark, odd_bronze, silver_path, state,
+                                          loads_per_batch=400)
+    monkeypatch.setattr(incremental.Staging, "apply", real_apply)
+    resumed = incremental.silver_upsert_by_load(spark, odd_bronze, silver_path, state,
+                                                loads_per_batch=400)
+    assert rows_of(resumed) == full_silver
