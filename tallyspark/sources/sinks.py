@@ -84,21 +84,33 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def _balanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    # REBALANCE lets adaptive execution split a skewed month over several
-    # tasks and merge small months, instead of one task (and one huge file)
-    # per month as repartition(year, month) would give.
+def _balanced(df: DataFrame, by: Sequence[str], files_per_partition: int | None = None
+              ) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    By default a REBALANCE hint lets adaptive execution split a large month
+    over several tasks and merge small months, instead of one task (and one
+    huge file) per month as ``repartition(year, month)`` would give. With
+    ``files_per_partition`` each partition value is spread over up to that
+    many tasks (and files) by a hash of the whole row; adaptive execution may
+    still merge small ones.
+    """
+    if files_per_partition:
+        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]),
+                        F.lit(files_per_partition))
+        return df.repartition(*[F.col(c) for c in by], spread)
     return df.hint("rebalance", *by)
 
 
-def write_partitioned(df: DataFrame, path: str,
-                      by: Sequence[str] = ("year", "month")) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year", "month"),
+                      files_per_partition: int | None = None) -> None:
     """Write ``df`` into a Hive-partitioned Parquet table, replacing only the
     partitions present in ``df`` (dynamic partition overwrite); partitions
     absent from the batch keep their files. A batch must therefore hold whole
-    partitions.
+    partitions. ``files_per_partition`` fixes the number of files per
+    partition (see ``_balanced``).
     """
-    (_balanced(df, by).write.mode("overwrite")
+    (_balanced(df, by, files_per_partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .option("compression", "snappy")
@@ -106,14 +118,14 @@ def write_partitioned(df: DataFrame, path: str,
 
 
 def overwrite_table(df: DataFrame, path: str, by: Sequence[str] = ("year", "month"),
-                    fmt: str = "parquet") -> None:
+                    fmt: str = "parquet", files_per_partition: int | None = None) -> None:
     """Replace a whole partitioned table, data and schema, with ``df``.
 
     With Parquet the replacement is not transactional: readers running during
     the write may see a partial table. ``fmt="delta"`` uses Delta Lake's
     atomic overwrite when its package is on the classpath.
     """
-    writer = (_balanced(df, by).write.mode("overwrite")
+    writer = (_balanced(df, by, files_per_partition).write.mode("overwrite")
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
               .partitionBy(*by))
     if fmt == "delta":

@@ -254,3 +254,17 @@ def test_upsert_recovers_from_a_stop_while_replacing_months(
     resumed = incremental.silver_upsert_by_load(spark, odd_bronze, silver_path, state,
                                                 loads_per_batch=400)
     assert rows_of(resumed) == full_silver
+
+
+def test_files_per_partition_spreads_each_month(spark, scratch):
+    df = spark.range(400).select((F.col("id") % 2 + 1).cast("int").alias("month"),
+                                 F.lit(2024).alias("year"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned(df, f"{scratch}/spread", files_per_partition=3)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for month in (1, 2):
+        folder = f"{scratch}/spread/year=2024/month={month}"
+        assert 1 < len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 3
+    assert read_silver(spark, f"{scratch}/spread").count() == 400
