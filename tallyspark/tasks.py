@@ -268,9 +268,13 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The guarded write (the findings saved beside the Gold tables) happens
     only after every test passed; a failure raises before it."""
-    findings = audit.quality_gate(quality_suite(spark, source_dir).cache())
-    path = work_path(spark, "gated-findings")
-    sinks.write_parquet(findings.coalesce(1), path)
+    findings = quality_suite(spark, source_dir).cache()
+    try:
+        audit.quality_gate(findings)
+        path = work_path(spark, "gated-findings")
+        sinks.write_parquet(findings.coalesce(1), path)
+    finally:
+        findings.unpersist()
     return spark.read.parquet(path)
 
 
