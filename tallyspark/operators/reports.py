@@ -16,6 +16,8 @@ exact decimals, reported as ``decimal(38,2)``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from tallyspark.schemas import (
     INCOME_STATEMENT,
     REVENUE_CLASS,
 )
-from tallyspark.session import small_side
+from tallyspark.session import checkpoint_dir, small_side
 
 _CLASS = "chart_class"
 _STATEMENT = "chart_statement"
@@ -73,7 +75,7 @@ def summarize_fact(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(*keys, month)
             .agg(F.sum("debit_amount_usd").alias("debit_amount_usd"),
                  F.sum("credit_amount_usd").alias("credit_amount_usd"),
-                 F.count(F.lit(1)).alias("line_count")))
+                 _line_count(fact).alias("line_count")))
 
 
 def _line_count(lines: DataFrame) -> Column:
@@ -293,32 +295,30 @@ def balance_sheet_by_fiscal_year(star: Star) -> DataFrame:
 
 
 def report_reconciliation(star: Star) -> DataFrame:
-    """Per fiscal year, the P&L's revenue and expenses against the sums of the
-    monthly trend and of cost-centre expenses by month, with the gaps.
+    """Per fiscal year of the P&L, its revenue and expenses against the sums
+    of the monthly trend and of the cost-centre expenses by month, with the
+    gaps (zero unless an expense account sits outside the income statement).
 
-    All three views come from one aggregate at (year, month, statement)
-    grain, so the ledger is read and shuffled once.
+    The three reports are the real report functions, run on one monthly
+    summary of the fact; the summary is small (bounded by the masters and the
+    months covered) and is checkpointed, so the fact is read once.
     """
-    lines = classified_lines(star)
-    is_income = F.col(_STATEMENT) == INCOME_STATEMENT
-    monthly = (lines.groupBy(F.year("entry_date").alias("year"),
-                             F.month("entry_date").alias("month"), is_income.alias("is_income"))
-               .agg(revenue().alias("revenue"), expenses().alias("expenses")))
-    per_year = monthly.groupBy("year").agg(
-        to_total(F.sum(F.when(F.col("is_income"), F.col("revenue")))).alias("pnl_revenue"),
-        to_total(F.sum(F.when(F.col("is_income"), F.col("expenses")))).alias("pnl_expenses"),
-        F.max(F.col("is_income").cast("int")).alias("has_income"),
-        to_total(F.sum("expenses")).alias("cc_expenses"),
-    ).where(F.col("has_income") == 1)
-    # The monthly trend regroups the same income-statement rows by month, so
-    # its yearly sums are those months' sums.
-    monthly_sums = (monthly.where("is_income").groupBy("year")
-                    .agg(to_total(F.sum("revenue")).alias("monthly_revenue"),
-                         to_total(F.sum("expenses")).alias("monthly_expenses")))
-    joined = per_year.join(monthly_sums, "year", "left")
+    checkpoint_dir(star.fact.sparkSession)
+    summary = replace(star, fact=summarize_fact(star.fact).checkpoint(eager=True))
+    pnl = pnl_by_fiscal_year(summary).select(
+        "fiscal_year", F.col("revenue").alias("pnl_revenue"),
+        F.col("expenses").alias("pnl_expenses"))
+    fiscal = F.concat(F.lit("FY"), F.col("year").cast("string")).alias("fiscal_year")
+    monthly = (monthly_trend(summary).groupBy(fiscal)
+               .agg(to_total(F.sum("revenue")).alias("monthly_revenue"),
+                    to_total(F.sum("expenses")).alias("monthly_expenses")))
+    by_center = (cost_center_expenses_by_month(summary).groupBy(fiscal)
+                 .agg(to_total(F.sum("expenses")).alias("cc_expenses")))
+    joined = (pnl.join(monthly, "fiscal_year", "left").join(by_center, "fiscal_year", "left")
+              .withColumn("cc_expenses", to_total(F.coalesce("cc_expenses", F.lit(0)))))
     return joined.select(
-        F.concat(F.lit("FY"), F.col("year").cast("string")).alias("fiscal_year"),
-        "pnl_revenue", "monthly_revenue", "pnl_expenses", "monthly_expenses", "cc_expenses",
+        "fiscal_year", "pnl_revenue", "monthly_revenue", "pnl_expenses", "monthly_expenses",
+        "cc_expenses",
         to_total(F.col("pnl_revenue") - F.col("monthly_revenue")).alias("revenue_gap"),
         to_total(F.col("pnl_expenses") - F.col("monthly_expenses")).alias("expense_gap"),
         to_total(F.col("pnl_expenses") - F.col("cc_expenses")).alias("cc_gap"),
