@@ -14,6 +14,15 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_dir(name: str) -> str:
+    """One table folder under the test-data root (``sf0.01``, ``odd``, ...);
+    tests needing a folder the environment lacks are skipped, not failed."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root()}")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]")

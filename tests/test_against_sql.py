@@ -3,12 +3,10 @@ the small table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from compare import assert_same, duck_over
-from conftest import data_root
+from conftest import table_dir
 from tallyspark import tasks
 from tallyspark.operators import audit, cleanse, posting, reports, star
 from tallyspark.plans import gold_build, silver_load
@@ -91,13 +89,13 @@ EXPECTED = {
 SCALES = ["sf0.01", "odd"]
 
 
-@pytest.fixture(scope="module")
-def connections():
-    return {s: duck_over(os.path.join(data_root(), s)) for s in SCALES}
+_CONNECTIONS: dict[str, object] = {}
 
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_matches_sql(spark, connections, scale, name):
-    source = os.path.join(data_root(), scale)
-    assert_same(getattr(tasks, name)(spark, source), connections[scale], EXPECTED[name])
+def test_matches_sql(spark, scale, name):
+    source = table_dir(scale)
+    if scale not in _CONNECTIONS:
+        _CONNECTIONS[scale] = duck_over(source)
+    assert_same(getattr(tasks, name)(spark, source), _CONNECTIONS[scale], EXPECTED[name])

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from conftest import table_dir
 from tallyspark.operators import cleanse
 from tallyspark.plans.incremental import silver_upsert_by_load
 from tallyspark.plans.silver_load import bronze_to_silver_load
@@ -36,7 +37,7 @@ from tallyspark.streaming.ledger_streams import (
 
 @pytest.fixture(scope="module")
 def odd_bronze(spark):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = table_dir("odd")
     return read_bronze(spark, f"{odd}/journal_lines.parquet")
 
 
@@ -97,7 +98,7 @@ def test_register_table_is_idempotent(spark, scratch):
 
 
 def test_silver_load_round_trip(spark, scratch, full_silver):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = table_dir("odd")
     stored = bronze_to_silver_load(spark, f"{odd}/journal_lines.parquet", f"{scratch}/silver",
                                    audit_path=f"{scratch}/audit")
     assert rows_of(stored) == full_silver
@@ -180,7 +181,7 @@ def test_stale_version_arriving_late_does_not_win(spark, scratch):
 def test_event_stream_posts_each_event_once_across_restarts(spark, scratch):
     from tallyspark.plans.posting_run import post_events
     from tallyspark.streaming.event_posting import event_stream, start_event_posting
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = table_dir("odd")
     t = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in (
         "business_events", "legal_entities", "posting_templates", "fx_quotes", "fx_bounds",
         "gl_accounts")}
@@ -224,7 +225,7 @@ def test_csv_quotes_padded_and_empty_text(spark, scratch):
 
 def test_load_dedup_report_equals_the_key_count(spark, scratch):
     from tallyspark.operators import audit
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = table_dir("odd")
     bronze_to_silver_load(spark, f"{odd}/journal_lines.parquet", f"{scratch}/silver",
                           audit_path=f"{scratch}/audit")
     written = rows_of(spark.read.parquet(f"{scratch}/audit/dedup_report"))

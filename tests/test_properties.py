@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import data_root
+from conftest import table_dir
 from tallyspark import tasks
 
 SCALES = ["sf0.01", "odd"]
@@ -18,7 +18,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_entry_estimates_within_five_percent(spark, scale):
-    source = os.path.join(data_root(), scale)
+    source = table_dir(scale)
     approx = {(r.year, r.quarter): r for r in tasks.approx_partition_volume(spark, source).collect()}
     exact = (tasks.silver(spark, source).groupBy("year", "quarter")
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("entry_id").alias("e")).collect())
@@ -31,7 +31,7 @@ def test_entry_estimates_within_five_percent(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_dedup_any_keeps_one_whole_input_row_per_key(spark, scale):
-    source = os.path.join(data_root(), scale)
+    source = table_dir(scale)
     kept = tasks.dedup_any(spark, source)
     raw = tasks.bronze(spark, source).select("entry_id", "line_number", "amount_usd",
                                              "ingest_seq")
@@ -44,7 +44,7 @@ def test_dedup_any_keeps_one_whole_input_row_per_key(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_reports_reconcile(spark, scale):
-    source = os.path.join(data_root(), scale)
+    source = table_dir(scale)
     for r in tasks.report_reconciliation(spark, source).collect():
         assert r.revenue_gap == 0 and r.expense_gap == 0
 
@@ -94,7 +94,7 @@ def test_reports_from_monthly_summary_equal_reports_from_lines(spark, report):
     from dataclasses import replace
 
     from tallyspark.operators import reports
-    source = os.path.join(data_root(), "odd")
+    source = table_dir("odd")
     gold = tasks.gold_star(spark, source)
     summary = replace(gold, fact=reports.summarize_fact(gold.fact))
     fn = getattr(reports, report)
@@ -107,12 +107,12 @@ def test_reports_from_monthly_summary_equal_reports_from_lines(spark, report):
                                         ("normalize_ledger_codes", "journal_lines")])
 def test_cleansing_twice_changes_nothing(spark, name, table):
     from tallyspark.operators import cleanse
-    raw = spark.read.parquet(os.path.join(data_root(), "odd", f"{table}.parquet"))
+    raw = spark.read.parquet(os.path.join(table_dir("odd"), f"{table}.parquet"))
     once = getattr(cleanse, name)(raw)
     assert rows_of(getattr(cleanse, name)(once)) == rows_of(once)
 
 
 def test_written_json_feed_equals_the_report(spark):
-    source = os.path.join(data_root(), "odd")
+    source = table_dir("odd")
     assert rows_of(tasks.export_json_records(spark, source)) == \
         rows_of(tasks.pnl_by_fiscal_year(spark, source))
