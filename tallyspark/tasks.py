@@ -371,8 +371,11 @@ def convert_currency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def number_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-free chronological entry numbers of the distinct business events."""
-    events = posting.first_delivery(_events(spark, source_dir))
-    return posting.number_entries(events.select("event_id", "event_ts")).select(
+    raw = _events(spark, source_dir)
+    ranges = -(-raw.count() // posting.EVENTS_PER_PARTITION)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ranges, 1)
+    events = posting.first_delivery(raw).select("event_id", "event_ts")
+    return posting.number_entries(events, partitions=partitions).select(
         "event_id", "entry_number", "entry_id")
 
 
