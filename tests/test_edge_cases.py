@@ -308,3 +308,11 @@ def test_command_line_lists_and_runs_jobs(sf0001, capsys):
     assert "pnl_by_fiscal_year" in job_names() and "gold_star" not in job_names()
     assert main(["gross_margin_by_year", sf0001, "--rows", "3"]) == 0
     assert "gross_margin_pct" in capsys.readouterr().out
+
+
+def test_bronze_with_renamed_column_is_refused(spark, scratch):
+    df = (spark.createDataFrame([_bronze_row()], BRONZE_LEDGER)
+          .withColumnRenamed("entry_type", "side"))
+    df.write.parquet(f"{scratch}/bronze")
+    with pytest.raises(SchemaDriftError, match="entry_type"):
+        read_bronze(spark, f"{scratch}/bronze")
