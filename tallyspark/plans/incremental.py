@@ -64,17 +64,31 @@ class Staging:
             row = self.spark.read.parquet(self.marker).first()
         except AnalysisException:
             return None
-        return row[0] if row else None
+        return row["step"] if row else None
 
-    def stage(self, merged: DataFrame, step: str) -> None:
+    def stage(self, merged: DataFrame, step: str, touched: list[tuple[int, int]]) -> None:
+        """Stage the merged rows of ``touched`` months; a touched month
+        without merged rows (its lines all moved away) is emptied on apply."""
         merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.data)
-        self.spark.createDataFrame([(step,)], "step string").coalesce(1) \
-            .write.mode("overwrite").parquet(self.marker)
+        self.spark.createDataFrame(
+            [(step, [{"year": y, "month": m} for y, m in touched])],
+            "step string, touched array<struct<year: int, month: int>>") \
+            .coalesce(1).write.mode("overwrite").parquet(self.marker)
 
     def apply(self, silver_path: str) -> list[tuple[int, int]]:
         staged = read_silver(self.spark, self.data).select(*SILVER_COLUMNS)
         write_partitioned(staged, silver_path, PARTITIONS)
-        return [tuple(r) for r in staged.select(*PARTITIONS).distinct().collect()]
+        written = {tuple(r) for r in staged.select(*PARTITIONS).distinct().collect()}
+        touched = {(t["year"], t["month"]) for t in self.spark.read.parquet(self.marker)
+                   .first()["touched"]}
+        empty = self.spark.createDataFrame(
+            [], staged.select(*[c for c in SILVER_COLUMNS if c not in PARTITIONS]).schema)
+        for year, month in sorted(touched - written):
+            # every line of this month moved to another month: replace the
+            # month's files by an empty file with the table's columns
+            empty.coalesce(1).write.mode("overwrite").parquet(
+                f"{silver_path}/year={year}/month={month}")
+        return sorted(touched | written)
 
 
 def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
@@ -122,7 +136,7 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
     if staging is None:
         write_partitioned(merged.checkpoint(eager=True), silver_path, PARTITIONS)
         return touched
-    staging.stage(merged, step or "")
+    staging.stage(merged, step or "", touched)
     staging.apply(silver_path)
     return touched
 

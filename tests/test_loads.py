@@ -269,3 +269,26 @@ def test_files_per_partition_spreads_each_month(spark, scratch):
         folder = f"{scratch}/spread/year=2024/month={month}"
         assert 1 < len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 3
     assert read_silver(spark, f"{scratch}/spread").count() == 400
+
+
+def test_line_moving_to_another_month_leaves_its_old_month(spark, scratch):
+    from tallyspark.plans.incremental import Staging, merge_into_silver
+
+    def row(seq, date):
+        # a made-up ledger line whose later version is re-dated a month later
+        return ("GL-9", 1, date, f"{date} 10:00:00", "LE-1", "CC-1", "1.1", "n",
+                "BALANCE_SHEET", "ACTIVO", "DEBIT", "USD", 5.0, 1.0, 5.0, "DOC", "d", seq,
+                dt.datetime(2024, 3, 1))
+    other = ("GL-8", 1, "2024-02-03", "2024-02-03 09:00:00", "LE-1", "CC-1", "1.1", "n",
+             "BALANCE_SHEET", "ACTIVO", "CREDIT", "USD", 5.0, 1.0, 5.0, "DOC", "d", 1,
+             dt.datetime(2024, 3, 1))
+    staging = Staging(spark, f"{scratch}/staging")
+    merge_into_silver(spark, spark.createDataFrame([row(1, "2024-01-15"), other], BRONZE_LEDGER),
+                      f"{scratch}/silver", staging=staging, step="1")
+    touched = merge_into_silver(spark, spark.createDataFrame([row(2, "2024-02-10")],
+                                                             BRONZE_LEDGER),
+                                f"{scratch}/silver", staging=staging, step="2")
+    assert sorted(touched) == [(2024, 1), (2024, 2)]
+    got = sorted((r.entry_id, r.month, r.ingest_seq)
+                 for r in read_silver(spark, f"{scratch}/silver").collect())
+    assert got == [("GL-8", 2, 1), ("GL-9", 2, 2)]
