@@ -47,3 +47,21 @@ def test_silver_month_filter_prunes_partitions(spark, scratch):
     write_partitioned(df, f"{scratch}/silver")
     plan = plan_of(read_silver(spark, f"{scratch}/silver").where(F.col("month") == 3))
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_refresh_summary_is_bounded_by_masters_and_months(spark, sf001):
+    from tallyspark.operators import reports
+    gold = tasks.gold_star(spark, sf001)
+    lines = gold.fact.count()
+    summary = reports.summarize_fact(gold.fact)
+    months = gold.fact.select(F.trunc("entry_date", "month")).distinct().count()
+    groups = summary.count()
+    assert groups < lines
+    assert groups <= months * gold.accounts.count() * gold.entities.count() \
+        * (gold.cost_centers.count() + 1)
+    assert summary.agg(F.sum("line_count")).first()[0] == lines
+
+
+def test_reconciliation_reads_the_ledger_once(spark, sf001):
+    plan = plan_of(tasks.report_reconciliation(spark, sf001))
+    assert "journal_lines" not in plan
