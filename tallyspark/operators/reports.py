@@ -50,10 +50,18 @@ def classified_lines(star: Star, with_entities: bool = False,
         F.col("account_name").alias("chart_account_name"),
         "normal_balance_multiplier")
     lines = star.fact.join(small_side(accounts), "account_key")
+    # a working fact carries the natural codes; a published one only the
+    # keys, and then the codes come from the dimensions (equal on a match)
     if with_entities:
-        lines = lines.join(small_side(star.entities.drop("entity_id")), "entity_key")
+        entities = star.entities
+        if "entity_id" in star.fact.columns:
+            entities = entities.drop("entity_id")
+        lines = lines.join(small_side(entities), "entity_key")
     if with_cost_centers:
-        lines = lines.join(small_side(star.cost_centers), "cost_center_key")
+        centers = star.cost_centers
+        if "cost_center_id" in star.fact.columns:
+            centers = centers.drop("cost_center_id")
+        lines = lines.join(small_side(centers), "cost_center_key")
     if calendar is not None:
         lines = lines.join(small_side(calendar.select("date_key")), "date_key")
     return lines

@@ -292,3 +292,23 @@ def test_line_moving_to_another_month_leaves_its_old_month(spark, scratch):
     got = sorted((r.entry_id, r.month, r.ingest_seq)
                  for r in read_silver(spark, f"{scratch}/silver").collect())
     assert got == [("GL-8", 2, 1), ("GL-9", 2, 2)]
+
+
+def test_refresh_over_published_gold_equals_refresh_over_working_star(spark, scratch):
+    from tallyspark import tasks
+    from tallyspark.plans.gold_build import gold_star_build, published_star
+    from tallyspark.plans.reports_refresh import financial_reports_refresh
+    odd = table_dir("odd")
+    masters = [spark.read.parquet(f"{odd}/{n}.parquet")
+               for n in ("gl_accounts", "legal_entities", "cost_centers")]
+    gold_star_build(spark, tasks.silver(spark, odd), *masters, "gold_refresh_test",
+                    location=f"{scratch}/gold")
+    published = financial_reports_refresh(spark, published_star(spark, "gold_refresh_test"),
+                                          f"{scratch}/a")
+    working = financial_reports_refresh(spark, tasks.gold_star(spark, odd), f"{scratch}/b")
+    assert rows_of(published) == rows_of(working)
+    for feed in ("entity_performance", "cost_center_expenses", "entity_summary"):
+        assert sorted(os.listdir(f"{scratch}/a/feeds/{feed}")) != []
+        a = spark.read.json(f"{scratch}/a/feeds/{feed}")
+        b = spark.read.json(f"{scratch}/b/feeds/{feed}")
+        assert rows_of(a.select(*sorted(a.columns))) == rows_of(b.select(*sorted(b.columns)))
