@@ -66,10 +66,11 @@ def _blocks(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
 def word_hashes(data: bytes | memoryview, lane: int = 0) -> np.ndarray:
     """A 64-bit hash of every word between white space; ``lane`` 0 and 1 are
     independent hashes."""
-    return _hashes(data, *word_bounds(data), lane)
+    return hashes(data, *word_bounds(data), lane)
 
 
-def _hashes(data: bytes | memoryview, starts: np.ndarray, ends: np.ndarray, lane: int) -> np.ndarray:
+def hashes(data: bytes | memoryview, starts: np.ndarray, ends: np.ndarray, lane: int = 0) -> np.ndarray:
+    """Of the given stretches of bytes, which follow one another."""
     out = np.empty(len(starts), np.uint64)
     for a, b in _blocks(starts, ends):
         first, last = int(starts[a]), int(ends[b - 1])
@@ -131,7 +132,7 @@ def _hashed(held: list[memoryview], lanes: int) -> tuple[np.ndarray, list[np.nda
     data = held[0] if len(held) == 1 else b"\n".join(held)
     starts, ends = word_bounds(data)
     begins = np.cumsum([0, *(len(x) + 1 for x in held)])
-    return np.searchsorted(starts, begins), [_hashes(data, starts, ends, k) for k in range(lanes)]
+    return np.searchsorted(starts, begins), [hashes(data, starts, ends, k) for k in range(lanes)]
 
 
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:

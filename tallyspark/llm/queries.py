@@ -6,16 +6,62 @@ or ``embeddings`` there and returns a table of ids and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact_duplicates, mixing, near_duplicates, packing, repeated_passages
+from tallyspark.llm import (exact_duplicates, language, licenses, main_text, mixing, near_duplicates, packing,
+                            repeated_passages, top_k, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document: places of the basic phrases, and
+    labels with and without edited notices."""
+    basic, every = F.filter("notices", lambda n: n.basic), F.col("notices")
+    labels = [F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda n: n.label))), ",")
+              for found in (basic, every)]
+    starts = F.transform(basic, lambda n: n.word)
+    return licenses.find_notices(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(basic).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels[0].alias("base_labels"), labels[1].alias("labels"),
+        F.coalesce(F.array_max(F.transform(every, lambda n: n.score)), F.lit(0.0)).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_k.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def _fold(folds: int) -> Column:
+    """One of ``folds`` parts of the documents, by their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of a third are held out."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
+    return toxicity.toxicity(docs, toxicity.train(docs, labels)).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    return language.identify(docs, language.learn(docs.where(_fold(5) != 0))).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its class of near-duplicates and its number of links."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents")).select(

@@ -149,6 +149,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     first = _unique(owned.select("owner", "text").mapInArrow(_places(halves), form), "unique")
     # Both joins read one exchange of the texts.
     near = owned.join(first, "owner", "left")
-    second = _unique(near.select("owner", "text", "unique").mapInArrow(_places(whole), form), "single")
+    second = _unique(near.select("doc_id", "owner", "text", "unique").mapInArrow(_places(whole), form), "single")
     return near.join(second, "owner", "left").select("doc_id", "text", "unique", "single").mapInArrow(
         _kept(window), "doc_id long, n_words long, n_removed long, text string")
