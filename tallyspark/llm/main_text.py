@@ -1,9 +1,9 @@
 """Main text of web pages, by a graphical model over the tree of their blocks.
 
-Every block is content or not. Its tag, names, length and share of links speak
-for one or the other, and a child is likely to be what its parent is. Messages
-passed from the leaves up and from the root down give each block's exact chance
-of being content. Rates are counted on labelled pages.
+Every block is content, a frame around content, or neither. Its tag, names,
+length and share of links speak for one of these, and its parent's kind makes
+some likelier. Messages passed from the leaves up and from the root down give
+each block's exact chance of being content. Rates are counted on labelled pages.
 """
 
 from __future__ import annotations
@@ -113,43 +113,59 @@ def evidence(block: Block) -> list[str]:
             f"links {min(round(3 * block.links / block.size), 3)}"]
 
 
+OTHER, CONTENT, FRAME = range(3)
+
+
+def kinds(blocks: list[Block]) -> list[int]:
+    """What each block of a labelled page is: content, a frame around content, or other."""
+    out = [CONTENT if block.labelled else OTHER for block in blocks]
+    for k in range(len(blocks) - 1, 0, -1):
+        if out[k] and not out[blocks[k].parent]:
+            out[blocks[k].parent] = FRAME
+    return out
+
+
 class Model:
-    """Chances counted on labelled pages: of a root and of a child of either kind
-    of parent to be content, and how much each feature speaks for it."""
+    """Chances counted on labelled pages: of each kind for a page's root and for
+    a child of each kind of parent, and of each feature in each kind."""
 
     def __init__(self, pages: Iterable[str]) -> None:
-        totals, pairs = [1, 1], [[1, 1], [1, 1]]
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
+        totals, first, pairs = [1.0] * 3, [1.0] * 3, [[0.2] * 3 for _ in range(3)]
+        seen = [Counter(), Counter(), Counter()]
         for page in pages:
             blocks, _ = parse(page)
-            for block in blocks:
-                kind = int(block.labelled)
+            found = kinds(blocks)
+            first[found[0]] += 1
+            for block, kind in zip(blocks, found, strict=True):
                 totals[kind] += 1
                 seen[kind].update(evidence(block))
                 if block.parent >= 0:
-                    pairs[int(blocks[block.parent].labelled)][kind] += 1
+                    pairs[found[block.parent]][kind] += 1
+        self.first = [n / sum(first) for n in first]
         self.step = [[n / sum(row) for n in row] for row in pairs]
-        self.ratio = {name: ((seen[1][name] + 0.5) / totals[1]) / ((seen[0][name] + 0.5) / totals[0])
-                      for name in {*seen[0], *seen[1]}}
+        self.chance = {name: [(seen[k][name] + 0.3) / totals[k] for k in range(3)] for name in set().union(*seen)}
 
     def marginals(self, blocks: list[Block]) -> list[float]:
         """Each block's chance of being content, given the whole tree."""
-        (stay, enter), (leave, keep) = self.step
-        up = [1.0] * len(blocks)  # odds of the evidence at and below a block
-        sent = [1.0] * len(blocks)  # what a block tells its parent
-        for k in range(len(blocks) - 1, -1, -1):
-            for name in evidence(blocks[k]):
-                up[k] *= self.ratio.get(name, 1.0)
-            up[k] = min(max(up[k], 1e-100), 1e100)
-            sent[k] = (leave + keep * up[k]) / (stay + enter * up[k])
-            if k:
-                up[blocks[k].parent] = min(max(up[blocks[k].parent] * sent[k], 1e-100), 1e100)
-        odds = [up[0] * enter / stay] * len(blocks)
+        up = []  # of the evidence at and below a block, by its kind
+        for block in blocks:
+            a = b = c = 1.0
+            for name in evidence(block):
+                if name in self.chance:
+                    x, y, z = self.chance[name]
+                    a, b, c = a * x, b * y, c * z
+            up.append(_scaled(a, b, c))
+        sent = [(1.0, 1.0, 1.0)] * len(blocks)  # what a block tells its parent
+        for k in range(len(blocks) - 1, 0, -1):
+            a, b, c = up[k]
+            sent[k] = x, y, z = _scaled(*(row[0] * a + row[1] * b + row[2] * c for row in self.step))
+            a, b, c = up[blocks[k].parent]
+            up[blocks[k].parent] = _scaled(a * x, b * y, c * z)
+        all_ = [_scaled(*(p * q for p, q in zip(self.first, up[0], strict=True)))] * len(blocks)
         for k in range(1, len(blocks)):
-            above = odds[blocks[k].parent] / sent[k]
-            odds[k] = up[k] * (enter + keep * above) / (stay + leave * above)
-            odds[k] = min(max(odds[k], 1e-100), 1e100)
-        return [x / (1 + x) for x in odds]
+            above = [p / q for p, q in zip(all_[blocks[k].parent], sent[k], strict=True)]
+            all_[k] = _scaled(*(up[k][j] * sum(above[i] * self.step[i][j] for i in range(3)) for j in range(3)))
+        return [chances[CONTENT] for chances in all_]
 
     def text(self, page: str) -> str:
         blocks, runs = parse(page)
@@ -157,7 +173,13 @@ class Model:
         return " ".join(text for block, text in runs if chances[block] > 0.5)
 
 
-def labelled_pages(n: int = 600, seed: int = 7) -> Iterator[str]:
+def _scaled(a: float, b: float, c: float) -> tuple[float, float, float]:
+    """To a sum of 1, with no chance quite zero."""
+    total = a + b + c
+    return max(a / total, 1e-60), max(b / total, 1e-60), max(c / total, 1e-60)
+
+
+def labelled_pages(n: int = 1500, seed: int = 7) -> Iterator[str]:
     """Made-up pages in common layouts with their content marked, to train on."""
     draw = random.Random(seed)
     holders = ["article", "main", 'div class="content"', 'div class="post-body"', 'section class="story"',
@@ -166,7 +188,7 @@ def labelled_pages(n: int = 600, seed: int = 7) -> Iterator[str]:
         "menu", "navigation", "sidebar", "ad", "ads", "advert", "advertisement", "banner", "cookie notice", "consent",
         "newsletter", "subscribe", "share", "social", "related", "breadcrumb", "comments", "comment", "promo", "popup",
         "login", "search", "widget", "tags", "footer", "header", "sponsored", "notice", "disclaimer", "alert", "modal")),
-        'section id="comments"', 'section class="comments"', 'ul class="menu"', 'div role="navigation"', 'ol class="comments"',
+        'section id="comments"', 'section class="comments"', 'section class="related"', 'section class="newsletter"', 'ul class="menu"', 'div role="navigation"', 'ol class="comments"',
         'div role="banner"', 'aside class="sidebar"']
 
     def words(low: int, high: int) -> str:
@@ -178,7 +200,8 @@ def labelled_pages(n: int = 600, seed: int = 7) -> Iterator[str]:
     def other(mark: str = "") -> str:
         links = "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(draw.randint(2, 7)))
         inside = draw.choice([f"<ul>{links}</ul>", words(3, 30), f"<p>{words(4, 40)}</p>", f"<div><p>{words(4, 60)}</p></div>",
-                              f"<p>{words(5, 40)}</p>" * 2, f'<h3>{words(1, 4)}</h3><ul>{links}</ul>'])
+                              f"<p>{words(5, 40)}</p>" * 2, f'<h3>{words(1, 4)}</h3><ul>{links}</ul>', f"<h1>{words(1, 4)}</h1>",
+                              f"<h2>{words(1, 4)}</h2><p>{words(1, 30)}</p>", f"<h3>{words(1, 4)}</h3><p>{words(1, 20)}</p>"])
         return element(draw.choice(others), inside, mark)
 
     def piece() -> str:
@@ -187,11 +210,15 @@ def labelled_pages(n: int = 600, seed: int = 7) -> Iterator[str]:
             f"<ul><li>{words(1, 20)}</li><li>{words(2, 20)}</li></ul>", f"<blockquote><p>{words(5, 40)}</p></blockquote>",
             f"<pre>{words(3, 30)}</pre>", f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>",
             f'<p>{words(5, 60)} <a href="/">{words(1, 4)}</a></p>', f"<div>{words(5, 80)}</div>",
-            f"<figure><figcaption>{words(3, 12)}</figcaption></figure>", f"<ol><li>{words(2, 20)}</li></ol>"])
+            f"<figure><figcaption>{words(3, 12)}</figcaption></figure>", f"<ol><li>{words(2, 20)}</li></ol>",
+            *[f'<ul><li><a href="/">{words(1, 8)}</a></li><li><a href="/">{words(1, 8)}</a></li></ul>'] * 2])
 
-    for _ in range(n):
+    for k in range(n):
+        if k % 50 == 0:
+            # The root of a page without tags is content itself.
+            yield f"<body {MARK}>{words(1, 200)}</body>"
         pieces = [f"<h1>{words(1, 10)}</h1>"] * draw.randint(0, 1) + [piece() for _ in range(draw.randint(1, 12))]
-        if draw.random() < 0.3:
+        for _ in range(draw.choice([0, 0, 1, 1, 2])):
             pieces.insert(draw.randint(0, len(pieces)), other(UNMARK))
         holder = draw.choice(holders)
         if holder == "body":
