@@ -200,9 +200,12 @@ def labelled_pages(n: int = 1500, seed: int = 7) -> Iterator[str]:
     def other(mark: str = "") -> str:
         links = "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(draw.randint(2, 7)))
         inside = draw.choice([f"<ul>{links}</ul>", words(3, 30), f"<p>{words(4, 40)}</p>", f"<div><p>{words(4, 60)}</p></div>",
-                              f"<p>{words(5, 40)}</p>" * 2, f'<h3>{words(1, 4)}</h3><ul>{links}</ul>', f"<h1>{words(1, 4)}</h1>",
+                              f"<p>{words(5, 40)}</p>" * 2, f'<h3>{words(1, 4)}</h3><ul>{links}</ul>',
                               f"<h2>{words(1, 4)}</h2><p>{words(1, 30)}</p>", f"<h3>{words(1, 4)}</h3><p>{words(1, 20)}</p>"])
-        return element(draw.choice(others), inside, mark)
+        holder = draw.choice(others)
+        if "header" in holder and draw.random() < 0.5:
+            inside = f"<h1>{words(1, 4)}</h1>"
+        return element(holder, inside, mark)
 
     def piece() -> str:
         return draw.choice([
@@ -211,13 +214,14 @@ def labelled_pages(n: int = 1500, seed: int = 7) -> Iterator[str]:
             f"<pre>{words(3, 30)}</pre>", f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>",
             f'<p>{words(5, 60)} <a href="/">{words(1, 4)}</a></p>', f"<div>{words(5, 80)}</div>",
             f"<figure><figcaption>{words(3, 12)}</figcaption></figure>", f"<ol><li>{words(2, 20)}</li></ol>",
+            f"<p>{words(1, 3)}</p>" * draw.randint(2, 40), f"<p>{words(1, 8)}</p>" * draw.randint(2, 20),
             *[f'<ul><li><a href="/">{words(1, 8)}</a></li><li><a href="/">{words(1, 8)}</a></li></ul>'] * 2])
 
     for k in range(n):
         if k % 50 == 0:
             # The root of a page without tags is content itself.
             yield f"<body {MARK}>{words(1, 200)}</body>"
-        pieces = [f"<h1>{words(1, 10)}</h1>"] * draw.randint(0, 1) + [piece() for _ in range(draw.randint(1, 12))]
+        pieces = [f"<h1>{words(1, 10)}</h1>"] * draw.choice([0, 1, 1]) + [piece() for _ in range(draw.randint(1, 12))]
         for _ in range(draw.choice([0, 0, 1, 1, 2])):
             pieces.insert(draw.randint(0, len(pieces)), other(UNMARK))
         holder = draw.choice(holders)

@@ -25,6 +25,9 @@ THRESHOLD = 0.7
 MOST_TOXIC = 4_000
 MOST_OTHERS = 20_000
 
+#: The surest features enter the model.
+MOST_FEATURES = 512
+
 #: Lengths of word beginnings in bytes; the last takes the whole word.
 BEGINNINGS = (4, 5, 6, 64)
 
@@ -66,37 +69,55 @@ def _found(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(owner, len(kinds)), np.concatenate(kinds)
 
 
-def _listed(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_sets(batch: pa.RecordBatch, wanted: np.ndarray | None) -> Iterator[np.ndarray]:
+    """The distinct features of each text, all or those ``wanted``."""
+    for n, owner, found in features(batch.column("text")):
+        if wanted is not None:
+            kept = np.isin(found, wanted)
+            owner, found = owner[kept], found[kept]
+        yield from (np.unique(found[owner == k]) for k in range(n))
+
+
+def _counts(texts_: DataFrame, least: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Features of at least ``least`` texts, in order, and their numbers of texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for n, owner, found in features(batch.column("text")):
-                if wanted is not None:
-                    kept = np.isin(found, wanted)
-                    owner, found = owner[kept], found[kept]
-                out += [np.unique(found[owner == k]).tobytes() for k in range(n)]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["features"])
+            found, times = np.unique(np.concatenate([*_text_sets(batch, wanted), np.empty(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["feature", "texts"])
 
-    return listed
+    rows = (texts_.select("text").mapInArrow(counted, "feature long, texts long").groupBy("feature")
+            .agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).toArrow())
+    found = rows.column("feature").to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], rows.column("texts").to_numpy()[order]
 
 
-def _sets(texts_: DataFrame, wanted: np.ndarray | None = None) -> list[np.ndarray]:
-    rows = texts_.select("text").mapInArrow(_listed(wanted), "features binary").collect()
-    return [np.frombuffer(row.features, np.uint64) for row in rows]
+def _matrix(texts_: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """A row for each text and a column for each feature, 1 where it has it."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.isin(wanted, found).astype(np.uint8).tobytes() for found in _text_sets(batch, wanted)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["row"])
+
+    rows = texts_.select("text").mapInArrow(marked, "row binary").toArrow().column("row").to_pylist()
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), len(wanted)).astype(np.float32)
 
 
 def fit(toxic: np.ndarray, others: np.ndarray, prior: float, steps: int = 600, rate: float = 0.1,
         decay: float = 3e-5) -> tuple[np.ndarray, float]:
     """Weights and constant that minimise the non-negative risk by gradient
     descent with logistic loss. Rows are texts, columns are features (0 or 1)."""
-    positive, mixture = (np.column_stack([x, np.ones(len(x))]) for x in (toxic, others))
-    w = np.zeros(positive.shape[1])
+    positive, mixture = (np.column_stack([x, np.ones(len(x), np.float32)]) for x in (toxic, others))
+    w = np.zeros(positive.shape[1], np.float32)
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        p, u = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (positive, mixture))
+        p_odds, u_odds = positive @ w, mixture @ w
+        p, u = (1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (p_odds, u_odds))
         # Mean losses of calling toxic texts toxic, and the mixture's clean part clean.
-        clean_risk = -np.log1p(-u + 1e-12).mean() + prior * np.log1p(-p + 1e-12).mean()
+        clean_risk = np.logaddexp(0, u_odds).mean() - prior * np.logaddexp(0, p_odds).mean()
         clean = (mixture.T @ u) / len(u) - prior * (positive.T @ p) / len(p)
         slope = prior * (positive.T @ (p - 1)) / len(p) + clean if clean_risk >= 0 else -clean
         slope[:-1] += decay * w[:-1]
@@ -122,28 +143,27 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         return nothing
     draw = F.xxhash64("doc_id")
     texts_ = documents(docs)
-    toxic = _sets(texts_.join(F.broadcast(known.where("toxic = 1").orderBy(draw).limit(MOST_TOXIC)), "doc_id"))
-    if not toxic:
+    toxic = texts_.join(F.broadcast(known.where("toxic = 1").orderBy(draw).limit(MOST_TOXIC)), "doc_id")
+    others = texts_.join(F.broadcast(known.orderBy(draw).limit(MOST_OTHERS)), "doc_id")
+    n_toxic, n_others = toxic.count(), others.count()
+    if not n_toxic:
         return nothing
-    found, times = np.unique(np.concatenate(toxic), return_counts=True)
-    found, times = (x[times >= max(3, len(toxic) // 500)] for x in (found, times))
-    others = _sets(texts_.join(F.broadcast(known.orderBy(draw).limit(MOST_OTHERS)), "doc_id"), found)
+    found, times = _counts(toxic, max(3, n_toxic // 200))
+    inside = np.zeros(len(found))
+    there, often = _counts(others, 1, found)
+    inside[np.searchsorted(found, there)] = often / n_others
     prior = min(max(confirmed / total, 0.001), 0.5)
-    inside = np.bincount(np.searchsorted(found, np.concatenate(others)), minlength=len(found)) / len(others)
-    rate = times / len(toxic)
+    rate = times / n_toxic
     clean = np.clip((inside - prior * rate) / (1 - prior), 0, 1)
     both = np.clip(inside, 1e-6, 0.5)
-    sure = (rate - clean) / np.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(others)))
+    sure = (rate - clean) / np.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_others))
     # Features that clean texts have nearly as often say little about a text.
-    found = found[(sure > CERTAINTY) & (rate > 4 * clean)]
+    good = np.flatnonzero((sure > CERTAINTY) & (rate > 4 * clean))
+    found = found[np.sort(good[np.argsort(-sure[good], kind="stable")[:MOST_FEATURES]])]
     weights, constant = fit(_matrix(toxic, found), _matrix(others, found), prior)
     return Model(found, weights, constant)
 
 
-def _matrix(sets: list[np.ndarray], found: np.ndarray) -> np.ndarray:
-    return np.array([np.isin(found, x, assume_unique=True) for x in sets], np.float32).reshape(len(sets), len(found))
-
-
 def _scorer(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most features are ruled out by 20 of their bits.
