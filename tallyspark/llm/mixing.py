@@ -134,7 +134,8 @@ def _members(members: Column | None) -> Column:
 
 
 def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """A number from 0 to 2^63 - 1 for each row."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.col("text").cast("string")), 1)
 
 
 def _cuts(sized: DataFrame, capacity: dict[tuple, int], taken: dict[tuple, int]) -> DataFrame:
@@ -143,7 +144,7 @@ def _cuts(sized: DataFrame, capacity: dict[tuple, int], taken: dict[tuple, int])
     rows = [(list(m), taken[m] // words if words else 0, taken[m] % words if words else 0)
             for m, words in capacity.items()]
     asked = F.broadcast(sized.sparkSession.createDataFrame(rows, "members array<string>, whole int, rest long"))
-    bin_ = F.shiftright("draw", 54)
+    bin_ = F.shiftright("draw", 53)
     bins = sized.groupBy("members", bin_.alias("bin")).agg(F.sum("size").alias("words"))
     order = Window.partitionBy("members").orderBy("bin")
     last = (bins.withColumn("above", F.sum("words").over(order)).withColumn("before", F.col("above") - F.col("words"))
@@ -157,7 +158,7 @@ def _cuts(sized: DataFrame, capacity: dict[tuple, int], taken: dict[tuple, int])
         F.col("upto") - F.col("size") / 2 <= F.col("rest"))
     highest = reached.groupBy("members").agg(F.max("draw").alias("cut"))
     return last.join(highest, "members", "left").select(
-        "members", "whole", F.coalesce("cut", F.shiftleft("bin", 54) - 1).alias("cut"))
+        "members", "whole", F.coalesce("cut", F.shiftleft("bin", 53) - 1).alias("cut"))
 
 
 def _copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
