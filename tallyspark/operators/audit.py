@@ -10,6 +10,7 @@ shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_FLOOR, Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,18 +20,23 @@ from tallyspark.functions import credit_amount, debit_amount, strip_upper, to_mo
 from tallyspark.operators import _duck
 from tallyspark.operators.star import Star
 from tallyspark.schemas import LEDGER_KEY, MONEY
-from tallyspark.session import small_side
 
 
 def _sum0(col: Column) -> Column:
     return to_total(F.coalesce(F.sum(col), F.lit(0)))
 
 
+def _whole_cents(tolerance: float | str) -> Column:
+    """The largest difference in whole cents that is within ``tolerance``."""
+    cents = Decimal(str(tolerance)).quantize(Decimal("0.01"), ROUND_FLOOR)
+    return F.lit(str(cents)).cast("decimal(38,2)")
+
+
 def ledger_balance(lines: DataFrame, tolerance: float | str = 0) -> DataFrame:
     """Whole-ledger double-entry check: total debits, total credits, their
     absolute difference and ``passed`` (difference <= tolerance). Sides other
     than DEBIT and CREDIT count in neither; an empty ledger passes."""
-    tol = F.lit(str(tolerance)).cast("decimal(38,2)")
+    tol = _whole_cents(tolerance)
     totals = lines.agg(_sum0(debit_amount("entry_type", "amount_usd")).alias("total_debits"),
                        _sum0(credit_amount("entry_type", "amount_usd")).alias("total_credits"))
     diff = to_total(F.abs(F.col("total_debits") - F.col("total_credits")))
@@ -49,7 +55,7 @@ def unbalanced_entries(lines: DataFrame, tolerance: float | str = 0) -> DataFram
     """Entries (all lines sharing ``entry_id``, any number of them) whose
     debit and credit sums differ by more than ``tolerance``; a missing side
     sums to 0 and unknown sides count in neither."""
-    tol = F.lit(str(tolerance)).cast("decimal(38,2)")
+    tol = _whole_cents(tolerance)
     per_entry = (lines.groupBy("entry_id")
                  .agg(_sum0(debit_amount("entry_type", "amount_usd")).alias("debit_usd"),
                       _sum0(credit_amount("entry_type", "amount_usd")).alias("credit_usd")))
@@ -125,7 +131,7 @@ def quality_suite(star: Star, balance_tolerance: str = "0.01",
     tables = {"fact_ledger": star.fact, "dim_accounts": star.accounts,
               "dim_entities": star.entities, "dim_cost_centers": star.cost_centers,
               "dim_calendar": star.calendar}
-    tol = F.lit(balance_tolerance).cast("decimal(38,2)")
+    tol = _whole_cents(balance_tolerance)
     parts = []
     for table, not_null, _unique in tests:
         df = tables[table]
@@ -171,13 +177,11 @@ class QualityGateError(RuntimeError):
     """A data test failed; the guarded write did not happen."""
 
 
-def quality_gate(findings: DataFrame, max_listed: int = 50) -> DataFrame:
+def quality_gate(findings: DataFrame) -> DataFrame:
     """Raise :class:`QualityGateError` naming the failed checks when any
-    finding has ``passed = false``; otherwise return the findings unchanged.
-
-    Only a bounded sample of the failures is brought to Spark's driver.
+    finding has ``passed = false``; otherwise return the findings unchanged. Findings have one row per check.
     """
-    failed = findings.where(~F.col("passed")).limit(max_listed).collect()
+    failed = findings.where(~F.col("passed")).collect()
     if failed:
         names = ", ".join(
             f"{r['table_name']}.{r['column_name']} {r['check_name']} ({r['failures']})"
@@ -246,7 +250,7 @@ def account_attribute_drift(silver: DataFrame, accounts: DataFrame) -> DataFrame
         ustrip("account_name").alias("chart_account_name"),
         strip_upper("statement").alias("chart_financial_statement"),
         strip_upper("financial_class").alias("chart_financial_class"))
-    joined = silver.join(small_side(chart), "account_code")
+    joined = silver.join(chart, "account_code")
     attrs = [("account_name", ustrip("account_name")),
              ("financial_statement", strip_upper("financial_statement")),
              ("financial_class", strip_upper("financial_class"))]
@@ -265,7 +269,7 @@ def currency_mismatch_lines(silver: DataFrame, entities: DataFrame) -> DataFrame
     currency (entities unknown to the master are not checked)."""
     ents = entities.select(ustrip("entity_id").alias("entity_id"),
                            strip_upper("currency").alias("functional_currency"))
-    return (silver.join(small_side(ents), "entity_id")
+    return (silver.join(ents, "entity_id")
             .where(~F.col("currency_code").eqNullSafe(F.col("functional_currency")))
             .select("entry_id", "line_number", "entity_id", "currency_code",
                     "functional_currency"))
@@ -334,7 +338,7 @@ def orphan_key_audit(silver: DataFrame, accounts: DataFrame, entities: DataFrame
             F.struct(F.lit("cost_center").alias("dimension"),
                      F.col("cost_center_id").alias("code")))),
         "amount_usd").where(F.col("code").isNotNull())
-    orphans = codes.join(small_side(known), ["dimension", "code"], "left_anti")
+    orphans = codes.join(known, ["dimension", "code"], "left_anti")
     return (orphans.groupBy("dimension", "code")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  _sum0(to_money("amount_usd")).alias("amount_usd")))

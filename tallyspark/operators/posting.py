@@ -18,7 +18,7 @@ from tallyspark.functions import strip_upper, ustrip
 from tallyspark.functions.money import divide_money, multiply_money, reciprocal_half_up
 from tallyspark.operators import _duck
 from tallyspark.schemas import CREDIT, DEBIT, MONEY, RATE
-from tallyspark.session import checkpoint_dir, small_side
+from tallyspark.session import checkpoint_dir
 
 USD = "USD"
 _QUOTE = "decimal(38,18)"
@@ -38,7 +38,7 @@ def normalize_fx_rates(quotes: DataFrame, bounds: DataFrame) -> DataFrame:
     Law: usd = local x rate_to_usd."""
     b = bounds.select("currency", F.col("low").cast(_QUOTE).alias("low"),
                       F.col("high").cast(_QUOTE).alias("high"), "inverted")
-    joined = quotes.join(small_side(b), "currency", "left")
+    joined = quotes.join(b, "currency", "left")
     joined = _guard(joined, F.col("inverted").isNull(),
                     F.concat(F.lit("no FX bounds for currency "), F.col("currency")))
     clamped = F.least(F.greatest(F.col("quote").cast(_QUOTE), F.col("low")), F.col("high"))
@@ -56,7 +56,7 @@ def clamped_quotes_report(quotes: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per quoted currency: quotes, how many lie strictly below ``low`` or
     above ``high`` (null when the currency has no bounds), and the raw
     extremes."""
-    joined = quotes.join(small_side(bounds.select("currency", "low", "high")),
+    joined = quotes.join(bounds.select("currency", "low", "high"),
                          "currency", "left")
     has_bounds = F.max(F.col("low").isNotNull().cast("int")) == 1
     return joined.groupBy("currency").agg(
@@ -89,14 +89,14 @@ def attach_fx_rate(events: DataFrame, entities: DataFrame, rates: DataFrame) ->
     the calendar day of ``event_ts`` (USD is always 1). There is no fallback
     to another day: a missing entity or rate fails the job."""
     ev = events.withColumn("entity_id", ustrip("entity_id"))
-    with_ccy = ev.join(small_side(entity_currencies(entities)), "entity_id", "left")
+    with_ccy = ev.join(entity_currencies(entities), "entity_id", "left")
     with_ccy = _guard(with_ccy, F.col("currency").isNull(),
                       F.concat(F.lit("unknown entity "), F.col("entity_id"),
                                F.lit(" on event "), F.col("event_id").cast("string")))
     r = rates.select(F.col("rate_date").alias("_rate_date"),
                      F.col("currency").alias("_rate_ccy"), "rate_to_usd")
     day = F.to_date("event_ts")
-    joined = with_ccy.join(small_side(r), (F.col("_rate_ccy") == F.col("currency"))
+    joined = with_ccy.join(r, (F.col("_rate_ccy") == F.col("currency"))
                            & (F.col("_rate_date") == day), "left")
     joined = joined.withColumn(
         "rate_to_usd",
@@ -200,7 +200,7 @@ def describe_entries(events: DataFrame, templates: DataFrame) -> DataFrame:
     number). An event type without a template fails the job."""
     prefixes = (templates.select("event_type", "description_prefix")
                 .dropDuplicates(["event_type"]))
-    joined = events.join(small_side(prefixes), "event_type", "left")
+    joined = events.join(prefixes, "event_type", "left")
     joined = _guard(joined, F.col("description_prefix").isNull(),
                     F.concat(F.lit("no posting template for event type "),
                              F.col("event_type")))
@@ -222,14 +222,14 @@ def post_double_entry(events: DataFrame, templates: DataFrame) -> DataFrame:
     template line fails the job. Law: per event, debits equal credits."""
     complete = _complete_templates(templates).select(
         "event_type", F.lit(True).alias("_has_template"))
-    checked = events.join(small_side(complete), "event_type", "left")
+    checked = events.join(complete, "event_type", "left")
     checked = _guard(checked, F.col("_has_template").isNull(),
                      F.concat(F.lit("posting template incomplete for event type "),
                               F.col("event_type"))).drop("_has_template")
     lines = template_lines(templates).select(
         "event_type", F.col("line_number"), F.col("entry_type"),
         F.col("account_code"), F.col("cost_center_id").alias("_line_cost_center"))
-    posted = checked.join(small_side(lines), "event_type")
+    posted = checked.join(lines, "event_type")
     if "cost_center_id" in posted.columns:
         posted = posted.drop("cost_center_id")
     return posted.withColumnRenamed("_line_cost_center", "cost_center_id")
@@ -249,7 +249,7 @@ def attach_account_attributes(lines: DataFrame, accounts: DataFrame) -> DataFram
     """Copy account name, statement and class onto each line; an account
     missing from the chart fails the job (no line is dropped)."""
     chart = chart_attributes(accounts).withColumn("_known", F.lit(True))
-    joined = lines.join(small_side(chart), "account_code", "left")
+    joined = lines.join(chart, "account_code", "left")
     return _guard(joined, F.col("_known").isNull(),
                   F.concat(F.lit("unknown account "), F.coalesce(F.col("account_code"),
                                                                  F.lit("<null>")))
@@ -266,19 +266,19 @@ def posting_precheck(events: DataFrame, entities: DataFrame, templates: DataFram
     through once."""
     ev = events.select("event_id", "event_type", ustrip("entity_id").alias("entity_id"),
                        F.to_date("event_ts").alias("_day"))
-    ev = ev.join(small_side(entity_currencies(entities)), "entity_id", "left")
+    ev = ev.join(entity_currencies(entities), "entity_id", "left")
     r = rates.select(F.col("rate_date").alias("_day"), F.col("currency"),
                      F.lit(True).alias("_has_rate"))
-    ev = ev.join(small_side(r), ["_day", "currency"], "left")
+    ev = ev.join(r, ["_day", "currency"], "left")
     complete = _complete_templates(templates).select("event_type",
                                                      F.lit(True).alias("_has_template"))
-    ev = ev.join(small_side(complete), "event_type", "left")
+    ev = ev.join(complete, "event_type", "left")
     chart = chart_attributes(accounts).select("account_code")
-    missing_accounts = (template_lines(templates).join(small_side(chart), "account_code",
+    missing_accounts = (template_lines(templates).join(chart, "account_code",
                                                        "left_anti")
                         .select("event_type").distinct()
                         .withColumn("_bad_account", F.lit(True)))
-    ev = ev.join(small_side(missing_accounts), "event_type", "left")
+    ev = ev.join(missing_accounts, "event_type", "left")
     reasons = F.array(
         F.when(F.col("currency").isNull(), F.lit("unknown_entity")),
         F.when(F.col("currency").isNotNull() & (F.col("currency") != USD)

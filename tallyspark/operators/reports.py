@@ -31,7 +31,7 @@ from tallyspark.schemas import (
     INCOME_STATEMENT,
     REVENUE_CLASS,
 )
-from tallyspark.session import checkpoint_dir, small_side
+from tallyspark.session import checkpoint_dir
 
 _CLASS = "chart_class"
 _STATEMENT = "chart_statement"
@@ -49,21 +49,21 @@ def classified_lines(star: Star, with_entities: bool = False,
         F.col("account_code").alias("chart_account_code"),
         F.col("account_name").alias("chart_account_name"),
         "normal_balance_multiplier")
-    lines = star.fact.join(small_side(accounts), "account_key")
+    lines = star.fact.join(accounts, "account_key")
     # a working fact carries the natural codes; a published one only the
     # keys, and then the codes come from the dimensions (equal on a match)
     if with_entities:
         entities = star.entities
         if "entity_id" in star.fact.columns:
             entities = entities.drop("entity_id")
-        lines = lines.join(small_side(entities), "entity_key")
+        lines = lines.join(entities, "entity_key")
     if with_cost_centers:
         centers = star.cost_centers
         if "cost_center_id" in star.fact.columns:
             centers = centers.drop("cost_center_id")
-        lines = lines.join(small_side(centers), "cost_center_key")
+        lines = lines.join(centers, "cost_center_key")
     if calendar is not None:
-        lines = lines.join(small_side(calendar.select("date_key")), "date_key")
+        lines = lines.join(calendar.select("date_key"), "date_key")
     return lines
 
 
@@ -131,10 +131,8 @@ def ratio_pct(numerator: Column | str, denominator: Column | str, places: int) -
 
 
 def _ordered(report: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort a report whose rows are bounded by dimension sizes (years,
-    months, entities, accounts, cost centres) in a single partition; this
-    skips the sampling job a range-partitioned global sort would run."""
-    return report.coalesce(1).sortWithinPartitions(*order)
+    """Sort a report after its groups are combined in parallel."""
+    return report.orderBy(*order)
 
 
 def _fiscal_year(date_col: str = "entry_date") -> Column:

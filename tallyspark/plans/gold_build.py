@@ -11,6 +11,8 @@ from tallyspark.operators import _duck, audit, cleanse, star
 
 GOLD_TABLES = ("fact_ledger", "dim_accounts", "dim_entities", "dim_cost_centers",
                "dim_calendar")
+#: Ends the names of tables that are written but not yet published.
+NEW = "__new"
 STAGED_VIEWS = ("stg_ledger", "stg_accounts", "stg_entities", "stg_cost_centers")
 
 
@@ -42,13 +44,28 @@ def expose_staged_views(silver: DataFrame, accounts: DataFrame, entities: DataFr
     return views
 
 
-def publish_tables(spark: SparkSession, gold: star.Star, database: str) -> None:
-    """Fully replace the five Gold tables in ``database``."""
-    tables = {"fact_ledger": gold.fact.select(*star.FACT_COLUMNS),
-              "dim_accounts": gold.accounts, "dim_entities": gold.entities,
+def stage_tables(gold: star.Star, database: str) -> None:
+    """Write the five new Gold tables beside the published ones. The fact is
+    laid out by date, so that a report over a few months skips other files."""
+    fact = (gold.fact.select(*star.FACT_COLUMNS).repartitionByRange("date_key")
+            .sortWithinPartitions("date_key", "ledger_line_key"))
+    tables = {"fact_ledger": fact, "dim_accounts": gold.accounts, "dim_entities": gold.entities,
               "dim_cost_centers": gold.cost_centers, "dim_calendar": gold.calendar}
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}{NEW}")
+
+
+def switch_tables(spark: SparkSession, database: str) -> None:
+    """Put the staged tables in the place of the published ones."""
+    for name in GOLD_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"ALTER TABLE {database}.{name}{NEW} RENAME TO {database}.{name}")
+
+
+def publish_tables(spark: SparkSession, gold: star.Star, database: str) -> None:
+    """Fully replace the five Gold tables in ``database``."""
+    stage_tables(gold, database)
+    switch_tables(spark, database)
 
 
 def gold_star_build(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
@@ -58,37 +75,34 @@ def gold_star_build(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
     """Build, test and publish the Gold star schema; returns the published
     fact read back.
 
-    The seventeen data tests are saved as the table ``quality_findings`` of
-    ``database``. As with a build-then-test warehouse run, failures are
-    reported, not blocking: the tables are published first and the tests
-    then read the published tables (plain scans, instead of rebuilding the
-    fact from Silver twice more). With ``gate=True`` the tests run on the
-    built tables before anything is replaced, and a failure raises
-    :class:`~tallyspark.operators.audit.QualityGateError`.
+    The new tables are written beside the published ones, the seventeen data
+    tests read them, and their result is saved as the table
+    ``quality_findings`` of ``database`` before any published table changes.
+    Failures are reported, not blocking, unless ``gate`` is true: then a failure
+    raises :class:`~tallyspark.operators.audit.QualityGateError` and the
+    published tables stay.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     expose_staged_views(silver, accounts, entities, cost_centers)
     gold = build_star(silver, accounts, entities, cost_centers, calendar)
-    if gate:
-        findings = audit.quality_gate(audit.quality_suite(gold)).cache()
-        findings.count()
-        publish_tables(spark, gold, database)
-    else:
-        publish_tables(spark, gold, database)
-        findings = audit.quality_suite(published_star(spark, database))
+    stage_tables(gold, database)
+    findings = audit.quality_suite(published_star(spark, database, NEW))
     findings.coalesce(1).write.mode("overwrite").format("parquet").saveAsTable(
         f"{database}.quality_findings")
+    if gate:
+        audit.quality_gate(spark.table(f"{database}.quality_findings"))
+    switch_tables(spark, database)
     return spark.table(f"{database}.fact_ledger")
 
 
-def published_star(spark: SparkSession, database: str) -> star.Star:
+def published_star(spark: SparkSession, database: str, suffix: str = "") -> star.Star:
     """The Gold tables of ``database`` as a star schema."""
-    return star.Star(fact=spark.table(f"{database}.fact_ledger"),
-                     accounts=spark.table(f"{database}.dim_accounts"),
-                     entities=spark.table(f"{database}.dim_entities"),
-                     cost_centers=spark.table(f"{database}.dim_cost_centers"),
-                     calendar=spark.table(f"{database}.dim_calendar"))
+    return star.Star(fact=spark.table(f"{database}.fact_ledger{suffix}"),
+                     accounts=spark.table(f"{database}.dim_accounts{suffix}"),
+                     entities=spark.table(f"{database}.dim_entities{suffix}"),
+                     cost_centers=spark.table(f"{database}.dim_cost_centers{suffix}"),
+                     calendar=spark.table(f"{database}.dim_calendar{suffix}"))
 
 
 def published_objects(spark: SparkSession, database: str) -> DataFrame:

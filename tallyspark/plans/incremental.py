@@ -18,26 +18,30 @@ from tallyspark.sources.sinks import write_partitioned
 PARTITIONS = ("year", "month")
 
 
-def _load_date() -> F.Column:
-    """A nightly load is every row delivered on one calendar day."""
-    return F.to_date("loaded_at")
-
-
-def applied_through(spark: SparkSession, state_path: str) -> _dt.date | None:
-    """The last load date whose merge completed, from the load log."""
+def applied_loads(spark: SparkSession, state_path: str) -> set[_dt.datetime | None]:
+    """The ``loaded_at`` of every load whose merge completed, from the load log."""
     try:
-        row = spark.read.parquet(f"{state_path}/log").agg(F.max("load_date")).first()
+        return {row[0] for row in spark.read.parquet(f"{state_path}/log").select("loaded_at").collect()}
     except AnalysisException:
-        return None
-    return row[0] if row else None
+        return set()
 
 
-def _record(spark: SparkSession, log_path: str, last: _dt.date, rows: int) -> None:
-    spark.createDataFrame([(last, rows, _dt.datetime.now())],
-                          "load_date date, rows long, applied_at timestamp_ntz") \
+def _record(spark: SparkSession, log_path: str, loads: list[_dt.datetime | None]) -> None:
+    now = _dt.datetime.now()
+    spark.createDataFrame([(load, now) for load in loads],
+                          "loaded_at timestamp_ntz, applied_at timestamp_ntz") \
         .coalesce(1).write.mode("append").parquet(log_path)
 
 
+def _step(loads: list[_dt.datetime | None]) -> str:
+    """A merge's name lists its loads, so that a stopped merge can be logged."""
+    return ",".join(load.isoformat() if load else "" for load in loads)
+
+
+def _loads(step: str) -> list[_dt.datetime | None]:
+    return [_dt.datetime.fromisoformat(load) if load else None for load in step.split(",")]
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -69,7 +73,8 @@ class Staging:
     def stage(self, merged: DataFrame, step: str, touched: list[tuple[int, int]]) -> None:
         """Stage the merged rows of ``touched`` months; a touched month
         without merged rows (its lines all moved away) is emptied on apply."""
-        merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.data)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*PARTITIONS).parquet(self.data))
         self.spark.createDataFrame(
             [(step, [{"year": y, "month": m} for y, m in touched])],
             "step string, touched array<struct<year: int, month: int>>") \
@@ -77,18 +82,23 @@ class Staging:
 
     def apply(self, silver_path: str) -> list[tuple[int, int]]:
         staged = read_silver(self.spark, self.data).select(*SILVER_COLUMNS)
-        write_partitioned(staged, silver_path, PARTITIONS)
-        written = {tuple(r) for r in staged.select(*PARTITIONS).distinct().collect()}
-        touched = {(t["year"], t["month"]) for t in self.spark.read.parquet(self.marker)
-                   .first()["touched"]}
-        empty = self.spark.createDataFrame(
-            [], staged.select(*[c for c in SILVER_COLUMNS if c not in PARTITIONS]).schema)
-        for year, month in sorted(touched - written):
-            # every line of this month moved to another month: replace the
-            # month's files by an empty file with the table's columns
-            empty.coalesce(1).write.mode("overwrite").parquet(
-                f"{silver_path}/year={year}/month={month}")
-        return sorted(touched | written)
+        touched = [(t["year"], t["month"]) for t in self.spark.read.parquet(self.marker)
+                   .first()["touched"]]
+        return replace_months(staged, silver_path, touched)
+
+
+def replace_months(rows: DataFrame, path: str, touched: list[tuple[int, int]]
+                   ) -> list[tuple[int, int]]:
+    """Replace the ``touched`` months of a table by the stored or checkpointed
+    ``rows``; a month without rows gets an empty file with the table's columns.
+    Returns all months replaced."""
+    write_partitioned(rows, path, PARTITIONS)
+    written = {tuple(r) for r in rows.select(*PARTITIONS).distinct().collect()}
+    empty = rows.sparkSession.createDataFrame(
+        [], rows.select(*[c for c in rows.columns if c not in PARTITIONS]).schema)
+    for year, month in sorted(set(touched) - written):
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
+    return sorted(written.union(touched))
 
 
 def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
@@ -156,37 +166,40 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
                           state_path: str, loads_per_batch: int = 1,
                           max_batches: int | None = None,
                           stable_months: bool = False) -> DataFrame:
-    """Apply the Bronze ledger to Silver load by load, in increasing load
-    date, and return the stored table.
-
-    The load log under ``state_path`` records the last load date merged; a
-    restarted run resumes after it, and re-merging an applied load changes
-    nothing (the merge keeps the greatest ``ingest_seq`` per line). Each
-    merge is staged under ``state_path`` before it replaces stored months,
+    """Apply the Bronze ledger to Silver load by load, in order of delivery,
+    and return the stored table.
+
+    A load is all rows with one ``loaded_at``. The load log under ``state_path``
+    lists every load merged, so a later delivery of the same day is merged too;
+    a restarted run goes on with what is not listed, and re-merging an applied
+    load changes nothing (the merge keeps the greatest ``ingest_seq`` per line).
+    Each merge is staged under ``state_path`` before it replaces stored months,
     so a run stopped in the middle of replacing months is completed from the
     staged copy on restart and no month is left half-written.
-    ``loads_per_batch`` consecutive loads are merged together, which gives
-    the same table as merging them one by one. ``max_batches`` stops early
+    The loads of ``loads_per_batch`` consecutive days are merged together, which
+    gives the same table as merging them one by one. ``max_batches`` stops early
     (as a scheduler stopping the run would). ``stable_months`` is passed to
     :func:`merge_into_silver`.
     """
-    done = applied_through(spark, state_path)
+    done = applied_loads(spark, state_path)
     staging = Staging(spark, f"{state_path}/_staging")
     staged = staging.staged_step()
-    if staged is not None and (done is None or _dt.date.fromisoformat(staged) > done):
+    if staged is not None and not done.issuperset(_loads(staged)):
         # the previous run stopped while replacing months: finish that step
         staging.apply(silver_path)
-        done = _dt.date.fromisoformat(staged)
-        _record(spark, f"{state_path}/log", done, 0)
-    pending = bronze.select(_load_date().alias("load_date")).distinct()
-    if done is not None:
-        pending = pending.where(F.col("load_date") > F.lit(done))
-    # one date per nightly load: a few thousand values over years of loads
-    dates = [r[0] for r in pending.orderBy("load_date").collect()]
-    batches = [dates[i:i + loads_per_batch] for i in range(0, len(dates), loads_per_batch)]
-    for batch in batches[:max_batches] if max_batches is not None else batches:
-        lo, hi = batch[0], batch[-1]
-        rows = bronze.where((_load_date() >= F.lit(lo)) & (_load_date() <= F.lit(hi)))
-        merge_into_silver(spark, rows, silver_path, stable_months, staging, hi.isoformat())
-        _record(spark, f"{state_path}/log", hi, len(batch))
+        _record(spark, f"{state_path}/log", _loads(staged))
+        done.update(_loads(staged))
+    # one value per load: some thousands over years of loads
+    arrived = bronze.select(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).distinct()
+    days: dict[_dt.date | None, list[_dt.datetime | None]] = {}
+    for (load,) in arrived.orderBy("loaded_at").collect():
+        if load not in done:
+            days.setdefault(load and load.date(), []).append(load)
+    nights = list(days.values())
+    batches = [sum(nights[i:i + loads_per_batch], []) for i in range(0, len(nights), loads_per_batch)]
+    for loads in batches[:max_batches] if max_batches is not None else batches:
+        at = F.col("loaded_at").cast("timestamp_ntz")
+        rows = bronze.where(at.isin([load for load in loads if load]) | (at.isNull() if None in loads else F.lit(False)))
+        merge_into_silver(spark, rows, silver_path, stable_months, staging, _step(loads))
+        _record(spark, f"{state_path}/log", loads)
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)

@@ -1,26 +1,17 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a dimension or lookup table may have to be broadcast.
-# Masters (accounts, entities, cost centres, templates) have tens of rows and
-# FX quotes one row per day and currency; anything larger is joined with a
-# shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
+from pyspark.sql import SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the session has none and runs in local mode (tests, a laptop), a
-    fresh folder under the system temporary directory is set instead; on a
+    fresh folder beside the warehouse is set instead; on a
     cluster the setting is required, since executors must share the folder.
     """
     sc = spark.sparkContext
@@ -32,7 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="tallyspark-ckpt-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -47,25 +39,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
-
-
-# Results of earlier size checks, by the plan's semantic hash, so that a
-# master read by several reports in one session is counted once.
-_SMALL_PLANS: dict[tuple[int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted with a limit,
-    so a large side stops the count early). The result is remembered for
-    the same plan within the session."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL_PLANS:
-        _SMALL_PLANS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SMALL_PLANS[key]
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df``
-    unchanged, leaving the join strategy to the optimizer (a shuffle join,
-    or a runtime broadcast from adaptive execution)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

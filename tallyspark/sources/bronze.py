@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,9 +39,16 @@ def read_bronze(spark: SparkSession, path: str,
                 schema: T.StructType = BRONZE_LEDGER) -> DataFrame:
     """Read the Bronze ledger against its declared schema, refusing drift.
 
-    Only the footer schema is inspected before the check; the rows are read
-    lazily with the declared schema, so filters and column pruning still reach
-    the Parquet scan.
+    The footer of every file is checked first, several at a time; the rows are
+    read lazily with the declared schema, so filters and column pruning still
+    reach the Parquet scan.
     """
-    verify_schema(spark.read.parquet(path).schema, schema)
+    def verify(file: str) -> None:
+        try:
+            verify_schema(spark.read.parquet(file).schema, schema)
+        except SchemaDriftError as drift:
+            raise SchemaDriftError(f"{file}: {drift}") from None
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(verify, spark.read.schema(schema).parquet(path).inputFiles()))
     return spark.read.schema(schema).parquet(path)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,16 +61,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     fields = [_csv_text(f.name, f.dataType) for f in df.schema.fields]
     lines = df.select(F.concat_ws(",", *fields).alias("value"))
 
-    def with_header(batches):
-        first = True
-        for batch in batches:
-            if first:
-                yield pd.DataFrame({"value": [header]})
-                first = False
-            yield batch
-
-    (lines.mapInPandas(with_header, "value string")
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+    # The low 33 bits of this id count a task's rows, and a task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    headed = lines.select(F.explode(F.when(first, F.array(F.lit(header), "value"))
+                                    .otherwise(F.array("value"))).alias("value"))
+    (headed.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0)
+     .text(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -137,8 +132,9 @@ def overwrite_table(df: DataFrame, path: str, by: Sequence[str] = ("year", "mont
 
 def export_json_records(df: DataFrame, path: str) -> None:
     """Write report rows as JSON records, one object per line, keys equal to
-    the column names; decimals are written as JSON numbers."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    the column names; decimals are written as JSON numbers and nulls as ``null``."""
+    (df.write.mode("overwrite").option("encoding", "UTF-8").option("ignoreNullFields", "false")
+     .json(path))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -24,11 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions import credit_amount, debit_amount, strip_upper, to_total, ustrip
 from tallyspark.operators import _duck, reports
-from tallyspark.plans.incremental import Staging, in_months, merge_into_silver
+from tallyspark.plans.incremental import Staging, in_months, merge_into_silver, replace_months
 from tallyspark.schemas import BRONZE_LEDGER, INCOME_STATEMENT
-from tallyspark.session import small_side
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.silver import read_silver
-from tallyspark.sources.sinks import write_partitioned
 
 Monitor = Callable[[SparkSession, DataFrame], DataFrame]
 
@@ -59,7 +58,8 @@ def start_silver_ingest(spark: SparkSession, stream: DataFrame, silver_path: str
 
     ``monitors`` maps an output path to a function of (session, Silver lines
     of the touched months) returning rows with ``year`` and ``month``
-    columns; those months are replaced in the monitor's table.
+    columns; those months are replaced in the monitor's table, by nothing
+    where it returns no rows.
 
     Each micro-batch's merged months are staged (``staging_path``, by
     default inside the checkpoint folder) before they replace the stored
@@ -69,6 +69,7 @@ def start_silver_ingest(spark: SparkSession, stream: DataFrame, silver_path: str
     staging = Staging(spark, staging_path or f"{checkpoint}/_merge_staging")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_dir(spark)
         step = str(batch_id)
         if staging.staged_step() == step:
             touched = staging.apply(silver_path)
@@ -78,7 +79,7 @@ def start_silver_ingest(spark: SparkSession, stream: DataFrame, silver_path: str
             return
         lines = read_silver(spark, silver_path).where(in_months(touched))
         for path, monitor in monitors.items():
-            write_partitioned(monitor(spark, lines), path, ("year", "month"))
+            replace_months(monitor(spark, lines).checkpoint(), path, touched)
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -105,7 +106,7 @@ def pnl_by_month(accounts: DataFrame) -> Monitor:
                             strip_upper("statement").alias("chart_statement"))
 
     def monitor(spark: SparkSession, lines: DataFrame) -> DataFrame:
-        classified = (lines.join(small_side(chart), "account_code")
+        classified = (lines.join(chart, "account_code")
                       .where(F.col("chart_statement") == INCOME_STATEMENT)
                       .withColumns({
                           "debit_amount_usd": debit_amount("entry_type", "amount_usd"),

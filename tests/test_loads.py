@@ -197,15 +197,7 @@ def test_event_stream_posts_each_event_once_across_restarts(spark, scratch):
     batch = post_events(t["business_events"], *[t[n] for n in (
         "legal_entities", "posting_templates", "fx_quotes", "fx_bounds", "gl_accounts")]
     ).drop("entry_id")
-    # events whose copies disagree in payload may post any one copy; all
-    # others must post exactly the lines of the batch job
-    conflicting = (t["business_events"].groupBy("event_id")
-                   .agg(F.count_distinct("event_ts", "entity_id", "event_type", "amount_usd",
-                                         "document_number").alias("payloads"))
-                   .where("payloads > 1").select("event_id"))
-    assert rows_of(streamed.join(conflicting, "event_id", "left_anti")
-                   .select(*batch.columns)) == rows_of(batch.join(conflicting, "event_id",
-                                                                  "left_anti"))
+    assert rows_of(streamed.select(*batch.columns)) == rows_of(batch)
     assert streamed.select("event_id").distinct().count() == \
         t["business_events"].select("event_id").distinct().count()
     ids = spark.read.parquet(f"{scratch}/ledger").groupBy("event_id").agg(

@@ -67,15 +67,7 @@ def test_reconciliation_reads_the_ledger_once(spark, sf001):
     assert "journal_lines" not in plan
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from tallyspark.session import fits_broadcast, small_side
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.range(5).withColumnRenamed("id", "k")
-    assert fits_broadcast(dim, 10) and not fits_broadcast(dim, 3)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan_of(big.join(small_side(dim, 10), "k"))
-        assert "BroadcastHashJoin" not in plan_of(big.join(small_side(dim, 3), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+def test_masters_are_broadcast_by_their_size(spark, sf0001):
+    chart = spark.read.parquet(f"{sf0001}/gl_accounts.parquet").select("account_code")
+    lines = spark.read.parquet(f"{sf0001}/journal_lines.parquet")
+    assert "BroadcastHashJoin" in plan_of(lines.join(chart, "account_code"))
