@@ -70,8 +70,9 @@ def _prints(keyed: DataFrame, piece: int) -> DataFrame:
     about = ["doc_id", *KEY, "n_bytes", "sha256"]
     short = keyed.where(F.char_length("text") <= piece).select(
         *about, _fingerprints("text").alias("fingerprint"))
-    parts = keyed.where(F.char_length("text") > piece).select(
-        *about, F.monotonically_increasing_id().alias("row"), F.posexplode(_pieces(F.col("text"), piece)).alias("place", "part"))
+    numbered = keyed.where(F.char_length("text") > piece).withColumn("row", F.monotonically_increasing_id())
+    parts = numbered.select(
+        *about, "row", F.posexplode(_pieces(F.col("text"), piece)).alias("place", "part"))
     spread = parts.repartition("row", "place").select(*about, "row", "place", "part", F.octet_length("part").alias("n"))
     hashed = spread.select(*about, "row", F.struct(
         "place", "n", _fingerprints("part").alias("value")).alias("piece"))

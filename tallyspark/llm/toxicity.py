@@ -106,7 +106,7 @@ def _matrix(texts_: DataFrame, wanted: np.ndarray) -> np.ndarray:
 
 
 def fit(toxic: np.ndarray, others: np.ndarray, prior: float, steps: int = 600, rate: float = 0.1,
-        decay: float = 3e-5) -> tuple[np.ndarray, float]:
+        decay: float = 5e-5) -> tuple[np.ndarray, float]:
     """Weights and constant that minimise the non-negative risk by gradient
     descent with logistic loss. Rows are texts, columns are features (0 or 1)."""
     positive, mixture = (np.column_stack([x, np.ones(len(x), np.float32)]) for x in (toxic, others))
@@ -127,13 +127,14 @@ def fit(toxic: np.ndarray, others: np.ndarray, prior: float, steps: int = 600, r
     return w[:-1], float(w[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model:
+def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Model:
     """Learns from the ``text`` of ``docs`` whose ``doc_id`` has a row in
     ``labels`` (``doc_id``, ``toxic``).
 
     Rows with ``toxic`` 1 are the confirmed examples; all labelled rows together
-    are the unlabelled mixture, whose toxic rate is the prior. Without any toxic
-    row the model gives every text the same low score.
+    are the unlabelled mixture. ``prior`` is its toxic rate, by default the share
+    of confirmed rows; give it where many toxic rows are not confirmed. Without
+    any toxic row the model gives every text the same low score.
     """
     known = stored(labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.coalesce(F.max(F.col("toxic").cast("int")), F.lit(0)).alias("toxic")))
@@ -152,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     inside = np.zeros(len(found))
     there, often = _counts(others, 1, found)
     inside[np.searchsorted(found, there)] = often / n_others
-    prior = min(max(confirmed / total, 0.001), 0.5)
+    prior = min(max(prior or confirmed / total, 0.001), 0.5)
     rate = times / n_toxic
     clean = np.clip((inside - prior * rate) / (1 - prior), 0, 1)
     both = np.clip(inside, 1e-6, 0.5)
