@@ -29,6 +29,9 @@ UNKNOWN = "und"
 #: Letter triples whose products a task keeps before it starts anew.
 KEPT = 1 << 20
 
+#: Letters that a task reads before it adds up equal triples.
+GATHERED = 2_000_000
+
 
 class Profiles(NamedTuple):
     """Languages and their unit vectors, one row each."""
@@ -86,30 +89,44 @@ def _contexts(held: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _bundler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's share of each language's profile; every text weighs the same."""
     sums: dict[str, np.ndarray] = {}
-
-    def add(language: str, found: list[np.ndarray], weights: list[np.ndarray]) -> None:
-        distinct, at = np.unique(np.concatenate(found), return_inverse=True)
-        weight = np.bincount(at, np.concatenate(weights)).astype(np.float32)
+    weights: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    letters = 0
+
+    def gather() -> None:
+        """Adds up what is held, triple by triple."""
+        for language, parts in held.items():
+            found, weight = (np.concatenate(x) for x in zip(*parts, *([weights[language]] if language in weights else []),
+                                                            strict=True))
+            distinct, at = np.unique(found, return_inverse=True)
+            weights[language] = distinct, np.bincount(at, weight)
+            if len(distinct) > KEPT:
+                bundle(language)
+        held.clear()
+
+    def bundle(language: str) -> None:
+        distinct, weight = weights.pop(language)
         for low in range(0, len(distinct), 4096):
-            part = weight[low : low + 4096] @ triple_vectors(distinct[low : low + 4096])
+            part = weight[low : low + 4096].astype(np.float32) @ triple_vectors(distinct[low : low + 4096])
             sums[language] = sums.get(language, 0) + part.astype(float)
 
     for batch in batches:
         languages = np.array(batch.column("lang").to_pylist(), object)
-        held: dict[str, tuple[list, list]] = {}
         row = 0
         for n, owner, found in triples(batch.column("text")):
-            letters = np.bincount(owner, minlength=n)
-            of = languages[row + owner]
+            share = 1 / np.maximum(np.bincount(owner, minlength=n), 1)
             for language in set(languages[row : row + n]):
-                mine = of == language
+                mine = (languages[row : row + n] == language)[owner]
                 if mine.any():
-                    pair = held.setdefault(language, ([], []))
-                    pair[0].append(found[mine])
-                    pair[1].append(1 / letters[owner[mine]])
+                    held.setdefault(language, []).append((found[mine], share[owner[mine]]))
             row += n
-        for language, (found, weights) in held.items():
-            add(language, found, weights)
+            letters += len(found)
+            if letters > GATHERED:
+                gather()
+                letters = 0
+    gather()
+    for language in list(weights):
+        bundle(language)
     for language, vector in sums.items():
         yield pa.RecordBatch.from_arrays(
             [pa.array([language] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(vector)],
@@ -137,7 +154,7 @@ def _judge(profiles: Profiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             languages, scores = [], []
             for n, owner, found in triples(batch.column("text")):
-                distinct, at, times = np.unique(found, return_inverse=True, return_counts=True)
+                distinct, at = np.unique(found, return_inverse=True)
                 new = np.setdiff1d(distinct, known, assume_unique=True)
                 if len(new):
                     if len(known) > KEPT:
@@ -150,9 +167,9 @@ def _judge(profiles: Profiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 each = products[np.searchsorted(known, distinct)][at]
                 sums = np.stack([np.bincount(owner, each[:, k], n) for k in range(each.shape[1])], axis=1)
                 # Vectors of different triples are nearly orthogonal, which gives the length.
-                _, pairs = np.unique(owner * len(distinct) + at, return_counts=True)
-                which = np.unique(owner * len(distinct) + at) // max(len(distinct), 1)
-                length = np.sqrt(DIMENSIONS * np.bincount(which, pairs.astype(float) ** 2, n))
+                pairs, times = np.unique(owner * len(distinct) + at, return_counts=True)
+                which = pairs // max(len(distinct), 1)
+                length = np.sqrt(DIMENSIONS * np.bincount(which, times.astype(float) ** 2, n))
                 for has, row in zip(length > 0, sums / np.maximum(length, 1)[:, None], strict=True):
                     best = int(row.argmax()) if has and len(row) else -1
                     languages.append(profiles.languages[best] if best >= 0 else UNKNOWN)
