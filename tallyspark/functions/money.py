@@ -73,6 +73,14 @@ def multiply_money(amount: Column, rate: Column) -> Column:
     return (amount.cast(MONEY) * rate.cast(RATE)).cast(MONEY)
 
 
+def convert_total(amount: Column | str, rate: Column | str) -> Column:
+    """A summed amount times a twelve-place rate, rounded half away from zero to
+    cents; on whole numbers, as a wide decimal product would lose places."""
+    product = (_c(amount) * 100).cast(_WHOLE) * (_c(rate) * _whole(10**12)).cast(_WHOLE)
+    cents = div_half_up(product, _whole(10**12))
+    return to_total(cents.cast("decimal(30,0)") * F.lit("0.01").cast("decimal(3,2)"))
+
+
 def reciprocal_half_up(value: Column, scale: int = 12) -> Column:
     """``1 / value`` rounded half up to ``scale`` places, exactly.
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import line_key, ustrip
-from tallyspark.operators import audit, cleanse, posting, reports, star
-from tallyspark.plans import gold_build, incremental, posting_run, reports_refresh, silver_load
+from tallyspark.operators import audit, cleanse, period_end, posting, reports, star
+from tallyspark.plans import gold_build, incremental, period_close, posting_run, reports_refresh, silver_load
 from tallyspark.schemas import BRONZE_LEDGER, POSTED_COLUMNS, SILVER_COLUMNS
 from tallyspark.session import checkpoint_dir, work_path
 from tallyspark.sources import catalog, sinks
@@ -219,6 +219,39 @@ def balance_sheet_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFr
     return reports.balance_sheet_by_fiscal_year(gold_star(spark, source_dir))
 
 
+# -- period end -------------------------------------------------------------------
+
+def trial_balance_by_entity_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movement and closing balance of every entity's accounts, month by month."""
+    return period_end.trial_balance_by_entity_month(gold_star(spark, source_dir))
+
+
+def cash_flow_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash received and paid per month and counterpart account."""
+    return period_end.cash_flow_by_month(silver(spark, source_dir), read_table(spark, source_dir, "gl_accounts"))
+
+
+def closing_rate_translation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assets and liabilities at month-end rates against the USD booked."""
+    return period_end.closing_rate_translation(
+        silver(spark, source_dir), read_table(spark, source_dir, "gl_accounts"), fx_rates(spark, source_dir))
+
+
+def general_ledger_book(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ledger line under its account, with the running balance."""
+    return period_end.general_ledger_book(silver(spark, source_dir))
+
+
+def period_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and expenses at the close of the books and now."""
+    return period_end.period_restatement(bronze(spark, source_dir), read_table(spark, source_dir, "gl_accounts"))
+
+
+def fiscal_year_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the closing entries of every fiscal year; returns them."""
+    return period_close.fiscal_year_close(spark, gold_star(spark, source_dir), work_path(spark, "year-close"))
+
+
 # -- audits ---------------------------------------------------------------------
 
 def ledger_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,6 +359,11 @@ def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.late_arrivals_by_month(silver(spark, source_dir), min_days=30)
 
 
+def repeated_entries_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries that look booked twice within a week."""
+    return period_end.repeated_entries_audit(silver(spark, source_dir))
+
+
 def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Codes on ledger lines that no master knows."""
     return audit.orphan_key_audit(silver(spark, source_dir),
@@ -446,6 +484,14 @@ def bronze_to_silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
         table_name=f"silver_ledger_{_run_id(work)}", audit_path=f"{work}/audit")
 
 
+def bronze_quarantine_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load what passes into Silver, hold faulty entries back; returns every line's fate."""
+    work = work_path(spark, "quarantine-load")
+    return period_close.bronze_quarantine_load(
+        spark, bronze(spark, source_dir), read_table(spark, source_dir, "gl_accounts"), f"{work}/silver",
+        f"{work}/quarantine")
+
+
 def read_bronze_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw ledger as stored, refused if its columns drift."""
     return bronze(spark, source_dir)

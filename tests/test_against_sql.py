@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same, duck_over
 from conftest import table_dir
 from tallyspark import tasks
-from tallyspark.operators import audit, cleanse, posting, reports, star
+from tallyspark.operators import audit, cleanse, period_end, posting, reports, star
 from tallyspark.plans import gold_build, silver_load
 from tallyspark.streaming import ledger_streams
 
@@ -84,6 +84,14 @@ EXPECTED = {
     "gold_star_build": star.GOLD_FACT_SQL,
     "balance_sheet_by_fiscal_year": reports.BALANCE_SHEET_BY_FISCAL_YEAR_SQL,
     "late_arrivals_by_month": audit.LATE_ARRIVALS_BY_MONTH_SQL,
+    "trial_balance_by_entity_month": period_end.TRIAL_BALANCE_BY_ENTITY_MONTH_SQL,
+    "cash_flow_by_month": period_end.CASH_FLOW_BY_MONTH_SQL,
+    "closing_rate_translation": period_end.CLOSING_RATE_TRANSLATION_SQL,
+    "general_ledger_book": period_end.GENERAL_LEDGER_BOOK_SQL,
+    "period_restatement": period_end.PERIOD_RESTATEMENT_SQL,
+    "fiscal_year_close": period_end.FISCAL_YEAR_CLOSE_SQL,
+    "repeated_entries_audit": period_end.REPEATED_ENTRIES_AUDIT_SQL,
+    "bronze_quarantine_load": period_end.BRONZE_QUARANTINE_LOAD_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
