@@ -22,12 +22,14 @@ WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 
 class Notice(NamedTuple):
-    """A phrase of lower-case words, the licence it names and the edits it may have."""
+    """A phrase of lower-case words, the licence it names and the edits it may have.
+    No edit may touch ``fixed``, a word that alone tells the licence from others."""
 
     label: str
     phrase: str
     edits: int
     basic: bool = False
+    fixed: str = ""
 
 
 #: Basic phrases count where they stand word for word.
@@ -36,7 +38,7 @@ NOTICES = (
     Notice("apache", "apache license", 1, True),
     Notice("cc-by", "cc by", 0, True),
     Notice("mit", "mit license", 0, True),
-    Notice("mit", "released under the mit license", 3),
+    Notice("mit", "released under the mit license", 3, fixed="mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 7),
     Notice("apache", "licensed under the apache license", 3),
     Notice("lgpl", "gnu lesser general public license", 3),
@@ -59,7 +61,9 @@ def _finder(notice: Notice) -> Callable[[bytes], list[tuple[int, int, int]]]:
     """Places of a notice in text of single-spaced words: start, end and edits."""
     phrase = f" {notice.phrase} ".encode()
     parts = seeds(phrase, notice.edits)
-    near = regex.compile(b"(?b)(?:" + regex.escape(phrase) + b"){e<=%d}" % notice.edits)
+    fixed = f" {notice.fixed} ".encode()
+    near = regex.compile(b"(?b)" + regex.escape(fixed).join(
+        b"(?:%s){e<=%d}" % (regex.escape(part), notice.edits) for part in (phrase.split(fixed) if notice.fixed else [phrase])))
 
     def find(text: bytes) -> list[tuple[int, int, int]]:
         starts = set()
@@ -77,7 +81,7 @@ def _finder(notice: Notice) -> Callable[[bytes], list[tuple[int, int, int]]]:
             if start < end or any(s in exact for s in range(low, start + notice.edits + 1)):
                 continue
             hit = near.search(text, low, start + len(phrase) + notice.edits)
-            if hit:
+            if hit and sum(hit.fuzzy_counts) <= notice.edits:
                 found.append((hit.start(), hit.end(), sum(hit.fuzzy_counts)))
                 end = hit.end()
         return sorted(found)

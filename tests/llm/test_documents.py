@@ -182,6 +182,14 @@ def test_edited_notices_are_found(spark):
     assert found[3].notices == [] and (found[4].n_words, found[4].notices) == (0, [])
 
 
+def test_other_licences_are_no_edits_of_mit(spark):
+    texts = [f"Released under the {name} license." for name in ("BSD", "GPL", "ISC", "permit")]
+    texts += ["Relesed under the MIT licence.", "released undr teh MIT license", "Relesed undr teh MIT licence"]
+    found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(n.label, n.edits) for n in r.notices if not n.basic] for r in found} == {
+        0: [], 1: [], 2: [], 3: [], 4: [("mit", 2)], 5: [("mit", 3)], 6: []}
+
+
 def test_top_k_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK", 50)
     monkeypatch.setattr(top_k, "QUERIES", 5)
