@@ -243,6 +243,10 @@ SAID = "Some sentence of the story & more goes on here for a while."
     (f"<body><div class='ad'>Buy this now, it is cheap.</div><div id=content>{STORY}<script>'</p>'</script>{STORY}</div>", f"{SAID} {SAID}"),
     (f"<main>{STORY}</main><section class='comments'><h2>Comments</h2><p>Nice one.</p></section>", SAID),
     ("no tags &lt; at all", "no tags < at all"), ("", ""), (None, ""), ("<p", ""),
+    # Made-up tags with stray quotes, as careless pages have them.
+    (f"<article><p><a title='Don't miss'>One</a> two.</p>{STORY}<p>It's three.</p></article>", f"One two. {SAID} It's three."),
+    (f"<article><p><img alt=Bob's photo>One two.</p>{STORY}</article>", f"One two. {SAID}"),
+    (f"<article><p><a title = 'a > b' href=x?y='z>One</a> two.</p>{STORY}</article>", f"One two. {SAID}"),
 ])
 def test_main_text(spark, page, text):
     found = main_text.main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string"))
