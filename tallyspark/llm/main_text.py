@@ -30,12 +30,15 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("audio button canvas iframe math noscript object script select style svg template textarea title "
+HIDDEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title "
                    "video".split())
+#: Ends a formula that isn't closed; all other tags in a formula are inline.
+LAYOUT = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
+                   "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul".split())
 #: An opening tag ends an open element of its group.
 ENDS = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
 
@@ -56,6 +59,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     blocks = [Block("page", -1, [], False)]
     open_, runs, held = [0], [], []
     links = at = 0
+    formula = False
 
     def end_run() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -78,13 +82,14 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
         if not name:
             continue
         name = name.lower()
+        formula = not closing and not rest.endswith("/") if name == "math" else formula and name not in LAYOUT
         if name in HIDDEN:
             if not closing and not rest.endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
         elif name == "br":
             held.append(" ")
-        elif name in INLINE:
+        elif formula or name in INLINE:
             links = max(0, links + (-1 if closing else 1)) if name == "a" else links
         elif name in VOID:
             end_run()

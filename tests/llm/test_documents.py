@@ -247,6 +247,9 @@ SAID = "Some sentence of the story & more goes on here for a while."
     (f"<article><p><a title='Don't miss'>One</a> two.</p>{STORY}<p>It's three.</p></article>", f"One two. {SAID} It's three."),
     (f"<article><p><img alt=Bob's photo>One two.</p>{STORY}</article>", f"One two. {SAID}"),
     (f"<article><p><a title = 'a > b' href=x?y='z>One</a> two.</p>{STORY}</article>", f"One two. {SAID}"),
+    (f"<article><p>Since <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></semantics></math> holds.</p>{STORY}</article>",
+     f"Since x=2 holds. {SAID}"),
+    (f"<article>{STORY}<p>Take <math><mi>x</mi></p>{STORY}</article><nav><a href=a>Home</a></nav>", f"{SAID} Take x {SAID}"),
 ])
 def test_main_text(spark, page, text):
     found = main_text.main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string"))
