@@ -162,8 +162,9 @@ def _cuts(sized: DataFrame, capacity: dict[tuple, int], taken: dict[tuple, int])
 
 
 def _copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    return rows.join(few(cuts), "members").withColumn(
-        "copies", F.col("whole") + (F.col("draw") <= F.col("cut")).cast("int"))
+    """``rows`` with their ``copies``; sets of sources without words have no cut and get 0."""
+    return rows.join(few(cuts), "members", "left").withColumn(
+        "copies", F.coalesce(F.col("whole") + (F.col("draw") <= F.col("cut")).cast("int"), F.lit(0)))
 
 
 def mix(plan: Mix) -> DataFrame:

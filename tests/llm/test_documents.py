@@ -165,6 +165,14 @@ def test_mix_meets_its_targets(docs, rows):
     assert mixing.take_mix(docs).count() == sum(r.copies for r in taken)
 
 
+def test_mix_keeps_the_rows_of_sources_without_words(spark):
+    rows = [(1, "some words here", "a"), (2, None, "b"), (3, "", "b"), (4, " \t", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for docs, ids in ((table, [1, 2, 3, 4]), (table.where("doc_id > 1"), [2, 3, 4])):
+        taken = {r.doc_id: r.copies for r in mixing.mix(mixing.plan_mix(docs)).collect()}
+        assert sorted(taken) == ids and not any(taken[k] for k in (2, 3, 4))
+
+
 def test_overlapping_sources_share_and_repeat_only_where_needed():
     flow = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 150.0, "b": 60.0})
     assert flow == {("a",): 100, ("a", "b"): 100, ("b",): 10}
