@@ -123,9 +123,13 @@ def test_repeated_passages_equal_a_count_of_all_windows(docs, rows, window):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in found) == expected
 
 
-def test_packing_is_an_exact_round_trip(docs, rows):
+def test_packing_is_an_exact_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # The name of a special token that stands in a text is text.
+    tokenizer.encode_special_tokens = True
+    named = (1000, "It ends with <|endoftext|> and<|endoftext|>goes on.", None, None, None, None)
+    docs, rows = docs.union(spark.createDataFrame([named], COLUMNS)), [named, *rows]
     pieces, filled = defaultdict(bytes), defaultdict(list)
     for r in packing.pack(docs.where("doc_id is not null").distinct(), size=256, block=20).orderBy("doc_id", "start").collect():
         assert len(pieces[r.doc_id]) == 4 * r.start
