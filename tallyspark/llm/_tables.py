@@ -38,3 +38,15 @@ def few(df: DataFrame) -> DataFrame:
     """``df``, to be broadcast if it is proven small now; otherwise unchanged, for
     a shuffled join. Takes narrow, stored tables, as it counts their rows."""
     return F.broadcast(df) if df.limit(FEW_ROWS + 1).count() <= FEW_ROWS else df
+
+
+def join_common(rows: DataFrame, table: DataFrame, key: list[str], common: Column) -> DataFrame:
+    """``rows`` with the one row of ``table`` that has their key, which must exist.
+
+    Keys that very many rows share are marked by ``common``. They are sent to the
+    rows, so that no task gets all rows of such a key. ``rows`` is read twice and
+    should be stored.
+    """
+    sent = few(stored(table.where(common)))
+    others = rows.join(sent.select(*key), key, "left_anti").join(table.where(~common), key)
+    return rows.join(sent, key).unionByName(others)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (exact_duplicates, language, licenses, main_text, mixing, near_duplicates, packing,
-                            repeated_passages, top_k, toxicity)
+                            repeated_passages, sharding, top_k, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     return packing.pack(_table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of equal size, and each document's place in its shard."""
+    return sharding.shard(_table(spark, folder, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
