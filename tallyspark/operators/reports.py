@@ -8,8 +8,8 @@ CREDIT adding nothing:
 * cost_of_sales = sum(debit - credit) on ``COSTOS`` accounts
 * expenses      = sum(debit - credit) on ``GASTOS`` accounts
 
-Each report is one pass: the fact is joined to the small dimensions with
-size-checked broadcast joins (no shuffle of the fact), partially aggregated in
+Each report is one pass: the fact is joined to the small dimensions (which Spark
+broadcasts by their real size, without a shuffle of the fact), partially aggregated in
 every task, and only the per-group partial sums cross the network. Sums are
 exact decimals, reported as ``decimal(38,2)``.
 """
@@ -21,7 +21,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import div_half_up, to_total
+from tallyspark.functions import credit_amount, debit_amount, div_half_up, hash_key, to_money, to_total
 from tallyspark.operators import _duck
 from tallyspark.operators.star import Star
 from tallyspark.schemas import (
@@ -86,6 +86,26 @@ def summarize_fact(fact: DataFrame) -> DataFrame:
                  _line_count(fact).alias("line_count")))
 
 
+def monthly_summary(silver: DataFrame) -> DataFrame:
+    """Silver lines rolled up to month, entity, account and cost centre, with their
+    number and the sums of both sides. Every line counts, also with unknown codes or
+    sides; a missing code is a value of its own."""
+    return silver.groupBy("year", "month", "entity_id", "account_code", "cost_center_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        *(to_total(F.sum(side("entry_type", to_money("amount_usd")))).alias(name)
+          for name, side in (("debit_usd", debit_amount), ("credit_usd", credit_amount))))
+
+
+def star_over_summary(summary: DataFrame, star: Star) -> Star:
+    """``star`` with the monthly summary in place of its fact, for every report that
+    does not ask for single lines or days."""
+    return replace(star, fact=summary.select(
+        *(hash_key(code).alias(key) for code, key in (
+            ("account_code", "account_key"), ("entity_id", "entity_key"), ("cost_center_id", "cost_center_key"))),
+        "account_code", "entity_id", "cost_center_id", F.make_date("year", "month", F.lit(1)).alias("entry_date"),
+        F.col("debit_usd").alias("debit_amount_usd"), F.col("credit_usd").alias("credit_amount_usd"), "line_count"))
+
+
 def _line_count(lines: DataFrame) -> Column:
     """Number of ledger lines: a plain count on the fact, the sum of the
     group sizes on a summary."""

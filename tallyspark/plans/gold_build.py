@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import _duck, audit, cleanse, star
+from tallyspark.sources.snapshots import Places, Snapshots
 
 GOLD_TABLES = ("fact_ledger", "dim_accounts", "dim_entities", "dim_cost_centers",
                "dim_calendar")
-#: Ends the names of tables that are written but not yet published.
-NEW = "__new"
 STAGED_VIEWS = ("stg_ledger", "stg_accounts", "stg_entities", "stg_cost_centers")
 
 
@@ -44,28 +44,37 @@ def expose_staged_views(silver: DataFrame, accounts: DataFrame, entities: DataFr
     return views
 
 
-def stage_tables(gold: star.Star, database: str) -> None:
-    """Write the five new Gold tables beside the published ones. The fact is
-    laid out by date, so that a report over a few months skips other files."""
-    fact = (gold.fact.select(*star.FACT_COLUMNS).repartitionByRange("date_key")
-            .sortWithinPartitions("date_key", "ledger_line_key"))
-    tables = {"fact_ledger": fact, "dim_accounts": gold.accounts, "dim_entities": gold.entities,
-              "dim_cost_centers": gold.cost_centers, "dim_calendar": gold.calendar}
-    for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}{NEW}")
+def gold_tables(spark: SparkSession, database: str, location: str | None = None) -> Snapshots:
+    """The published tables of ``database``, which is created if need be."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    return Snapshots(spark, f"{spark.catalog.getDatabase(database).locationUri}/tables")
 
 
-def switch_tables(spark: SparkSession, database: str) -> None:
-    """Put the staged tables in the place of the published ones."""
-    for name in GOLD_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"ALTER TABLE {database}.{name}{NEW} RENAME TO {database}.{name}")
+def dimension_changes(gold: star.Star) -> list[tuple]:
+    """The four dimensions as :meth:`Snapshots.stage_all` takes them."""
+    return [(name, df.withColumn("part", F.lit(0)), [0]) for name, df in (
+        ("dim_accounts", gold.accounts), ("dim_entities", gold.entities), ("dim_cost_centers", gold.cost_centers),
+        ("dim_calendar", gold.calendar))]
+
+
+def stage_tables(tables: Snapshots, gold: star.Star) -> Places:
+    """Write the five new Gold tables beside the published ones. The fact is
+    laid out by date, so that a report over a few months skips other files."""
+    fact = gold.fact.select(*star.FACT_COLUMNS, F.lit(0).alias("part")).repartitionByRange("date_key")
+    # Whatever the parts of the published fact are, one new part takes their place.
+    places = tables.places()
+    old = set(places.get("fact_ledger", {})) - {0}
+    return tables.stage_all(places, ("fact_ledger", fact, [0], old, ["date_key", "ledger_line_key"]),
+                            *dimension_changes(gold))
 
 
-def publish_tables(spark: SparkSession, gold: star.Star, database: str) -> None:
-    """Fully replace the five Gold tables in ``database``."""
-    stage_tables(gold, database)
-    switch_tables(spark, database)
+def show_tables(spark: SparkSession, tables: Snapshots, database: str, names: Sequence[str] = GOLD_TABLES) -> None:
+    """Catalog views that always show the published rows."""
+    for name in names:
+        shown = tables.read(name)
+        if shown is not None:
+            tables.create_view(f"{database}.{name}", name, [c for c in shown.columns if c != "part"])
 
 
 def gold_star_build(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
@@ -77,32 +86,34 @@ def gold_star_build(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
 
     The new tables are written beside the published ones, the seventeen data
     tests read them, and their result is saved as the table
-    ``quality_findings`` of ``database`` before any published table changes.
+    ``quality_findings`` of ``database``; then all five are published at once.
     Failures are reported, not blocking, unless ``gate`` is true: then a failure
     raises :class:`~tallyspark.operators.audit.QualityGateError` and the
     published tables stay.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    tables = gold_tables(spark, database, location)
     expose_staged_views(silver, accounts, entities, cost_centers)
-    gold = build_star(silver, accounts, entities, cost_centers, calendar)
-    stage_tables(gold, database)
-    findings = audit.quality_suite(published_star(spark, database, NEW))
+    places = stage_tables(tables, build_star(silver, accounts, entities, cost_centers, calendar))
+    findings = audit.quality_suite(_star_of(tables, places))
     findings.coalesce(1).write.mode("overwrite").format("parquet").saveAsTable(
         f"{database}.quality_findings")
     if gate:
         audit.quality_gate(spark.table(f"{database}.quality_findings"))
-    switch_tables(spark, database)
-    return spark.table(f"{database}.fact_ledger")
+    tables.commit(places)
+    show_tables(spark, tables, database)
+    return _star_of(tables, places).fact
+
 
+def _star_of(tables: Snapshots, places: Places) -> star.Star:
+    names = ("fact_ledger", "dim_accounts", "dim_entities", "dim_cost_centers", "dim_calendar")
+    return star.Star(*(tables.read(name, places).drop("part") for name in names))
 
-def published_star(spark: SparkSession, database: str, suffix: str = "") -> star.Star:
-    """The Gold tables of ``database`` as a star schema."""
-    return star.Star(fact=spark.table(f"{database}.fact_ledger{suffix}"),
-                     accounts=spark.table(f"{database}.dim_accounts{suffix}"),
-                     entities=spark.table(f"{database}.dim_entities{suffix}"),
-                     cost_centers=spark.table(f"{database}.dim_cost_centers{suffix}"),
-                     calendar=spark.table(f"{database}.dim_calendar{suffix}"))
+
+def published_star(spark: SparkSession, database: str) -> star.Star:
+    """The Gold tables of ``database`` as published together last; a load that
+    is published meanwhile does not change them."""
+    tables = gold_tables(spark, database)
+    return _star_of(tables, tables.places())
 
 
 def published_objects(spark: SparkSession, database: str) -> DataFrame:
@@ -123,11 +134,10 @@ def publish_star(spark: SparkSession, silver: DataFrame, accounts: DataFrame,
     """Publish the staged views and fully rebuild the five Gold tables
     (no data tests); returns one row per published object with its exact
     row count."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    tables = gold_tables(spark, database, location)
     expose_staged_views(silver, accounts, entities, cost_centers)
-    publish_tables(spark, build_star(silver, accounts, entities, cost_centers, calendar),
-                   database)
+    tables.commit(stage_tables(tables, build_star(silver, accounts, entities, cost_centers, calendar)))
+    show_tables(spark, tables, database)
     return published_objects(spark, database)
 
 

@@ -4,12 +4,14 @@ a time, restartable and idempotent."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyspark.operators import cleanse
+from tallyspark.plans.line_index import LineIndex
 from tallyspark.schemas import LEDGER_KEY, SILVER_COLUMNS
 from tallyspark.session import checkpoint_dir
 from tallyspark.sources.silver import read_silver
@@ -18,28 +20,32 @@ from tallyspark.sources.sinks import write_partitioned
 PARTITIONS = ("year", "month")
 
 
-def applied_loads(spark: SparkSession, state_path: str) -> set[_dt.datetime | None]:
-    """The ``loaded_at`` of every load whose merge completed, from the load log."""
+def applied_loads(spark: SparkSession, state_path: str) -> dict[_dt.datetime | None, int | None]:
+    """The ``loaded_at`` of every load whose merge completed and the rows it had
+    then, from the load log."""
     try:
-        return {row[0] for row in spark.read.parquet(f"{state_path}/log").select("loaded_at").collect()}
+        log = spark.read.option("mergeSchema", True).parquet(f"{state_path}/log")
     except AnalysisException:
-        return set()
+        return {}
+    rows = F.max("rows") if "rows" in log.columns else F.lit(None).cast("long")
+    return {row[0]: row[1] for row in log.groupBy("loaded_at").agg(rows).collect()}
 
 
-def _record(spark: SparkSession, log_path: str, loads: list[_dt.datetime | None]) -> None:
+def _record(spark: SparkSession, log_path: str, loads: dict[_dt.datetime | None, int]) -> None:
     now = _dt.datetime.now()
-    spark.createDataFrame([(load, now) for load in loads],
-                          "loaded_at timestamp_ntz, applied_at timestamp_ntz") \
+    spark.createDataFrame([(load, rows, now) for load, rows in loads.items()],
+                          "loaded_at timestamp_ntz, rows long, applied_at timestamp_ntz") \
         .coalesce(1).write.mode("append").parquet(log_path)
 
 
-def _step(loads: list[_dt.datetime | None]) -> str:
-    """A merge's name lists its loads, so that a stopped merge can be logged."""
-    return ",".join(load.isoformat() if load else "" for load in loads)
+def _step(loads: dict[_dt.datetime | None, int]) -> str:
+    """A merge's name lists its loads and their rows, so that a stopped merge can be logged."""
+    return ",".join(f"{load.isoformat() if load else ''}={rows}" for load, rows in loads.items())
 
 
-def _loads(step: str) -> list[_dt.datetime | None]:
-    return [_dt.datetime.fromisoformat(load) if load else None for load in step.split(",")]
+def _loads(step: str) -> dict[_dt.datetime | None, int]:
+    pairs = (load.partition("=") for load in step.split(","))
+    return {_dt.datetime.fromisoformat(load) if load else None: int(rows or 0) for load, _, rows in pairs}
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -73,7 +79,7 @@ class Staging:
     def stage(self, merged: DataFrame, step: str, touched: list[tuple[int, int]]) -> None:
         """Stage the merged rows of ``touched`` months; a touched month
         without merged rows (its lines all moved away) is emptied on apply."""
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (merged.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*PARTITIONS).parquet(self.data))
         self.spark.createDataFrame(
             [(step, [{"year": y, "month": m} for y, m in touched])],
@@ -103,7 +109,7 @@ def replace_months(rows: DataFrame, path: str, touched: list[tuple[int, int]]
 
 def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
                       stable_months: bool = False, staging: Staging | None = None,
-                      step: str | None = None) -> list[tuple[int, int]]:
+                      step: str | None = None, index: LineIndex | None = None) -> list[tuple[int, int]]:
     """Upsert raw ledger rows into the stored Silver table on
     (entry_id, line_number): a stored row is replaced only by a version with
     a greater ``ingest_seq``.
@@ -117,28 +123,31 @@ def merge_into_silver(spark: SparkSession, lines: DataFrame, silver_path: str,
     staging area under ``step`` (see :class:`Staging`); otherwise they are
     checkpointed. Returns the (year, month) partitions rewritten.
 
-    Finding the month of an older version scans the key columns of the whole
-    stored table. When the producer guarantees that a line's later versions
-    keep its entry month, ``stable_months=True`` skips that scan and only
+    The month of an older version is looked up in ``index``, which reads only the
+    parts that the new lines belong to; without an index the key columns of the whole
+    stored table are scanned. When the producer guarantees that a line's later versions
+    keep its entry month, ``stable_months=True`` skips both and only
     the incoming months are read and rewritten.
     """
     checkpoint_dir(spark)
-    incoming = cleanse.silver_ledger(lines)
-    if not _table_exists(spark, silver_path):
+    incoming = cleanse.silver_ledger(lines).checkpoint(eager=True)
+    exists = _table_exists(spark, silver_path)
+    # listed first, so that a stop before the merge leaves no line unlisted
+    listed = index.add(incoming, read_silver(spark, silver_path) if exists else None) if index else []
+    if not exists:
         # nothing stored yet: a stop part-way leaves only rows of this step,
         # which merging the step again completes
-        incoming = incoming.checkpoint(eager=True)
         write_partitioned(incoming, silver_path, PARTITIONS)
         return [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
     stored = read_silver(spark, silver_path).select(*SILVER_COLUMNS)
     months = incoming.select(*PARTITIONS)
-    if not stable_months:
+    if not stable_months and not index:
         keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in LEDGER_KEY]).distinct()
         same_key = (stored.entry_id.eqNullSafe(keys["_k_entry_id"])
                     & stored.line_number.eqNullSafe(keys["_k_line_number"]))
         months = months.union(stored.join(keys, same_key, "left_semi").select(*PARTITIONS))
     # the touched months: one row per (year, month), a few hundred at most
-    touched = [tuple(r) for r in months.distinct().collect()]
+    touched = listed if index else [tuple(r) for r in months.distinct().collect()]
     if not touched:
         return []
     kept = stored.where(_in_months(touched))
@@ -165,41 +174,54 @@ def in_months(months: list[tuple[int, int]]) -> F.Column:
 def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: str,
                           state_path: str, loads_per_batch: int = 1,
                           max_batches: int | None = None,
-                          stable_months: bool = False) -> DataFrame:
+                          stable_months: bool = False,
+                          after_merge: Callable[[list[tuple[int, int]]], None] | None = None) -> DataFrame:
     """Apply the Bronze ledger to Silver load by load, in order of delivery,
     and return the stored table.
 
     A load is all rows with one ``loaded_at``. The load log under ``state_path``
-    lists every load merged, so a later delivery of the same day is merged too;
+    lists every load merged and its rows, so a later delivery of the same day is
+    merged too, and a load that has grown since is merged again;
     a restarted run goes on with what is not listed, and re-merging an applied
     load changes nothing (the merge keeps the greatest ``ingest_seq`` per line).
     Each merge is staged under ``state_path`` before it replaces stored months,
     so a run stopped in the middle of replacing months is completed from the
-    staged copy on restart and no month is left half-written.
+    staged copy on restart and no month is left half-written. An index under
+    ``state_path`` tells which months hold older versions of a load's lines.
     The loads of ``loads_per_batch`` consecutive days are merged together, which
     gives the same table as merging them one by one. ``max_batches`` stops early
     (as a scheduler stopping the run would). ``stable_months`` is passed to
-    :func:`merge_into_silver`.
+    :func:`merge_into_silver`. ``after_merge`` is called with the months each merge
+    changed, before its loads are logged: after a stop in between it is called again.
     """
     done = applied_loads(spark, state_path)
     staging = Staging(spark, f"{state_path}/_staging")
+    index = None if stable_months else LineIndex(spark, f"{state_path}/lines")
+
+    def finish(loads: dict[_dt.datetime | None, int], touched: list[tuple[int, int]]) -> None:
+        if after_merge and touched:
+            after_merge(touched)
+        _record(spark, f"{state_path}/log", loads)
+
+    def logged(load: _dt.datetime | None, rows: int) -> bool:
+        return load in done and (done[load] is None or rows <= done[load])
+
     staged = staging.staged_step()
-    if staged is not None and not done.issuperset(_loads(staged)):
+    if staged is not None and not all(logged(*load) for load in _loads(staged).items()):
         # the previous run stopped while replacing months: finish that step
-        staging.apply(silver_path)
-        _record(spark, f"{state_path}/log", _loads(staged))
-        done.update(_loads(staged))
-    # one value per load: some thousands over years of loads
-    arrived = bronze.select(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).distinct()
-    days: dict[_dt.date | None, list[_dt.datetime | None]] = {}
-    for (load,) in arrived.orderBy("loaded_at").collect():
-        if load not in done:
-            days.setdefault(load and load.date(), []).append(load)
+        finish(_loads(staged), staging.apply(silver_path))
+        done |= _loads(staged)
+    # one row per load: some thousands over years of loads
+    arrived = bronze.groupBy(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).agg(F.count(F.lit(1)).alias("rows"))
+    days: dict[_dt.date | None, dict[_dt.datetime | None, int]] = {}
+    for load, rows in arrived.orderBy("loaded_at").collect():
+        if not logged(load, rows):
+            days.setdefault(load and load.date(), {})[load] = rows
     nights = list(days.values())
-    batches = [sum(nights[i:i + loads_per_batch], []) for i in range(0, len(nights), loads_per_batch)]
+    batches = [{load: rows for night in nights[i:i + loads_per_batch] for load, rows in night.items()}
+               for i in range(0, len(nights), loads_per_batch)]
     for loads in batches[:max_batches] if max_batches is not None else batches:
         at = F.col("loaded_at").cast("timestamp_ntz")
         rows = bronze.where(at.isin([load for load in loads if load]) | (at.isNull() if None in loads else F.lit(False)))
-        merge_into_silver(spark, rows, silver_path, stable_months, staging, _step(loads))
-        _record(spark, f"{state_path}/log", loads)
+        finish(loads, merge_into_silver(spark, rows, silver_path, stable_months, staging, _step(loads), index))
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)

@@ -39,3 +39,9 @@ def work_path(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)

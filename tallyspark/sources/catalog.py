@@ -23,10 +23,10 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def table_inventory(spark: SparkSession, database: str) -> DataFrame:
-    """Tables of ``database`` (views excluded) with exact row counts,
-    ascending by name, computed as one job over all tables."""
+    """Tables of ``database`` and views that it stores (which published tables
+    are) with exact row counts, ascending by name, computed as one job."""
     names = sorted(t.name for t in spark.catalog.listTables(database)
-                   if t.tableType != "VIEW" and not t.isTemporary)
+                   if not t.isTemporary)
     counts = [spark.table(f"{database}.{n}").groupBy().count()
               .select(F.lit(n).alias("table_name"), F.col("count").alias("row_count"))
               for n in names]

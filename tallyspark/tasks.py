@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import line_key, ustrip
 from tallyspark.operators import audit, cleanse, period_end, posting, reports, star
-from tallyspark.plans import gold_build, incremental, period_close, posting_run, reports_refresh, silver_load
+from tallyspark.plans import gold_build, gold_refresh, incremental, period_close, posting_run, reports_refresh, silver_load
 from tallyspark.schemas import BRONZE_LEDGER, POSTED_COLUMNS, SILVER_COLUMNS
 from tallyspark.session import checkpoint_dir, work_path
 from tallyspark.sources import catalog, sinks
@@ -541,6 +541,17 @@ def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
         location=location, calendar=_ledger_calendar(spark, source_dir))
 
 
+def gold_upsert_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep Gold current load by load (500 nightly loads per merge); returns the
+    monthly summary beside it."""
+    work = work_path(spark, "gold-upsert")
+    database = f"gold_{_run_id(work)}"
+    gold_build.gold_tables(spark, database, f"{work}/{database}")
+    return gold_refresh.gold_upsert_by_load(
+        spark, bronze(spark, source_dir), *_masters(spark, source_dir), database, f"{work}/silver", f"{work}/loads",
+        loads_per_batch=500)
+
+
 def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the staged views and Gold tables; returns their row counts."""
     database, location = _gold_database(spark, "gold-publish")
