@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_metadata
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.schemas import BRONZE_LEDGER
+from tallyspark.session import checkpoint_dir, path_exists
+
+#: So few files are opened one by one, which is faster than a job.
+FEW_FILES = 8
 
 
 class SchemaDriftError(ValueError):
@@ -35,13 +44,38 @@ def verify_schema(found: T.StructType, declared: T.StructType) -> None:
         raise SchemaDriftError("; ".join(problems))
 
 
-def read_bronze(spark: SparkSession, path: str,
-                schema: T.StructType = BRONZE_LEDGER) -> DataFrame:
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The Parquet schema of each file, as text. A file that Arrow cannot reach
+    gets its own name instead, so that Spark looks into it."""
+    for batch in batches:
+        layouts = []
+        for path in batch.column("path").to_pylist():
+            try:
+                storage, name = FileSystem.from_uri(path.removeprefix("file:"))
+                layouts.append(str(read_metadata(name, filesystem=storage).schema).partition("\n")[2])
+            except (OSError, ValueError, NotImplementedError):
+                layouts.append(path)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, pa.string())], [*batch.schema.names, "layout"])
+
+
+def _new_files(spark: SparkSession, path: str, checked: str | None) -> DataFrame:
+    """Name, time and size of the files under ``path`` that ``checked`` does not list."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select("path", "modificationTime", "length"))
+    if checked and path_exists(spark, f"{checked}/_SUCCESS"):
+        files = files.join(spark.read.parquet(checked), files.columns, "left_anti")
+    return files
+
+
+def read_bronze(spark: SparkSession, path: str, schema: T.StructType = BRONZE_LEDGER,
+                checked: str | None = None) -> DataFrame:
     """Read the Bronze ledger against its declared schema, refusing drift.
 
-    The footer of every file is checked first, several at a time; the rows are
-    read lazily with the declared schema, so filters and column pruning still
-    reach the Parquet scan.
+    The footer of every file is checked first: in tasks of one job, after which only
+    one file of each layout found is compared with the declaration. ``checked`` may
+    name a folder that lists the files found right; later reads then check new or
+    replaced files only. The rows are read lazily with the declared schema, so filters
+    and column pruning still reach the Parquet scan.
     """
     def verify(file: str) -> None:
         try:
@@ -49,6 +83,16 @@ def read_bronze(spark: SparkSession, path: str,
         except SchemaDriftError as drift:
             raise SchemaDriftError(f"{file}: {drift}") from None
 
+    rows = spark.read.schema(schema).parquet(path)
+    files = rows.inputFiles()
+    if len(files) > FEW_FILES or checked:
+        checkpoint_dir(spark)
+        tasks = min(len(files) or 1, 4 * spark.sparkContext.defaultParallelism)
+        found = _new_files(spark, path, checked).coalesce(tasks).mapInArrow(
+            _layouts, "path string, modificationTime timestamp, length long, layout string").checkpoint()
+        files = [row[0] for row in found.groupBy("layout").agg(F.min("path")).select("min(path)").collect()]
     with ThreadPoolExecutor(16) as pool:
-        list(pool.map(verify, spark.read.schema(schema).parquet(path).inputFiles()))
-    return spark.read.schema(schema).parquet(path)
+        list(pool.map(verify, files))
+    if checked and files:
+        found.drop("layout").coalesce(1).write.mode("append").parquet(checked)
+    return rows
