@@ -6,7 +6,7 @@ currency and back (exact half-up decimals), numbers the entries globally and
 chronologically, describes them, expands each into a debit and a credit line
 from its posting template, and copies the account attributes on the lines.
 Lookups that miss (entity, rate, template, account) fail the job rather than
-drop money; the master tables are size-checked before being broadcast.
+drop money; Spark broadcasts the master tables by their real size.
 """
 
 from __future__ import annotations
@@ -123,9 +123,9 @@ def convert_currency(events: DataFrame) -> DataFrame:
 EVENTS_PER_PARTITION = 2_000_000
 
 
-def number_entries(events: DataFrame, order: tuple[str, str] = ("event_ts", "event_id"),
-                   partitions: int | None = None) -> DataFrame:
-    """Number events 1..n by ``order`` across the whole input (gap-free,
+def number_entries(events: DataFrame, order: tuple[str, ...] = ("event_ts", "event_id"),
+                   partitions: int | None = None, start: int = 0) -> DataFrame:
+    """Number events from ``start`` + 1 by ``order`` across the whole input (gap-free,
     not restarting each year) and add ``entry_id = GL-<year>-<8+ digits>``.
 
     ``events`` must hold one row per event. The rows are range-partitioned
@@ -165,9 +165,9 @@ def number_entries(events: DataFrame, order: tuple[str, str] = ("event_ts", "eve
             F.lit(0)).alias("_offset"))
     # the offsets hold one row per range partition, so their size is bounded
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    number = (F.col("_offset") + F.col("_row") + 1).cast("long")
+    number = (F.col("_offset") + F.col("_row") + 1 + start).cast("long")
     return (numbered.withColumn("entry_number", number)
-            .withColumn("entry_id", F.format_string("GL-%d-%08d", F.year(order[0]),
+            .withColumn("entry_id", F.format_string("GL-%d-%08d", F.year("event_ts"),
                                                     F.col("entry_number")))
             .drop("_pos", "_part", "_row", "_offset"))
 

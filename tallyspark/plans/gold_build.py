@@ -65,7 +65,7 @@ def stage_tables(tables: Snapshots, gold: star.Star) -> Places:
     # Whatever the parts of the published fact are, one new part takes their place.
     places = tables.places()
     old = set(places.get("fact_ledger", {})) - {0}
-    return tables.stage_all(places, ("fact_ledger", fact, [0], old, ["date_key", "ledger_line_key"]),
+    return tables.stage_all(places, ("fact_ledger", fact, [0], old, ["date_key", "ledger_line_key"], True),
                             *dimension_changes(gold))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import line_key, ustrip
 from tallyspark.operators import audit, cleanse, period_end, posting, reports, star
-from tallyspark.plans import gold_build, gold_refresh, incremental, period_close, posting_run, reports_refresh, silver_load
+from tallyspark.plans import gold_build, gold_refresh, incremental, period_close, posted_events, posting_run, reports_refresh, silver_load
 from tallyspark.schemas import BRONZE_LEDGER, POSTED_COLUMNS, SILVER_COLUMNS
 from tallyspark.session import checkpoint_dir, work_path
 from tallyspark.sources import catalog, sinks
@@ -604,6 +604,14 @@ def events_to_bronze_posting(spark: SparkSession, source_dir: str) -> DataFrame:
     return written.select(*POSTED_COLUMNS)
 
 
+def nightly_event_posting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Post the events day by day of their arrival (500 days of backlog a run) with
+    numbers that go on from run to run; returns the posted ledger."""
+    t = [read_table(spark, source_dir, n) for n in (
+        "business_events", "legal_entities", "posting_templates", "fx_quotes", "fx_bounds", "gl_accounts")]
+    return posted_events.post_received(spark, *t, work_path(spark, "nightly-posting"), days_per_run=500)
+
+
 def silver_upsert_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the ledger to Silver load by load (250 nightly loads per
     merge), then return the stored table."""
