@@ -34,20 +34,20 @@ class Notice(NamedTuple):
 
 #: Basic phrases count where they stand word for word.
 NOTICES = (
-    Notice("gpl", "gnu general public license", 3, True),
-    Notice("apache", "apache license", 1, True),
+    Notice("gpl", "gnu general public license", 3, True, "gnu"),
+    Notice("apache", "apache license", 1, True, "apache"),
     Notice("cc-by", "cc by", 0, True),
     Notice("mit", "mit license", 0, True),
     Notice("mit", "released under the mit license", 3, fixed="mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 7),
-    Notice("apache", "licensed under the apache license", 3),
-    Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("apache", "licensed under the apache license", 3, fixed="apache"),
+    Notice("lgpl", "gnu lesser general public license", 3, fixed="lesser"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 7),
-    Notice("mpl", "mozilla public license", 2),
-    Notice("cc-by", "creative commons attribution", 2),
+    Notice("mpl", "mozilla public license", 2, fixed="mozilla"),
+    Notice("cc-by", "creative commons attribution", 2, fixed="commons"),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("cc-by-sa", "cc by sa", 0),
-    Notice("all-rights-reserved", "all rights reserved", 1),
+    Notice("all-rights-reserved", "all rights reserved", 1, fixed="rights"),
 )
 
 

@@ -33,7 +33,9 @@ _WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no text of the page.
+#: Elements whose content is no text of the page. Without an end tag, those of RAW run
+#: on to the page's end, as in a browser, and the others hide nothing.
+RAW = frozenset("script style textarea title".split())
 HIDDEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title "
                    "video".split())
 #: Ends a formula that isn't closed; all other tags in a formula are inline.
@@ -58,6 +60,8 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     each with its block. Unclosed and stray tags are put up with."""
     blocks = [Block("page", -1, [], False)]
     open_, runs, held = [0], [], []
+    depths: Counter[str] = Counter()  # open elements by tag
+    endless: set[str] = set()
     links = at = 0
     formula = False
 
@@ -84,9 +88,15 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
         name = name.lower()
         formula = not closing and not rest.endswith("/") if name == "math" else formula and name not in LAYOUT
         if name in HIDDEN:
-            if not closing and not rest.endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not closing and not rest.endswith("/") and name not in endless:
+                # Another start tag before the end tag shows that this element was left open.
+                end = re.compile(rf"</{'' if name in RAW else '?'}{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+                if end and end[0][1] == "/":
+                    at = end.end()
+                elif name in RAW:
+                    at = len(page)
+                elif not end:
+                    endless.add(name)
         elif name == "br":
             held.append(" ")
         elif formula or name in INLINE:
@@ -95,19 +105,22 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             end_run()
         elif closing:
             end_run()
-            if any(blocks[k].tag == name for k in open_[1:]):
-                while blocks[open_.pop()].tag != name:
-                    pass
+            while depths[name]:
+                last = blocks[open_.pop()].tag
+                depths[last] -= 1
+                if last == name:
+                    break
             links = 0
         else:
             end_run()
             links = 0
             if blocks[open_[-1]].tag == "p" or blocks[open_[-1]].tag in ENDS.get(name, ()):
-                open_.pop()
+                depths[blocks[open_.pop()].tag] -= 1
             names = {w for found in _NAMES.findall(rest) for w in _WORD.findall("".join(found).lower())} if rest else ()
             labelled = (blocks[open_[-1]].labelled or MARK in rest) and UNMARK not in rest
             blocks.append(Block(name, open_[-1], [f"<{name}>", *sorted(names)], labelled))
             open_.append(len(blocks) - 1)
+            depths[name] += 1
     end_run()
     return blocks, runs
 

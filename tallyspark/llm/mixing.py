@@ -158,7 +158,8 @@ def _cuts(sized: DataFrame, capacity: dict[tuple, int], taken: dict[tuple, int])
         F.col("upto") - F.col("size") / 2 <= F.col("rest"))
     highest = reached.groupBy("members").agg(F.max("draw").alias("cut"))
     return last.join(highest, "members", "left").select(
-        "members", "whole", F.coalesce("cut", F.shiftleft("bin", 53) - 1).alias("cut"))
+        "members", "whole", F.when(F.col("rest") == 0, -1).otherwise(
+            F.coalesce("cut", F.shiftleft("bin", 53) - 1)).alias("cut"))
 
 
 def _copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:

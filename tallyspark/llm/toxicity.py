@@ -28,8 +28,9 @@ MOST_OTHERS = 20_000
 #: The surest features enter the model.
 MOST_FEATURES = 512
 
-#: Lengths of word beginnings in bytes; the last takes the whole word.
-BEGINNINGS = (4, 5, 6, 64)
+#: Lengths of word beginnings in bytes, besides the whole word.
+BEGINNINGS = (4, 5, 6)
+WHOLE = 64
 
 #: Standard errors by which a feature's rate in toxic texts must exceed its rate in clean ones.
 CERTAINTY = 4.0
@@ -64,9 +65,16 @@ def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def _found(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = b"\n".join(held).translate(LOWER)
     starts, ends = word_bounds(data, LETTERS)
-    owner = np.searchsorted(np.cumsum([len(x) + 1 for x in held]), starts, "right")
+    begins = np.cumsum([len(x) + 1 for x in held])
+    owner = np.searchsorted(begins, starts, "right")
     kinds = [mix(hashes(data, starts, np.minimum(ends, starts + n)) + np.uint64(n)) for n in BEGINNINGS]
-    return np.tile(owner, len(kinds)), np.concatenate(kinds)
+    kinds.append(mix(hashes(data, starts, ends) + np.uint64(WHOLE)))
+    # Scripts without spaces (Chinese, Japanese, Thai) tell by pairs of letters, of three bytes each.
+    codes = np.frombuffer(data, np.uint8)
+    letters = np.flatnonzero((codes == 0xE0) | ((codes >= 0xE3) & (codes <= 0xED)))
+    pairs = letters[:-1][np.diff(letters) == 3]
+    kinds.append(mix(hashes(data, pairs, pairs + 6) + np.uint64(WHOLE + 1)))
+    return np.concatenate([np.tile(owner, len(kinds) - 1), np.searchsorted(begins, pairs, "right")]), np.concatenate(kinds)
 
 
 def _text_sets(batch: pa.RecordBatch, wanted: np.ndarray | None) -> Iterator[np.ndarray]:
@@ -153,7 +161,8 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Mod
     inside = np.zeros(len(found))
     there, often = _counts(others, 1, found)
     inside[np.searchsorted(found, there)] = often / n_others
-    prior = min(max(prior or confirmed / total, 0.001), 0.5)
+    # A given prior holds as it is; the share of confirmed rows is no more than a guess.
+    prior = min(max(prior, 0.001), 0.999) if prior else min(max(confirmed / total, 0.001), 0.5)
     rate = times / n_toxic
     clean = np.clip((inside - prior * rate) / (1 - prior), 0, 1)
     both = np.clip(inside, 1e-6, 0.5)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -194,6 +195,19 @@ def test_edited_notices_are_found(spark):
     assert found[3].notices == [] and (found[4].n_words, found[4].notices) == (0, [])
 
 
+def test_the_telling_word_of_a_licence_bears_no_edits(spark):
+    texts = ["Licensed under the Apple License", "Cache License", "licensed undr the Apache licence", "apache licence"]
+    found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: {n.label for n in r.notices} for r in found} == {0: set(), 1: set(), 2: {"apache"}, 3: {"apache"}}
+
+
+def test_blank_texts_come_no_more_often_than_others(spark):
+    rows = [(k, "word " * 20 if k % 3 else " ", "small") for k in range(60)] + [(100 + k, "word " * 500, "large") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {r.doc_id: r.copies for r in mixing.mix(mixing.plan_mix(docs)).collect()}
+    assert max(copies.values()) == 2 and copies[1] == 2
+
+
 def test_other_licences_are_no_edits_of_mit(spark):
     texts = [f"Released under the {name} license." for name in ("BSD", "GPL", "ISC", "permit")]
     texts += ["Relesed under the MIT licence.", "released undr teh MIT license", "Relesed undr teh MIT licence"]
@@ -246,6 +260,16 @@ def test_toxic_words_are_learnt_from_confirmed_examples(spark):
     assert toxicity.toxicity(table, none).where("score >= 0.5").count() == 0
 
 
+def test_toxic_words_tell_in_texts_without_spaces(spark):
+    draw = random.Random(6)
+    # Made-up sentences of Chinese characters; the pair at the end stands for an insult.
+    texts = ["".join(draw.choices("天地人山水火木金土日月星", k=60)) + ("鬼怪" if k % 4 == 0 else "") for k in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(table, toxicity.train(table, labels)).collect()}
+    assert min(scores[k] for k in range(300, 400, 4)) > max(scores[k] for k in range(300, 400) if k % 4)
+
+
 STORY = "<p>Some sentence of the story &amp; more goes on here for a while.</p>"
 SAID = "Some sentence of the story & more goes on here for a while."
 
@@ -261,6 +285,10 @@ SAID = "Some sentence of the story & more goes on here for a while."
     (f"<article><p><a title = 'a > b' href=x?y='z>One</a> two.</p>{STORY}</article>", f"One two. {SAID}"),
     (f"<article><p>Since <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></semantics></math> holds.</p>{STORY}</article>",
      f"Since x=2 holds. {SAID}"),
+    # Elements that were left open hide nothing, nor do stray end tags.
+    (f"<article>{STORY}<button>More{STORY}</article>", f"{SAID} More {SAID}"),
+    (f"<article>{STORY}<video src=a>{STORY}</section></article><form><button>Send</button></form>", f"{SAID} {SAID}"),
+    (f"<article>{STORY}<video>No video.</video>{STORY}</article>", f"{SAID} {SAID}"),
     (f"<article>{STORY}<p>Take <math><mi>x</mi></p>{STORY}</article><nav><a href=a>Home</a></nav>", f"{SAID} Take x {SAID}"),
 ])
 def test_main_text(spark, page, text):
@@ -296,3 +324,9 @@ def test_empty_tables(nothing, spark):
                   language.identify(nothing, language.learn(nothing)), toxicity.drop_toxic(nothing, labels, nothing),
                   main_text.main_text(pages)):
         assert found.count() == 0
+
+
+def test_a_page_of_open_and_stray_tags_takes_seconds():
+    start = time.monotonic()
+    blocks, _ = main_text.parse("<div><b></i></section><canvas>x" * 50_000)
+    assert len(blocks) == 50_001 and time.monotonic() - start < 20
