@@ -3,14 +3,15 @@
 Fagin's threshold algorithm: in a block of vectors every dimension has its
 values in order. A query reads all orders from their best ends, scores what it
 meets in full and stops once the best product that the values next in line could
-make is below its k-th result. Blocks are searched apart and their results
-merged.
+make is below its k-th result. Every vector goes to one block, whose orders are
+sorted once; the queries stream past the blocks and their results are merged.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,8 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm._tables import stored
 
-#: Vectors in a block, and queries that one task puts to it.
+#: Vectors in a block.
 BLOCK = 8192
-QUERIES = 1024
 
 #: Places of every order that a query reads first; each further read doubles them.
 FIRST_DEPTH = 32
@@ -37,7 +37,7 @@ def scaled(vector: Column) -> Column:
 
 def threshold_search(vectors: np.ndarray, ids: np.ndarray, orders: np.ndarray, query: np.ndarray, own: int,
                      k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and products of the ``k`` best rows but those with id ``own``; equal
+    """Places and products of the ``k`` best rows but the one at place ``own``; equal
     products go to smaller ids. ``orders`` has each dimension's rows, ascending."""
     used = np.flatnonzero(query)
     up = query[used] < 0
@@ -55,7 +55,7 @@ def threshold_search(vectors: np.ndarray, ids: np.ndarray, orders: np.ndarray, q
         fresh &= ~seen
         seen |= fresh
         new = np.flatnonzero(fresh)
-        new = new[ids[new] != own]
+        new = new[new != own]
         rows, products = np.concatenate([rows, new]), np.concatenate([products, vectors[new] @ query])
         best = np.lexsort((ids[rows], -products))[:k]
         rows, products = rows[best], products[best]
@@ -65,49 +65,67 @@ def threshold_search(vectors: np.ndarray, ids: np.ndarray, orders: np.ndarray, q
         if len(rows) == k and vectors[last, used] @ query[used] < products[-1]:
             break
         read, depth = depth, 2 * depth
-    return ids[rows], products
-
-
-def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(block):
-            vectors, ids = np.stack(block["vector"].to_list()), block["vec_id"].to_numpy()
-            orders = np.argsort(vectors, axis=0, kind="stable")
-            for own, query in zip(queries["vec_id"], queries["vector"], strict=True):
-                found, products = threshold_search(vectors, ids, orders, np.asarray(query), own, k)
-                out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": products.astype(np.int64)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+    return rows, products
+
+
+def _searcher(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Reads the vectors of a block, then the queries put to it, batch by batch."""
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for frame in frames for part in frame.groupby(["length", "block", "asks"], sort=True))
+        for _, block in groupby(parts, key=lambda part: part[0][:2]):
+            held: list[pd.DataFrame] = []
+            vectors = None
+            for (_, _, asks), rows in block:
+                if not asks:
+                    held.append(rows)
+                    continue
+                if not held:
+                    continue
+                if vectors is None:
+                    table = pd.concat(held)
+                    vectors = np.stack(table["vector"].to_list())
+                    ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
+                    orders = np.argsort(vectors, axis=0, kind="stable")
+                yield pd.concat([answer(vectors, ids, copies, orders, *row) for row in
+                                 zip(rows["vec_id"], rows["row"], rows["copies"], rows["vector"], strict=True)])
+
+    def answer(vectors: np.ndarray, ids: np.ndarray, copies: np.ndarray, orders: np.ndarray, query_id: int, row: int,
+               asked: int, query: np.ndarray) -> pd.DataFrame:
+        same = np.flatnonzero(ids == query_id)
+        same = same[(vectors[same] == query).all(axis=1)]
+        alone = int(same[0]) if len(same) and copies[same[0]] == 1 else -1
+        found, products = threshold_search(vectors, ids, orders, query, alone, k)
+        return pd.DataFrame({"query_id": query_id, "row": row, "asked": asked, "vec_id": ids[found],
+                             "score": products.astype(np.int64), "copies": copies[found] - np.isin(found, same)})
 
     return search
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
-    """The ``k`` best matches of every query among all other vectors.
+    """The ``k`` best matches of every query among all other rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries
     among its rows. Products are of whole numbers floor(256 x), so they are exact
     (up to 2^53). Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     ties go to the smaller id, and a query with fewer candidates has fewer rows.
-    Rows without an id or a sound vector take no part, vectors of another length
-    are no candidates, a vector with the query's id is not its match, and rows
-    that repeat both columns count once.
+    Rows without an id or a sound vector take no part, and vectors of another
+    length are no candidates. Every row counts, also one that repeats another:
+    it takes a rank of its own, is a match of its double, and is answered itself.
     """
     sound = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), scaled(F.col("embedding")).alias("vector"),
-                                  F.coalesce(is_query, F.lit(False)).alias("asks"))
-                   .where("vec_id is not null and vector is not null").distinct())
-    total, asking = sound.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, groups = (max(1, math.ceil(n / size)) for n, size in ((total, BLOCK), (asking, QUERIES)))
-    key = ["length", "block", "queries"]
-
-    def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return rows.select("vec_id", "vector", F.size("vector").alias("length"),
-                           F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int").alias(own),
-                           F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
-
-    found = (dealt(sound.where("asks"), "queries", groups, "block", blocks).groupBy(*key)
-             .cogroup(dealt(sound, "block", blocks, "queries", groups).groupBy(*key))
-             .applyInPandas(_searcher(k), "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+                                  F.coalesce(is_query, F.lit(False)).alias("query"))
+                   .where("vec_id is not null and vector is not null")
+                   .groupBy("vec_id", "vector").agg(F.count("*").alias("copies"), F.max("query").alias("query")))
+    blocks = max(1, math.ceil(sound.count() / BLOCK))
+    row = F.xxhash64("vec_id", "vector")
+    narrow = [F.size("vector").alias("length"), "vec_id", row.alias("row"), "copies", "vector"]
+    held = sound.select(*narrow, F.lit(False).alias("asks"), F.pmod(row, F.lit(blocks)).cast("int").alias("block"))
+    asking = sound.where("query").select(*narrow, F.lit(True).alias("asks"),
+                                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    found = (held.unionByName(asking).repartition("length", "block").sortWithinPartitions("length", "block", "asks")
+             .mapInPandas(_searcher(k), "query_id long, row long, asked long, vec_id long, score long, copies long"))
+    order = Window.partitionBy("query_id", "row").orderBy(F.desc("score"), "vec_id")
+    each = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least("copies", F.lit(k)))))
+    return (each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "asked"))).select("query_id", "rank", "vec_id", "score"))
