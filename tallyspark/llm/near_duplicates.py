@@ -28,6 +28,9 @@ THRESHOLD = 0.8
 RECALL = 0.999
 MOST_HASHES = 128
 
+#: Larger groups of candidates are told apart by longer bands.
+LARGE_GROUP = 100
+
 #: A block of candidates holds about so many texts and n-grams.
 BLOCK_TEXTS = 512
 BLOCK_GRAMS = 2_000_000
@@ -38,13 +41,27 @@ def banding(threshold: float = THRESHOLD, recall: float = RECALL, most: int = MO
     hashes that finds a pair of exactly ``threshold`` with chance ``recall``."""
     best = (most, 1)
     for rows in range(1, most + 1):
-        bands = max(1, math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))) if threshold < 1 else 1
+        bands = bands_of(rows, threshold, recall)
         if bands * rows > most:
             break
         best = (bands, rows)
     return best
 
 
+def bands_of(rows: int, threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+    """Bands of ``rows`` hashes that find a pair of exactly ``threshold`` with chance ``recall``."""
+    return max(1, math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))) if threshold < 1 else 1
+
+
+def longer_rows(texts: int, threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+    """Rows a band at which a text meets less than half a text by chance among
+    ``texts`` that share a third of what near-duplicates do."""
+    rows = 1
+    while bands_of(rows, threshold, recall) * (threshold / 3) ** rows * texts > 0.5:
+        rows += 1
+    return rows
+
+
 def _grams(words: np.ndarray, size: int) -> np.ndarray:
     """The distinct n-grams of a text; one of fewer words is a single n-gram."""
     return np.unique(window_hashes(words, min(size, len(words)) or 1))
@@ -149,6 +166,23 @@ def _linked(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
     return linked
 
 
+def _each(recall: float) -> float:
+    """Short and long bands may each miss a pair, so each may miss half as many."""
+    return (1 + recall) / 2
+
+
+def signed_sets(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD,
+                recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
+    """Every row with its bands, and the distinct n-gram sets with theirs."""
+    bands, rows = banding(threshold, _each(recall))
+    signed = stored(documents(docs).select("doc_id", "text", *row_key("doc_id", "text")).mapInArrow(
+        _signer(words, bands, rows),
+        "doc_id long, key1 long, key2 long, set_id long, set_check long, n_grams int, bands array<long>"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key1", "key2")
+    return signed, stored(signed.groupBy("set_id", "set_check", "n_grams").agg(
+        F.count("*").alias("copies"), F.min(order).alias("first"), F.first("bands").alias("bands")))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD,
                     recall: float = RECALL) -> DataFrame:
     """The class of near-duplicates of every document.
@@ -164,18 +198,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
     all kept or all dropped here; ``drop_near_duplicates`` keeps one. Ids may be
     null or repeated; a null id sorts last.
     """
-    bands, rows = banding(threshold, recall)
-    signed = stored(documents(docs).select("doc_id", "text", *row_key("doc_id", "text")).mapInArrow(
-        _signer(words, bands, rows),
-        "doc_id long, key1 long, key2 long, set_id long, set_check long, n_grams int, bands array<long>"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key1", "key2")
-    sets = stored(signed.groupBy("set_id", "set_check", "n_grams").agg(
-        F.count("*").alias("copies"), F.min(order).alias("first"), F.first("bands").alias("bands")))
-
-    places = sets.select("set_id", F.explode("bands").alias("band"))
-    leaders = stored(places.groupBy("band").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-                     .where("n > 1").select("band", "leader"))
-    groups = stored(components(places.join(leaders, "band").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))))
+    signed, sets = signed_sets(docs, words, threshold, recall)
+    groups = _told_apart(docs, sets, _meeting(sets), words, threshold, _each(recall))
     links = stored(_verified(docs, sets, groups, words, threshold))
 
     roots = components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
@@ -192,6 +216,33 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
         ((F.col("key1") == F.col("head.key1")) & (F.col("key2") == F.col("head.key2"))).alias("kept"), *KEY)
 
 
+def _meeting(signed: DataFrame) -> DataFrame:
+    """Groups of texts tied by common bands: ``node`` and ``root``."""
+    places = signed.select("set_id", F.explode("bands").alias("band"))
+    leaders = stored(places.groupBy("band").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
+                     .where("n > 1").select("band", "leader"))
+    return stored(components(places.join(leaders, "band").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))))
+
+
+def _told_apart(docs: DataFrame, sets: DataFrame, groups: DataFrame, words: int, threshold: float,
+                recall: float) -> DataFrame:
+    """``groups`` with the large ones formed anew by longer bands. Texts that share
+    a passage, but are no near copies, meet in short bands and then part here."""
+    sizes = stored(groups.groupBy("root").agg(F.count("*").alias("texts")).where(F.col("texts") > LARGE_GROUP))
+    largest = sizes.agg(F.max("texts")).first()[0]
+    if largest is None:
+        return groups
+    rows = longer_rows(largest, threshold, recall)
+    members = groups.join(sizes, "root").join(sets, F.col("node") == F.col("set_id")).select(
+        F.col("set_id").alias("doc_id"), F.col("first.key1").alias("key1"), F.col("first.key2").alias("key2"))
+    texts = documents(docs).select("text", *row_key("doc_id", "text")).join(members, KEY)
+    signed = stored(texts.select("doc_id", "text", *KEY).mapInArrow(
+        _signer(words, bands_of(rows, threshold, recall), rows),
+        "doc_id long, key1 long, key2 long, set_id long, set_check long, n_grams int, bands array<long>")
+        .select("set_id", "bands"))
+    return groups.join(sizes, "root", "left_anti").select("node", "root").unionByName(_meeting(signed))
+
+
 def _verified(docs: DataFrame, sets: DataFrame, groups: DataFrame, words: int, threshold: float) -> DataFrame:
     """Links found among candidates: per text and pair of blocks, its number of
     links and the smallest text it is tied to."""
