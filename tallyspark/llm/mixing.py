@@ -4,7 +4,8 @@ Documents are counted by the set of sources they belong to. A minimum-cost flow
 on that small graph sends each set's words to the quotas of its sources, where
 every further repetition of a text costs more. The documents that make up each
 flow are then drawn by a seeded hash; a draw below a set's cut is taken once
-more, so the decision needs no shuffle of the texts.
+more, so the decision needs no shuffle of the texts. Equal rows draw alike; where
+a cut falls among them, they are counted off.
 """
 
 from __future__ import annotations
@@ -44,6 +45,17 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS, sh
     return out
 
 
+def mix_flow(capacity: dict[tuple, int], quotas: dict[str | None, float], most: int = MOST_COPIES) -> dict[tuple, int]:
+    """Words to take of each set of sources, repetitions counted. A source whose
+    documents are all its own needs no search; ``route`` settles the others."""
+    shared = {source for members in capacity if len(members) > 1 for source in members}
+    own = {members: min(round(quotas[members[0]]), words * most) for members, words in capacity.items()
+           if len(members) == 1 and members[0] not in shared}
+    others = {members: words for members, words in capacity.items() if members not in own}
+    return own | (route(others, {source: quotas[source] for members in others for source in members}, most)
+                  if others else {})
+
+
 def route(capacity: dict[tuple, int], quotas: dict[str | None, float], most: int = MOST_COPIES) -> dict[tuple, int]:
     """Words to take of each set of sources, repetitions counted.
 
@@ -96,8 +108,8 @@ def route(capacity: dict[tuple, int], quotas: dict[str | None, float], most: int
 
 class Mix(NamedTuple):
     """``sized``: doc_id, members, size and draw of every document. ``cuts``:
-    members, whole copies of all their documents, and the highest draw that
-    brings one more. ``sizes`` and ``wanted``: words by source."""
+    members, whole copies of all their documents, the highest draw that brings one
+    more, how many rows have that draw and how many of them get it. ``sizes`` and ``wanted``: words by source."""
 
     sized: DataFrame
     cuts: DataFrame
@@ -112,7 +124,7 @@ def plan_mix(docs: DataFrame, members: Column | None = None, weights: Sequence[f
     ``docs`` has ``doc_id``, ``text`` and ``source``; ``members`` is an array of
     all sources of a document, ``source`` alone by default. A word is what white
     space separates. A null source is a source of its own, a null text has size
-    0, equal rows draw alike, and an empty table gives empty tables. Only totals
+    0, and an empty table gives empty tables. Only totals
     by source and by set of sources reach the driver.
     """
     sized = stored(docs.select(
@@ -126,7 +138,7 @@ def plan_mix(docs: DataFrame, members: Column | None = None, weights: Sequence[f
         for source in each:
             sizes[source] += words
     wanted = targets(sizes, weights, share, most)
-    return Mix(sized, stored(_cuts(sized, capacity, route(capacity, wanted, most))), dict(sizes), wanted)
+    return Mix(sized, stored(_cuts(sized, capacity, mix_flow(capacity, wanted, most))), dict(sizes), wanted)
 
 
 def _members(members: Column | None) -> Column:
@@ -143,29 +155,52 @@ def _cuts(sized: DataFrame, capacity: dict[tuple, int], taken: dict[tuple, int])
     then among the documents of the one bin where the words run out."""
     rows = [(list(m), taken[m] // words if words else 0, taken[m] % words if words else 0)
             for m, words in capacity.items()]
-    asked = F.broadcast(sized.sparkSession.createDataFrame(rows, "members array<string>, whole int, rest long"))
+    asked = few(sized.sparkSession.createDataFrame(rows, "members array<string>, whole int, rest long"))
     bin_ = F.shiftright("draw", 53)
     bins = sized.groupBy("members", bin_.alias("bin")).agg(F.sum("size").alias("words"))
     order = Window.partitionBy("members").orderBy("bin")
-    last = (bins.withColumn("above", F.sum("words").over(order)).withColumn("before", F.col("above") - F.col("words"))
-            .join(asked, "members").where("before <= rest and rest < above")
-            .groupBy("members").agg(F.min(F.struct("bin", "before", "rest", "whole")).alias("at"))
-            .select("members", "at.*"))
-    inside = sized.withColumn("bin", bin_).join(F.broadcast(last), ["members", "bin"])
-    order = Window.partitionBy("members").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0)
+    last = stored(
+        bins.withColumn("above", F.sum("words").over(order)).withColumn("before", F.col("above") - F.col("words"))
+        .join(asked, "members").where("before <= rest and rest < above")
+        .groupBy("members").agg(F.min(F.struct("bin", "before", "rest", "whole")).alias("at"))
+        .select("members", "at.*"))
+    equal = (sized.withColumn("bin", bin_).join(few(last), ["members", "bin"])
+             .groupBy("members", "draw", "before", "rest").agg(F.count("*").alias("rows"), F.max("size").alias("size")))
+    words = F.col("rows") * F.col("size")
+    order = Window.partitionBy("members").orderBy("draw")
+    room = F.col("rest") - F.col("before") - F.sum(words).over(order) + words
     # A document that crosses the line is in if that brings the sum nearer to it.
-    reached = inside.withColumn("upto", F.col("before") + F.sum("size").over(order)).where(
-        F.col("upto") - F.col("size") / 2 <= F.col("rest"))
-    highest = reached.groupBy("members").agg(F.max("draw").alias("cut"))
+    reached = equal.withColumn("more", F.when(F.col("size") == 0, F.when(room >= 0, F.col("rows")).otherwise(0)).otherwise(
+        F.least("rows", F.floor(room / F.col("size") + 0.5)))).where("more > 0")
+    highest = reached.groupBy("members").agg(F.max(F.struct("draw", "rows", "more")).alias("at"))
+    some = F.col("rest") > 0
     return last.join(highest, "members", "left").select(
-        "members", "whole", F.when(F.col("rest") == 0, -1).otherwise(
-            F.coalesce("cut", F.shiftleft("bin", 53) - 1)).alias("cut"))
+        "members", "whole", F.when(some, F.coalesce("at.draw", F.shiftleft("bin", 53) - 1)).otherwise(-1).alias("cut"),
+        F.when(some, F.coalesce("at.rows", F.lit(0))).otherwise(0).alias("rows"),
+        F.when(some, F.coalesce("at.more", F.lit(0))).otherwise(0).alias("more"))
 
 
 def _copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """``rows`` with their ``copies``; sets of sources without words have no cut and get 0."""
-    return rows.join(few(cuts), "members", "left").withColumn(
+    split = stored(cuts.where("more < rows"))
+    drawn = rows.join(few(cuts), "members", "left").withColumn(
         "copies", F.coalesce(F.col("whole") + (F.col("draw") <= F.col("cut")).cast("int"), F.lit(0)))
+    if split.isEmpty():
+        return drawn
+    at_cut = F.coalesce((F.col("draw") == F.col("cut")) & (F.col("more") < F.col("rows")), F.lit(False))
+    return drawn.where(~at_cut).unionByName(_counted_off(drawn.where(at_cut)))
+
+
+def _counted_off(equal: DataFrame) -> DataFrame:
+    """Of rows that draw alike, ``more`` get the further copy. They are numbered
+    within parts, after the rows of the parts before, so that no task gets all."""
+    parts = stored(equal.withColumn("part", F.spark_partition_id()))
+    before = Window.partitionBy("members").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("members", "part").agg(F.count("*").alias("n")).select(
+        "members", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("members", "part").orderBy("draw")) + F.col("start")
+    return parts.join(starts, ["members", "part"]).withColumn(
+        "copies", F.col("whole") + (place <= F.col("more")).cast("int")).drop("part", "start")
 
 
 def mix(plan: Mix) -> DataFrame:

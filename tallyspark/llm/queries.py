@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import (exact_duplicates, language, licenses, main_text, mixing, near_duplicates, packing,
                             repeated_passages, sharding, top_k, toxicity)
+from tallyspark.llm._tables import few
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,7 +75,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     by_source = spark.createDataFrame([(s, plan.sizes[s], plan.wanted[s]) for s in plan.sizes],
                                       "source string, source_size long, target double")
     taken = mixing.mix(plan).withColumn("source", F.col("members")[0])
-    return taken.join(F.broadcast(by_source), taken.source.eqNullSafe(by_source.source)).select(
+    return taken.join(few(by_source), taken.source.eqNullSafe(by_source.source)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -77,6 +77,21 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert {(r.class_id, r.n_links, r.class_size) for r in found.collect()} == {(0, 29, 30)}
 
 
+def test_texts_that_share_a_passage_form_no_large_group(spark):
+    draw = random.Random(8)
+    notice = invented(draw, 60)
+    texts = [f"{notice} {invented(draw, 100)}" for _ in range(4000)]
+    texts += [f"{text} end" for text in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    signed = near_duplicates.signed_sets(docs)[1]
+    met = near_duplicates._meeting(signed)
+    assert met.groupBy("root").count().agg(F.max("count")).first()[0] > near_duplicates.LARGE_GROUP
+    apart = near_duplicates._told_apart(docs, signed, met, 5, 0.8, 0.9995)
+    assert apart.groupBy("root").count().agg(F.max("count")).first()[0] < 20
+    classes = near_duplicates.near_duplicates(docs).where("class_size > 1").collect()
+    assert {(r.doc_id % 4000, r.class_id) for r in classes} == {(k, k) for k in range(20)} and len(classes) == 40
+
+
 def test_banding_reaches_its_recall():
     for threshold in (0.5, 0.8, 0.95):
         bands, size = near_duplicates.banding(threshold, 0.99)
@@ -184,6 +199,33 @@ def test_overlapping_sources_share_and_repeat_only_where_needed():
     assert mixing.targets({"a": 10, "b": 1000, None: 10}, share=1.0) == {"a": 20.0, "b": 980.0, None: 20.0}
 
 
+def test_equal_rows_meet_their_target(spark):
+    rows = [(7, "word " * 50, "a")] * 10 + [(k, "word " * 10, "b") for k in range(100, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(docs)
+    taken = mixing.mix(plan).collect()
+    assert len(taken) == 110 and max(r.copies for r in taken) <= 2
+    for source, size in (("a", 50), ("b", 10)):
+        words = sum(r.size * r.copies for r in taken if list(r.members) == [source])
+        assert abs(words - plan.wanted[source]) <= size
+    assert mixing.take_mix(docs).count() == sum(r.copies for r in taken)
+
+
+def test_part_of_the_equal_rows_is_taken_again(spark):
+    docs = spark.createDataFrame([(7, "word " * 50, "a")] * 10, "doc_id long, text string, source string")
+    for share, copies in ((0.7, 7), (1.3, 13), (2.0, 20)):
+        assert mixing.take_mix(docs.repartition(4), share=share).count() == copies
+
+
+def test_many_separate_sources_need_no_search():
+    start = time.monotonic()
+    flow = mixing.mix_flow({(f"s{k}",): 100 for k in range(100_000)}, {f"s{k}": 150.0 for k in range(100_000)})
+    assert set(flow.values()) == {150} and time.monotonic() - start < 10
+    capacity = {("a",): 90, ("a", "b"): 60, ("b",): 10, ("c",): 40, ("d",): 5}
+    quotas = {"a": 150.0, "b": 60.0, "c": 60.0, "d": 30.0}
+    assert sum(mixing.mix_flow(capacity, quotas).values()) == sum(mixing.route(capacity, quotas).values()) == 280
+
+
 def test_edited_notices_are_found(spark):
     texts = ["This is free under the GNU General Public License, v3. MIT license; mit LICENSE",
              "Licenced under the Apachee License", "gnu genral publik license", "a commit license", None]
@@ -218,7 +260,6 @@ def test_other_licences_are_no_edits_of_mit(spark):
 
 def test_top_k_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK", 50)
-    monkeypatch.setattr(top_k, "QUERIES", 5)
     draw = np.random.default_rng(5)
     vectors = {k: draw.normal(size=6).round(1).tolist() for k in range(200)}
     vectors |= {k: [0.0] * 6 for k in (10, 11)} | {20: vectors[30]}
@@ -232,6 +273,16 @@ def test_top_k_equals_all_products(spark, monkeypatch):
     assert {tuple(r) for r in top_k.top_k(table, F.col("vec_id") % 10 == 0).collect()} == expected
 
 
+def test_a_repeated_vector_takes_two_ranks(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.25, 0.0]), (4, [0.5, 0.0]), (4, [0.5, 0.0])]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                        F.col("vec_id").isin(0, 4), k=4).collect()
+    assert sorted(tuple(r) for r in found if r.query_id == 0) == [
+        (0, 1, 1, 32768), (0, 2, 1, 32768), (0, 3, 4, 32768), (0, 4, 4, 32768)]
+    assert sorted((r.rank, r.vec_id) for r in found if r.query_id == 4) == [
+        (1, 0), (1, 0), (2, 1), (2, 1), (3, 1), (3, 1), (4, 4), (4, 4)]
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(2)
     kinds = {"aa": ["kala", "lamu", "maka", "uulak"], "bb": ["stri", "prost", "trisp", "éprit"]}
