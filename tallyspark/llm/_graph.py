@@ -17,8 +17,9 @@ def components(edges: DataFrame) -> DataFrame:
     passes that grows with the logarithm of its size; no node's neighbours are
     gathered in one place, only their minimum is taken.
     """
-    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct())
+    # The first small-star step leaves few of the many links among close groups.
+    links = stored(_small_star(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
     state = _state(links)
     while state[0]:
         links = stored(_small_star(_large_star(links)))
@@ -39,7 +40,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Ties every larger neighbour of a node to the smallest node around it."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
