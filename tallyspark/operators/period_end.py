@@ -28,13 +28,14 @@ RETAINED_EARNINGS = "3.3.01.01"
 CASH_ACCOUNTS = "1.1.05."
 CLOSING_DAY = 11
 REPEAT_DAYS = 7
+ANNUAL_PLANS = "4.1.03.01"
 
 
 def _sides(lines: DataFrame) -> tuple[Column, Column]:
     return tuple(side("entry_type", "amount_usd") for side in (debit_amount, credit_amount))
 
 
-def _every_month(moved: DataFrame, keys: Sequence[str], last: _dt.date | None) -> DataFrame:
+def _every_month(moved: DataFrame, keys: Sequence[str], last: _dt.date | Column | None) -> DataFrame:
     """Repeats each row of month ``moved_in`` for all months up to the next row
     of its ``keys``, or up to ``last``, as ``month_start``."""
     order = Window.partitionBy(*keys).orderBy("moved_in")
@@ -110,6 +111,33 @@ def cash_flow_by_month(silver: DataFrame, accounts: DataFrame, cash: str = CASH_
         to_total(F.col("cash_in_usd") - F.col("cash_out_usd")).alias("net_cash_usd"))
 
 
+def revenue_recognition_by_month(silver: DataFrame, account: str = ANNUAL_PLANS, months: int = 12) -> DataFrame:
+    """Sales of ``account`` spread evenly over ``months`` months of service: per
+    entity and month what was billed, earned and is still deferred.
+
+    A line earns the same rounded part every month and what is left in the last
+    one; debits cancel sales. Lines are summed by month before they are spread,
+    so only a few rows an entity and month are shuffled.
+    """
+    amount = F.when(F.col("entry_type") == DEBIT, -F.col("amount_usd")).otherwise(F.col("amount_usd"))
+    sold = (silver.where((F.col("account_code") == account) & F.col("entry_type").isin(DEBIT, "CREDIT"))
+            .groupBy("entity_id", F.trunc("entry_date", "month").alias("sold_in"))
+            .agg(to_total(F.sum(amount)).alias("billed"), to_total(F.sum(F.round(amount / months, 2))).alias("part")))
+    part = F.when(F.col("k") < months - 1, F.col("part")).otherwise(F.col("billed") - F.col("part") * (months - 1))
+    moved = (sold.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+             .groupBy("entity_id", F.add_months("sold_in", F.col("k")).alias("moved_in"))
+             .agg(to_total(F.sum(F.when(F.col("k") == 0, F.col("billed")).otherwise(0))).alias("billed"),
+                  to_total(F.sum(part)).alias("earned")))
+    running = F.sum(F.col("billed") - F.col("earned")).over(Window.partitionBy("entity_id").orderBy("moved_in"))
+    own = F.col("month_start") == F.col("moved_in")
+    return _every_month(moved.withColumn("deferred", running), ["entity_id"], F.col("moved_in")).select(
+        "entity_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
+        F.date_format("month_start", "yyyy-MM").alias("year_month"),
+        to_total(F.when(own, F.col("billed")).otherwise(0)).alias("billed_usd"),
+        to_total(F.when(own, F.col("earned")).otherwise(0)).alias("earned_usd"),
+        to_total("deferred").alias("deferred_usd"))
+
+
 def closing_rate_translation(silver: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Assets and liabilities at the rate of each month's end, beside the USD
     booked at daily rates. ``rates`` are those of ``normalize_fx_rates``; its
@@ -378,3 +406,31 @@ entries AS (
     FROM lines GROUP BY entry_id)
 SELECT entry_id, line_number, reasons IS NULL AS accepted, reasons FROM lines JOIN entries USING (entry_id)
 """
+
+REVENUE_RECOGNITION_BY_MONTH_SQL = f"""
+WITH sales AS (
+  SELECT entity_id, date_trunc('month', entry_date) AS sold_in,
+         CAST(amount_usd * 100 AS BIGINT) * CASE entry_type WHEN 'DEBIT' THEN -1 ELSE 1 END AS cents
+  FROM ({_duck.SILVER_LEDGER})
+  WHERE account_code = '{ANNUAL_PLANS}' AND entry_type IN ('DEBIT', 'CREDIT')
+), parts AS (
+  SELECT entity_id, CAST(sold_in + to_months(CAST(k AS INTEGER)) AS DATE) AS m,
+         CASE WHEN k = 0 THEN cents ELSE 0 END AS billed,
+         CASE WHEN k < 11 THEN sign(cents) * ((abs(cents) + 6) // 12)
+              ELSE cents - 11 * sign(cents) * ((abs(cents) + 6) // 12) END AS earned
+  FROM sales, range(12) AS t(k)
+), months AS (
+  SELECT entity_id, CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM parts GROUP BY entity_id
+), sums AS (
+  SELECT entity_id, m, coalesce(sum(billed), 0) AS billed, coalesce(sum(earned), 0) AS earned
+  FROM (SELECT * FROM parts UNION ALL SELECT entity_id, m, 0, 0 FROM months) GROUP BY entity_id, m
+)
+SELECT entity_id, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       strftime(m, '%Y-%m') AS year_month,
+       CAST(billed AS DECIMAL(30, 0)) * CAST(0.01 AS DECIMAL(3, 2)) AS billed_usd,
+       CAST(earned AS DECIMAL(30, 0)) * CAST(0.01 AS DECIMAL(3, 2)) AS earned_usd,
+       CAST(sum(billed - earned) OVER (PARTITION BY entity_id ORDER BY m) AS DECIMAL(30, 0))
+         * CAST(0.01 AS DECIMAL(3, 2)) AS deferred_usd
+FROM sums
+"""

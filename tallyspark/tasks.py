@@ -231,6 +231,11 @@ def cash_flow_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return period_end.cash_flow_by_month(silver(spark, source_dir), read_table(spark, source_dir, "gl_accounts"))
 
 
+def revenue_recognition_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual plans: what was billed, earned and is still deferred each month."""
+    return period_end.revenue_recognition_by_month(silver(spark, source_dir))
+
+
 def closing_rate_translation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assets and liabilities at month-end rates against the USD booked."""
     return period_end.closing_rate_translation(

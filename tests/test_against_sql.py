@@ -86,6 +86,7 @@ EXPECTED = {
     "late_arrivals_by_month": audit.LATE_ARRIVALS_BY_MONTH_SQL,
     "trial_balance_by_entity_month": period_end.TRIAL_BALANCE_BY_ENTITY_MONTH_SQL,
     "cash_flow_by_month": period_end.CASH_FLOW_BY_MONTH_SQL,
+    "revenue_recognition_by_month": period_end.REVENUE_RECOGNITION_BY_MONTH_SQL,
     "closing_rate_translation": period_end.CLOSING_RATE_TRANSLATION_SQL,
     "general_ledger_book": period_end.GENERAL_LEDGER_BOOK_SQL,
     "period_restatement": period_end.PERIOD_RESTATEMENT_SQL,
