@@ -94,3 +94,14 @@ def test_missing_closing_rate_fails(spark, chart):
     known = rates.withColumns({"currency": F.lit("EUR"), "rate_to_usd": F.lit("1.0005").cast("decimal(18,12)")})
     row, = period_end.closing_rate_translation(silver, chart, rates.union(known)).collect()
     assert (row.translated_usd, row.adjustment) == (Decimal("10.01"), Decimal("0.01"))
+
+
+def test_annual_plans_are_earned_in_twelve_months(spark):
+    rows = [("E", "CREDIT", "4.1.03.01", "100.00", "2023-01-31"), ("E", "DEBIT", "4.1.03.01", "0.06", "2023-02-01"),
+            ("E", "CREDIT", "4.1.03.01", "12.00", "2025-01-05"), ("E", "OTHER", "4.1.03.01", "9.00", "2023-01-01")]
+    silver = spark.createDataFrame(rows, "entity_id string, entry_type string, account_code string, amount string, day string") \
+        .selectExpr("*", "cast(amount as decimal(18,2)) as amount_usd", "cast(day as date) as entry_date")
+    found = {r.year_month: tuple(float(x) for x in r[-3:]) for r in period_end.revenue_recognition_by_month(silver).collect()}
+    assert len(found) == 36 and found["2023-01"] == (100.0, 8.33, 91.67)
+    assert found["2023-02"] == (-0.06, 8.32, 83.29) and found["2023-12"] == (0.0, 8.36, 0.05)
+    assert found["2024-06"] == (0.0, 0.0, 0.0) and found["2025-12"] == (0.0, 1.0, 0.0)
