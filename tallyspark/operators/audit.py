@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import credit_amount, debit_amount, strip_upper, to_money, to_total, ustrip
+from tallyspark.functions import credit_amount, debit_amount, parse_date, strip_upper, to_money, to_total, ustrip
 from tallyspark.operators import _duck
 from tallyspark.operators.star import Star
 from tallyspark.schemas import LEDGER_KEY, MONEY
@@ -200,6 +200,38 @@ def dedup_report(lines: DataFrame, keys: Sequence[str] = LEDGER_KEY) -> DataFram
         (F.col("rows_read") - F.col("rows_kept")).alias("duplicates_removed"))
 
 
+def bronze_to_report_bridge(bronze: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Where the raw rows of each month end up, in rows and USD: sent again,
+    superseded by a later version, without a master row, or reported.
+
+    Copies share ``ingest_seq``; a line's latest version has its greatest. Both
+    are found by aggregation and meet on ``ingest_seq``, so that no copy or line,
+    however often it was sent, gathers its rows in one task.
+    """
+    def known(masters: DataFrame, code: str) -> DataFrame:
+        return masters.select(ustrip(code).alias(code), F.lit(True).alias(f"{code}_known")).distinct()
+
+    rows = bronze.select(
+        "ingest_seq", parse_date("entry_date").alias("entry_date"), to_money("amount_usd").alias("usd"),
+        ustrip("account_code").alias("account_code"), ustrip("entity_id").alias("entity_id"))
+    matched = F.col("account_code_known").isNotNull() & F.col("entity_id_known").isNotNull()
+    versions = (rows.join(known(accounts, "account_code"), "account_code", "left")
+                .join(known(entities, "entity_id"), "entity_id", "left")
+                .groupBy("ingest_seq").agg(
+                    F.count(F.lit(1)).alias("copies"), F.max("entry_date").alias("entry_date"),
+                    F.max("usd").alias("usd"), F.max(matched).alias("matched")))
+    latest = (bronze.groupBy(ustrip("entry_id").alias("entry_id"), "line_number")
+              .agg(F.max("ingest_seq").alias("ingest_seq")).select("ingest_seq", F.lit(True).alias("latest")))
+    kinds = {"received": F.col("copies"), "resent": F.col("copies") - 1,
+             "superseded": F.col("latest").isNull().cast("long"),
+             "unmatched": (F.col("latest").isNotNull() & ~F.col("matched")).cast("long"),
+             "reported": (F.col("latest").isNotNull() & F.col("matched")).cast("long")}
+    sums = [column for kind, rows_of in kinds.items() for column in (
+        F.sum(rows_of).alias(f"{kind}_rows"), _sum0(F.col("usd") * rows_of).alias(f"{kind}_usd"))]
+    return (versions.join(latest, "ingest_seq", "left")
+            .groupBy(F.year("entry_date").alias("year"), F.month("entry_date").alias("month")).agg(*sums))
+
+
 def partition_volume(silver: DataFrame) -> DataFrame:
     """Lines per (year, quarter); every row also carries the total line
     count, the number of distinct years and the sorted list of years.
@@ -550,3 +582,22 @@ SELECT year, month, count(*) AS line_count,
        max(cast(loaded_at AS date) - entry_date)::integer AS max_delay_days
 FROM ({_SILVER}) GROUP BY 1, 2
 """
+
+BRONZE_TO_REPORT_BRIDGE_SQL = f"""
+WITH copies AS (
+    SELECT *, row_number() OVER (PARTITION BY ingest_seq) > 1 AS resent, {_duck.money('amount_usd')} AS usd,
+           ingest_seq < max(ingest_seq) OVER (PARTITION BY entry_id, line_number) AS superseded,
+           coalesce(account_code IN (SELECT account_code FROM ({_duck.ACCOUNTS}))
+                    AND entity_id IN (SELECT entity_id FROM ({_duck.ENTITIES})), false) AS matched
+    FROM ({_duck.NORMALIZED_LEDGER})),
+kinds AS (
+    SELECT cast(entry_date AS date) AS d, usd, CASE WHEN resent THEN 'resent' WHEN superseded THEN 'superseded'
+                                                   WHEN matched THEN 'reported' ELSE 'unmatched' END AS kind
+    FROM copies)
+SELECT cast(year(d) AS integer) AS year, cast(month(d) AS integer) AS month,
+       count(*) AS received_rows, sum(usd)::decimal(38,2) AS received_usd,
+       {", ".join(f"count(*) FILTER (kind = '{kind}') AS {kind}_rows, "
+                  f"coalesce(sum(usd) FILTER (kind = '{kind}'), 0)::decimal(38,2) AS {kind}_usd"
+                  for kind in ("resent", "superseded", "unmatched", "reported"))}
+FROM kinds GROUP BY 1, 2
+"""

@@ -232,19 +232,29 @@ def repeated_entries_audit(silver: DataFrame, days: int = REPEAT_DAYS) -> DataFr
 
     Lines agree in entity, account, side, currency and local amount, each as
     often. An entry is known by its line count and two sums of line hashes, which
-    don't depend on the order of lines and need no list of them.
+    don't depend on the order of lines and need no list of them. Equal entries
+    are put in order day by day; of earlier days, one row tells the last entry,
+    so a common price doesn't gather all its sales in one task.
     """
+    checkpoint_dir(silver.sparkSession)
     same = ["entity_id", "account_code", "entry_type", "currency_code", "amount_local"]
     told = [*same, *(F.col(c).isNull() for c in same)]
+    alike = ["line_count", "lines_0", "lines_1"]
     debits, _ = _sides(silver)
     entries = silver.groupBy("entry_id").agg(
         F.min("entry_date").alias("entry_date"), F.count("*").alias("line_count"),
         to_total(F.sum(debits)).alias("debit_usd"),
-        *[F.sum(F.xxhash64(F.lit(k), *told).cast("decimal(20,0)")).alias(f"lines_{k}") for k in range(2)])
-    equals = Window.partitionBy("line_count", "lines_0", "lines_1").orderBy("entry_date", "entry_id")
-    return (entries.withColumns({"previous_entry_id": F.lag("entry_id").over(equals),
-                                 "days_apart": F.date_diff("entry_date", F.lag("entry_date").over(equals))})
-            .where(F.col("days_apart") <= days)
+        *[F.sum(F.xxhash64(F.lit(k), *told).cast("decimal(20,0)")).alias(f"lines_{k}") for k in range(2)]).checkpoint()
+    dates = Window.partitionBy(*alike).orderBy("entry_date")
+    before = (entries.groupBy(*alike, "entry_date").agg(F.max("entry_id").alias("last_id"))
+              .select(*alike, "entry_date", F.lag("last_id").over(dates).alias("entry_id"),
+                      F.lag("entry_date").over(dates).alias("dated"), F.lit(False).alias("is_entry")))
+    day = Window.partitionBy(*alike, "entry_date").orderBy("is_entry", "entry_id")
+    return (entries.withColumns({"dated": F.col("entry_date"), "is_entry": F.lit(True)})
+            .unionByName(before, allowMissingColumns=True)
+            .withColumns({"previous_entry_id": F.lag("entry_id").over(day),
+                          "days_apart": F.date_diff("entry_date", F.lag("dated").over(day))})
+            .where(F.col("is_entry") & (F.col("days_apart") <= days))
             .select("entry_id", "previous_entry_id", "entry_date", "days_apart", "line_count", "debit_usd"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import line_key, ustrip
-from tallyspark.operators import audit, cleanse, period_end, posting, reports, star
+from tallyspark.operators import audit, cleanse, period_end, posting, receivables, reports, star
 from tallyspark.plans import gold_build, gold_refresh, incremental, period_close, posted_events, posting_run, reports_refresh, silver_load
 from tallyspark.schemas import BRONZE_LEDGER, POSTED_COLUMNS, SILVER_COLUMNS
 from tallyspark.session import checkpoint_dir, work_path
@@ -364,6 +364,22 @@ def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.late_arrivals_by_month(silver(spark, source_dir), min_days=30)
 
 
+def bronze_to_report_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, what became of every raw row on its way to the reports."""
+    return audit.bronze_to_report_bridge(bronze(spark, source_dir), read_table(spark, source_dir, "gl_accounts"),
+                                         read_table(spark, source_dir, "legal_entities"))
+
+
+def open_item_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which customer payment paid which invoice, after how many days and at what exchange result."""
+    return receivables.open_item_settlement(silver(spark, source_dir))
+
+
+def receivables_aging_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers owe at every month end, by age."""
+    return receivables.receivables_aging_by_month(silver(spark, source_dir))
+
+
 def repeated_entries_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entries that look booked twice within a week."""
     return period_end.repeated_entries_audit(silver(spark, source_dir))

@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same, duck_over
 from conftest import table_dir
 from tallyspark import tasks
-from tallyspark.operators import audit, cleanse, period_end, posting, reports, star
+from tallyspark.operators import audit, cleanse, period_end, posting, receivables, reports, star
 from tallyspark.plans import gold_build, silver_load
 from tallyspark.streaming import ledger_streams
 
@@ -93,6 +93,9 @@ EXPECTED = {
     "fiscal_year_close": period_end.FISCAL_YEAR_CLOSE_SQL,
     "repeated_entries_audit": period_end.REPEATED_ENTRIES_AUDIT_SQL,
     "bronze_quarantine_load": period_end.BRONZE_QUARANTINE_LOAD_SQL,
+    "bronze_to_report_bridge": audit.BRONZE_TO_REPORT_BRIDGE_SQL,
+    "open_item_settlement": receivables.OPEN_ITEM_SETTLEMENT_SQL,
+    "receivables_aging_by_month": receivables.RECEIVABLES_AGING_BY_MONTH_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
