@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm._tables import stored
+from tallyspark.llm._tables import free_shuffles, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
     state = _state(links)
     while state[0]:
+        free_shuffles(links.sparkSession)
         links = stored(_small_star(_large_star(links)))
         now = _state(links)
         if now == state:

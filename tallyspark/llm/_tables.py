@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.session import checkpoint_dir
@@ -15,6 +17,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Has Spark delete the shuffle files of finished steps. It does so once the
+    driver, in Python and then in Java, has collected what referred to them. Else
+    a job of many short steps may fill its executors' disks first."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def documents(docs: DataFrame) -> DataFrame:
     """The id and text of every row under their own names; null text is empty.
     Other columns, whatever their names, are left behind."""
