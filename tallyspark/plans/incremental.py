@@ -4,7 +4,7 @@ a time, restartable and idempotent."""
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ PARTITIONS = ("year", "month")
 
 
 def applied_loads(spark: SparkSession, state_path: str) -> dict[_dt.datetime | None, int | None]:
-    """The ``loaded_at`` of every load whose merge completed and the rows it had
-    then, from the load log."""
+    """Every night's load whose merge completed, by its last ``loaded_at``, and the
+    rows it had then, from the load log: one entry a night, some thousands over years."""
     try:
         log = spark.read.option("mergeSchema", True).parquet(f"{state_path}/log")
     except AnalysisException:
@@ -43,6 +43,18 @@ def _step(loads: dict[_dt.datetime | None, int]) -> str:
     return ",".join(f"{load.isoformat() if load else ''}={rows}" for load, rows in loads.items())
 
 
+def _of_nights(loads: Collection[_dt.datetime | None]) -> F.Column:
+    """Selects the Bronze rows that arrived in the nights of ``loads``; the range lets
+    the scan skip files and row groups of other nights."""
+    at = F.col("loaded_at").cast("timestamp_ntz")
+    nights = sorted({load.date() for load in loads if load})
+    chosen = at.isNull() if None in loads else F.lit(False)
+    if not nights:
+        return chosen
+    first, after = (F.lit(night).cast("timestamp_ntz") for night in (nights[0], nights[-1] + _dt.timedelta(days=1)))
+    return chosen | ((at >= first) & (at < after) & at.cast("date").isin(nights))
+
+
 def _loads(step: str) -> dict[_dt.datetime | None, int]:
     pairs = (load.partition("=") for load in step.split(","))
     return {_dt.datetime.fromisoformat(load) if load else None: int(rows or 0) for load, _, rows in pairs}
@@ -179,16 +191,17 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
     """Apply the Bronze ledger to Silver load by load, in order of delivery,
     and return the stored table.
 
-    A load is all rows with one ``loaded_at``. The load log under ``state_path``
-    lists every load merged and its rows, so a later delivery of the same day is
-    merged too, and a load that has grown since is merged again;
+    A load is all rows whose ``loaded_at`` lies in one night (one date), however many
+    moments of arrival they carry. The load log under ``state_path`` lists every load
+    merged with its last ``loaded_at`` and its rows, so a load that has grown since, or
+    got a later delivery, is merged again;
     a restarted run goes on with what is not listed, and re-merging an applied
     load changes nothing (the merge keeps the greatest ``ingest_seq`` per line).
     Each merge is staged under ``state_path`` before it replaces stored months,
     so a run stopped in the middle of replacing months is completed from the
     staged copy on restart and no month is left half-written. An index under
     ``state_path`` tells which months hold older versions of a load's lines.
-    The loads of ``loads_per_batch`` consecutive days are merged together, which
+    ``loads_per_batch`` consecutive loads are merged together, which
     gives the same table as merging them one by one. ``max_batches`` stops early
     (as a scheduler stopping the run would). ``stable_months`` is passed to
     :func:`merge_into_silver`. ``after_merge`` is called with the months each merge
@@ -211,17 +224,12 @@ def silver_upsert_by_load(spark: SparkSession, bronze: DataFrame, silver_path: s
         # the previous run stopped while replacing months: finish that step
         finish(_loads(staged), staging.apply(silver_path))
         done |= _loads(staged)
-    # one row per load: some thousands over years of loads
-    arrived = bronze.groupBy(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).agg(F.count(F.lit(1)).alias("rows"))
-    days: dict[_dt.date | None, dict[_dt.datetime | None, int]] = {}
-    for load, rows in arrived.orderBy("loaded_at").collect():
-        if not logged(load, rows):
-            days.setdefault(load and load.date(), {})[load] = rows
-    nights = list(days.values())
-    batches = [{load: rows for night in nights[i:i + loads_per_batch] for load, rows in night.items()}
-               for i in range(0, len(nights), loads_per_batch)]
+    at = F.col("loaded_at").cast("timestamp_ntz")
+    # one row per night: some thousands over years of loads
+    arrived = bronze.groupBy(at.cast("date").alias("night")).agg(F.max(at).alias("last"), F.count(F.lit(1)).alias("rows"))
+    nights = [(row["last"], row["rows"]) for row in arrived.orderBy("night").collect() if not logged(row["last"], row["rows"])]
+    batches = [dict(nights[i:i + loads_per_batch]) for i in range(0, len(nights), loads_per_batch)]
     for loads in batches[:max_batches] if max_batches is not None else batches:
-        at = F.col("loaded_at").cast("timestamp_ntz")
-        rows = bronze.where(at.isin([load for load in loads if load]) | (at.isNull() if None in loads else F.lit(False)))
+        rows = bronze.where(_of_nights(loads))
         finish(loads, merge_into_silver(spark, rows, silver_path, stable_months, staging, _step(loads), index))
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)

@@ -83,6 +83,15 @@ def test_rows_that_arrive_late_for_a_logged_load_are_merged(spark, scratch):
     assert list(applied_loads(spark, args[1]).values()) == [2]
 
 
+def test_a_night_with_many_moments_of_arrival_is_one_load(spark, scratch):
+    # every line of the night arrived at a moment of its own
+    first = [line(f"GL-{k}")[:-1] + (dt.datetime(2024, 3, 1, 2, k // 60, k % 60),) for k in range(300)]
+    args = (f"{scratch}/silver", f"{scratch}/state")
+    assert silver_upsert_by_load(spark, bronze(spark, *first, line("GL-300", load=2)), *args, max_batches=1).count() == 300
+    assert applied_loads(spark, args[1]) == {first[-1][-1]: 300}
+    assert silver_upsert_by_load(spark, bronze(spark, *first, line("GL-300", load=2)), *args).count() == 301
+
+
 def test_staged_months_are_written_in_few_files(spark, scratch):
     rows = [line(f"GL-{k}", f"2024-0{1 + k % 3}-05") for k in range(600)]
     args = (f"{scratch}/silver", f"{scratch}/state")
