@@ -53,7 +53,8 @@ def gold_upsert_by_load(spark: SparkSession, bronze: DataFrame, accounts: DataFr
     with the months it changed; returns the monthly summary.
 
     After each load Gold equals a full rebuild from all rows loaded so far. A run that
-    was stopped goes on after the last completed load; see
+    was stopped goes on after the last completed load. All rows of one night are one load,
+    so the number of refreshes does not grow with the moments at which rows arrive; see
     :func:`~tallyspark.plans.incremental.silver_upsert_by_load` for the loads.
     """
     silver_upsert_by_load(

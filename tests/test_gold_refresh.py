@@ -157,3 +157,12 @@ def test_gold_catches_up_after_a_stop_between_merge_and_publication(spark, scrat
     assert [r.month for r in gold_refresh.summary_of(spark, database).collect()] == [1]
     monkeypatch.undo()
     assert [r.month for r in gold_refresh.gold_upsert_by_load(spark, moved, *args).collect()] == [4]
+
+
+def test_gold_is_refreshed_once_for_a_night_with_many_moments_of_arrival(spark, scratch, masters):
+    database = "gold_night_test"
+    gold_build.gold_tables(spark, database, f"{scratch}/gold")
+    night = [line(f"GL-{k}")[:-1] + (dt.datetime(2024, 3, 1, 2, 0, k),) for k in range(50)]
+    got = gold_refresh.gold_upsert_by_load(spark, bronze(spark, *night), *masters, database, f"{scratch}/silver", f"{scratch}/state")
+    assert [r.line_count for r in got.collect()] == [50]
+    assert list(applied_loads(spark, f"{scratch}/state").values()) == [50]
