@@ -22,6 +22,10 @@ _TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # write partitions toward it (see ``_balanced``).
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Fields may hold line breaks, so one task reads a CSV file as a whole: some 60 MB of
+# ledger lines.
+CSV_ROWS_PER_FILE = 250_000
+
 
 def _csv_options(base: dict[str, str]) -> dict[str, str]:
     return {**base, "timestampNTZFormat": _TS_TEXT, "timestampFormat": _TS_TEXT}
@@ -47,25 +51,25 @@ def _csv_text(col: str, dtype: T.DataType) -> Column:
             .otherwise(text))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
     """Write ``df`` as UTF-8 CSV files with a header line, replacing ``path``.
 
     Fields holding a comma, quote, line break or leading or trailing white
     space are quoted with inner quotes doubled; white space is never trimmed;
     null is an empty unquoted field and the empty string ``""``. Lines are
-    built with Spark SQL expressions; each task's file starts with the header
-    line. :func:`read_csv` reads the files back to the same rows.
+    built with Spark SQL expressions; a task begins a new file, with the header line,
+    after every ``rows_per_file`` rows. :func:`read_csv` reads the files back to the same rows.
     """
     header = ",".join(f'"{n}"' if re.search(r'[,"\r\n]|^\s|\s$', n) or not n else n
                       for n in (n.replace('"', '""') for n in df.columns))
     fields = [_csv_text(f.name, f.dataType) for f in df.schema.fields]
     lines = df.select(F.concat_ws(",", *fields).alias("value"))
 
-    # The low 33 bits of this id count a task's rows, and a task writes one file.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The low 33 bits of this id count a task's rows; each file takes the header and its rows.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % rows_per_file == 0
     headed = lines.select(F.explode(F.when(first, F.array(F.lit(header), "value"))
                                     .otherwise(F.array("value"))).alias("value"))
-    (headed.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0)
+    (headed.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", rows_per_file + 1)
      .text(path))
 
 

@@ -80,6 +80,13 @@ def test_csv_keeps_every_row_under_a_record_limit(spark, scratch):
     assert read_csv(spark, f"{scratch}/csv", spark.range(1).schema).count() == 10
 
 
+def test_csv_of_one_task_is_split_into_files_with_headers(spark, scratch):
+    write_csv(spark.range(10).coalesce(1), f"{scratch}/csv", rows_per_file=4)
+    files = [open(f"{scratch}/csv/{f}", encoding="utf-8").read() for f in sorted(os.listdir(f"{scratch}/csv")) if f.startswith("part-")]
+    assert files == ["id\n0\n1\n2\n3\n", "id\n4\n5\n6\n7\n", "id\n8\n9\n"]
+    assert sorted(r.id for r in read_csv(spark, f"{scratch}/csv", spark.range(1).schema).collect()) == [*range(10)]
+
+
 def test_json_keeps_null_fields(spark, scratch):
     export_json_records(spark.sql("SELECT 1 AS a, CAST(NULL AS INT) AS margin").coalesce(1), f"{scratch}/json")
     assert spark.read.text(f"{scratch}/json").first()[0] == '{"a":1,"margin":null}'
