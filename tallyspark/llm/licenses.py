@@ -23,24 +23,26 @@ WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 class Notice(NamedTuple):
     """A phrase of lower-case words, the licence it names and the edits it may have.
-    No edit may touch ``fixed``, a word that alone tells the licence from others."""
+    ``fixed`` is a word that alone tells the licence from others: of the edits, at most
+    ``slips`` may touch it."""
 
     label: str
     phrase: str
     edits: int
     basic: bool = False
     fixed: str = ""
+    slips: int = 0
 
 
 #: Basic phrases count where they stand word for word.
 NOTICES = (
     Notice("gpl", "gnu general public license", 3, True, "gnu"),
-    Notice("apache", "apache license", 1, True, "apache"),
+    Notice("apache", "apache license", 1, True, "apache", 1),
     Notice("cc-by", "cc by", 0, True),
     Notice("mit", "mit license", 0, True),
     Notice("mit", "released under the mit license", 3, fixed="mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 7),
-    Notice("apache", "licensed under the apache license", 3, fixed="apache"),
+    Notice("apache", "licensed under the apache license", 3, fixed="apache", slips=1),
     Notice("lgpl", "gnu lesser general public license", 3, fixed="lesser"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 7),
     Notice("mpl", "mozilla public license", 2, fixed="mozilla"),
@@ -62,7 +64,8 @@ def _finder(notice: Notice) -> Callable[[bytes], list[tuple[int, int, int]]]:
     phrase = f" {notice.phrase} ".encode()
     parts = seeds(phrase, notice.edits)
     fixed = f" {notice.fixed} ".encode()
-    near = regex.compile(b"(?b)" + regex.escape(fixed).join(
+    telling = b" (?:%s){e<=%d} " % (regex.escape(notice.fixed.encode()), notice.slips) if notice.slips else regex.escape(fixed)
+    near = regex.compile(b"(?b)" + telling.join(
         b"(?:%s){e<=%d}" % (regex.escape(part), notice.edits) for part in (phrase.split(fixed) if notice.fixed else [phrase])))
 
     def find(text: bytes) -> list[tuple[int, int, int]]:
